@@ -108,7 +108,8 @@ def merge_in_order(table: KeyedTable, rows: DataFrame, unit_col: str,
     """
     units = sorted(r[0] for r in rows.select(unit_col).distinct().collect()
                    if r[0] is not None)
-    pending = [u for u in units if u not in table.applied_units()]
+    applied = table.applied_units()
+    pending = [u for u in units if u not in applied]
     step = units_per_commit or max(len(pending), 1)
     version = table.version()
     for n, start in enumerate(range(0, len(pending), step)):

@@ -230,3 +230,162 @@ def customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, distinct values, duplicates and range of each customer column."""
     from etlforge.operators.stats import profile_columns
     return profile_columns(customer_rows(spark, data_dir))
+
+
+# -- reference SQL (DuckDB) ------------------------------------------------
+# What the queries above return, stated in SQL over the landing tables. The
+# run time is pinned to 2024-06-15 13:45:30.
+
+PARSED_CUSTOMERS_SQL = """
+SELECT TRY_CAST(NULLIF(f[1], '') AS INTEGER) AS id,
+       NULLIF(f[2], '') AS custfname,
+       NULLIF(f[3], '') AS custlname,
+       TRY_CAST(NULLIF(f[4], '') AS SMALLINT) AS custage,
+       NULLIF(f[5], '') AS custprofession
+FROM (SELECT string_split(line, ',') AS f FROM cust_lines) AS s
+WHERE len(f) = 5
+  AND (f[1] = '' OR (regexp_full_match(f[1], '-?[0-9]+') AND TRY_CAST(f[1] AS INTEGER) IS NOT NULL))
+  AND (f[4] = '' OR (regexp_full_match(f[4], '-?[0-9]+') AND TRY_CAST(f[4] AS SMALLINT) IS NOT NULL))
+"""
+
+MALFORMED_CUSTOMER_LINES_SQL = """
+SELECT path, line_no, line FROM (SELECT *, string_split(line, ',') AS f FROM cust_lines) AS s
+WHERE NOT (len(f) = 5
+  AND (f[1] = '' OR (regexp_full_match(f[1], '-?[0-9]+') AND TRY_CAST(f[1] AS INTEGER) IS NOT NULL))
+  AND (f[4] = '' OR (regexp_full_match(f[4], '-?[0-9]+') AND TRY_CAST(f[4] AS SMALLINT) IS NOT NULL)))
+"""
+
+UNTYPED_CUSTOMERS_SQL = """
+SELECT NULLIF(f[1], '') AS _c0, NULLIF(f[2], '') AS _c1, NULLIF(f[3], '') AS _c2,
+       NULLIF(f[4], '') AS _c3, NULLIF(f[5], '') AS _c4
+FROM (SELECT string_split(line, ',') AS f FROM cust_lines) AS s
+"""
+
+DEDUP_BY_AGE_SQL = f"""
+SELECT id, custfname, custlname, custage, custprofession FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY custage DESC NULLS LAST,
+           custfname ASC NULLS FIRST, custlname ASC NULLS FIRST,
+           custprofession ASC NULLS FIRST) AS rn
+  FROM ({PARSED_CUSTOMERS_SQL}) AS p) AS r
+WHERE rn = 1
+"""
+
+DEDUP_BY_ID_AGE_SQL = f"""
+SELECT id, custfname, custlname, custage, custprofession FROM (
+  SELECT *, row_number() OVER (PARTITION BY id, custage ORDER BY custfname ASC NULLS FIRST,
+           custlname ASC NULLS FIRST, custprofession ASC NULLS FIRST) AS rn
+  FROM ({PARSED_CUSTOMERS_SQL}) AS p) AS r
+WHERE rn = 1
+"""
+
+CLEANSED_CUSTOMERS_SQL = f"""
+SELECT id, custfname, coalesce(custlname, 'na') AS custlname, custage,
+       CASE coalesce(custprofession, 'na') WHEN 'Therapist' THEN 'Physician'
+            WHEN 'Musician' THEN 'Music Director' WHEN 'na' THEN 'prof not defined'
+            ELSE custprofession END AS custprofession
+FROM ({DEDUP_BY_AGE_SQL}) AS d
+WHERE id IS NOT NULL
+"""
+
+_AUDIT_SQL = """
+       'Retail' AS src,
+       CAST(TIMESTAMP '2024-06-15 13:45:30' AS DATE) AS curdt,
+       TIMESTAMP '2024-06-15 13:45:30' AS loadts,
+       custlname || ' is a ' || custprofession AS nameprof,
+       split_part(custlname || ' is a ' || custprofession, ' ', 1) AS custfname,
+       strftime(DATE '2024-06-15', '%y/%m') AS curdtstr,
+       CAST(year(DATE '2024-06-15') AS INTEGER) AS year,
+       strftime(DATE '2024-06-15', '%Y/%m/%d') || ' 12:00:00' AS dtfmt"""
+
+ENRICHED_CUSTOMERS_SQL = f"""
+SELECT id, custprofession, age AS custage, {_AUDIT_SQL},
+       CASE WHEN age < 13 THEN 'Children' WHEN age <= 18 THEN 'Teen' ELSE 'Adults' END AS agegroup
+FROM (SELECT *, CAST(coalesce(custage, 0) AS INTEGER) AS age FROM ({CLEANSED_CUSTOMERS_SQL}) AS c) AS a
+"""
+
+ENRICHED_CUSTOMERS_INLINE_SQL = f"""
+SELECT id, custprofession, age AS custage, {_AUDIT_SQL},
+       CASE WHEN age > 18 THEN 'Adult' ELSE 'Child' END AS agegroup
+FROM (SELECT id, custlname,
+             CASE custprofession WHEN 'Therapist' THEN 'Physician'
+                  WHEN 'Musician' THEN 'Music Director' WHEN 'na' THEN 'prof not defined'
+                  ELSE custprofession END AS custprofession,
+             CAST(coalesce(abs(CAST(custage AS INTEGER)), 0) AS INTEGER) AS age
+      FROM ({DEDUP_BY_ID_AGE_SQL}) AS d) AS a
+"""
+
+_REPORT_SELECT = """
+SELECT year, agegroup, custprofession, max(curdt) AS max_curdt, min(curdt) AS min_curdt,
+       avg(custage) AS avg_custage, avg(custage) AS mean_age,
+       count(DISTINCT custage) AS distinct_cnt_age"""
+
+AGE_GROUP_REPORT_SQL = f"""{_REPORT_SELECT}
+FROM ({ENRICHED_CUSTOMERS_SQL}) AS e
+WHERE agegroup <> 'Children'
+GROUP BY year, agegroup, custprofession
+HAVING avg(custage) > 35
+ORDER BY year DESC, agegroup ASC, custprofession DESC
+"""
+
+INLINE_REPORT_SQL = f"""{_REPORT_SELECT}
+FROM ({ENRICHED_CUSTOMERS_INLINE_SQL}) AS e
+WHERE agegroup = 'Adult'
+GROUP BY year, agegroup, custprofession
+HAVING avg(custage) > 35
+"""
+
+BAND_AGE_THREE_SQL = f"""
+SELECT DISTINCT custage, CASE WHEN custage < 13 THEN 'Children' WHEN custage <= 18 THEN 'Teen'
+                              WHEN custage IS NOT NULL THEN 'Adults' END AS agegroup
+FROM ({PARSED_CUSTOMERS_SQL}) AS p
+"""
+
+BAND_AGE_TWO_SQL = f"""
+SELECT DISTINCT custage, CASE WHEN custage > 18 THEN 'Adult'
+                              WHEN custage IS NOT NULL THEN 'Child' END AS agegroup
+FROM ({PARSED_CUSTOMERS_SQL}) AS p
+"""
+
+PROFESSION_AVG_AGE_OVER_49_SQL = f"""
+SELECT custprofession, avg(custage) AS avgage FROM ({ENRICHED_CUSTOMERS_SQL}) AS e
+GROUP BY custprofession HAVING avg(custage) > 49 ORDER BY custprofession
+"""
+
+AGE_SELF_CORRELATION_SQL = f"""
+SELECT CASE WHEN count(custage) < 2 OR var_pop(custage) = 0 THEN NULL
+            ELSE corr(custage, custage) END AS corr
+FROM ({ENRICHED_CUSTOMERS_SQL}) AS e
+"""
+
+AGE_SELF_COVARIANCE_SQL = f"""
+SELECT covar_samp(custage, custage) AS cov FROM ({ENRICHED_CUSTOMERS_SQL}) AS e
+"""
+
+MASKED_CUSTOMER_NAMES_SQL = f"""
+SELECT id, md5(custfname) AS custfname, md5(custlname) AS custlname, custage, custprofession
+FROM ({PARSED_CUSTOMERS_SQL}) AS p
+"""
+
+MASKED_CUSTOMER_NAMES_SHA2_SQL = f"""
+SELECT id, sha256(custfname) AS custfname, sha256(custlname) AS custlname, custage, custprofession
+FROM ({PARSED_CUSTOMERS_SQL}) AS p
+"""
+
+
+def _profile_sql(source: str, columns: list[tuple[str, str]]) -> str:
+    parts = []
+    for name, text in columns:
+        parts.append(f"""
+SELECT '{name}' AS column_name, count(*) AS row_count, count(*) - count({name}) AS null_count,
+       count(DISTINCT {name}) AS distinct_count,
+       count({name}) - count(DISTINCT {name}) AS duplicate_count,
+       {text.format(f"min({name})")} AS min_value, {text.format(f"max({name})")} AS max_value
+FROM ({source}) AS src""")
+    return "\nUNION ALL".join(parts)
+
+
+CUSTOMER_PROFILE_SQL = _profile_sql(PARSED_CUSTOMERS_SQL, [
+    ("id", "CAST({} AS VARCHAR)"), ("custfname", "{}"), ("custlname", "{}"),
+    ("custage", "CAST({} AS VARCHAR)"), ("custprofession", "{}")])
+
+CUSTOMER_UPSERT_BY_ID_SQL = f"SELECT * FROM ({DEDUP_BY_AGE_SQL}) AS d WHERE id IS NOT NULL"

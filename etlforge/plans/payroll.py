@@ -77,3 +77,39 @@ def model_install_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return installation_costing(spark, data_dir).groupBy("model").agg(
         F.count("job_id").alias("jobs"), F.sum("install_hours").cast("bigint").alias("total_hours"),
         F.sum("cost").alias("total_cost"))
+
+
+# -- reference SQL (DuckDB) ------------------------------------------------
+
+PAYROLL_ROWS_SQL = """
+SELECT e.emp_id, e.dept, e.sal + e.bon + e.inc AS gross, e.sal + e.bon AS sal_bon,
+       e.sal + b.bonus AS sal_dept_bonus, e.sal + 1000 AS sal_flat,
+       CAST(31 - e.workingdays AS INTEGER) AS days_absent,
+       e.salperday * CAST(e.workingdays AS BIGINT) AS earned,
+       CAST(e.members_cnt AS BIGINT) * 10000 AS insurance
+FROM (SELECT DISTINCT * FROM employees) AS e LEFT JOIN dept_bonus AS b ON e.dept = b.dept
+"""
+
+PAYROLL_RUN_SQL = f"""
+SELECT emp_id, gross, sal_bon, sal_dept_bonus, sal_flat, days_absent, earned, insurance
+FROM ({PAYROLL_ROWS_SQL}) AS p
+"""
+
+DEPT_PAYROLL_TOTALS_SQL = f"""
+SELECT dept, count(emp_id) AS employees, CAST(sum(gross) AS BIGINT) AS total_gross,
+       CAST(sum(insurance) AS BIGINT) AS total_insurance
+FROM ({PAYROLL_ROWS_SQL}) AS p GROUP BY dept
+"""
+
+INSTALLATION_COSTING_SQL = """
+SELECT j.job_id, j.model, j.install_hours, m.costperhour,
+       CAST(j.install_hours AS BIGINT) * m.costperhour AS cost
+FROM (SELECT DISTINCT job_id, model, install_hours FROM installs) AS j
+LEFT JOIN phone_models AS m ON j.model = m.model
+"""
+
+MODEL_INSTALL_TOTALS_SQL = f"""
+SELECT model, count(job_id) AS jobs, CAST(sum(install_hours) AS BIGINT) AS total_hours,
+       CAST(sum(cost) AS BIGINT) AS total_cost
+FROM ({INSTALLATION_COSTING_SQL}) AS c GROUP BY model
+"""

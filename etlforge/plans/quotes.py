@@ -38,3 +38,27 @@ def quote_price_by_exchange(spark: SparkSession, data_dir: str) -> DataFrame:
 def quotes_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quote lines with column types inferred from the data (``_c0..``)."""
     return infer_delimited(landing_table(spark, data_dir, "quote_lines"), SEP)
+
+
+# -- reference SQL (DuckDB) ------------------------------------------------
+
+QUOTE_ROWS_SQL = """
+SELECT NULLIF(f[1], '') AS exn, NULLIF(f[2], '') AS stock, TRY_CAST(NULLIF(f[3], '') AS FLOAT) AS price
+FROM (SELECT string_split(line, '~') AS f FROM quote_lines) AS s
+WHERE len(f) = 3
+  AND (f[3] = '' OR regexp_full_match(f[3], '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?'))
+"""
+
+QUOTE_LOAD_PROFILE_SQL = f"""
+SELECT count(exn) AS exn_count, count(stock) AS stock_count, count(price) AS price_count,
+       avg(price) AS price_mean, stddev_samp(price) AS price_stddev, min(price) AS price_min,
+       max(price) AS price_max, min(exn) AS exn_min, max(exn) AS exn_max,
+       min(stock) AS stock_min, max(stock) AS stock_max
+FROM ({QUOTE_ROWS_SQL}) AS q
+"""
+
+QUOTE_PRICE_BY_EXCHANGE_SQL = f"""
+SELECT exn, count(price) AS price_count, avg(price) AS price_mean,
+       stddev_samp(price) AS price_stddev, min(price) AS price_min, max(price) AS price_max
+FROM ({QUOTE_ROWS_SQL}) AS q GROUP BY exn
+"""

@@ -197,3 +197,167 @@ def txn_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, distinct values, duplicates and range of each transaction column."""
     from etlforge.operators.stats import profile_columns
     return profile_columns(transaction_rows(spark, data_dir))
+
+
+# -- reference SQL (DuckDB) ------------------------------------------------
+
+_TXN_VALID = """len(f) = 9
+  AND (f[1] = '' OR (regexp_full_match(f[1], '-?[0-9]+') AND TRY_CAST(f[1] AS INTEGER) IS NOT NULL))
+  AND (f[3] = '' OR (regexp_full_match(f[3], '-?[0-9]+') AND TRY_CAST(f[3] AS INTEGER) IS NOT NULL))
+  AND (f[4] = '' OR regexp_full_match(f[4], '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?'))"""
+
+_TXN_FIELDS = """TRY_CAST(NULLIF(f[1], '') AS INTEGER) AS txnid, NULLIF(f[2], '') AS dt,
+       TRY_CAST(NULLIF(f[3], '') AS INTEGER) AS custid, TRY_CAST(NULLIF(f[4], '') AS DOUBLE) AS amt,
+       NULLIF(f[5], '') AS category, NULLIF(f[6], '') AS product, NULLIF(f[7], '') AS city,
+       NULLIF(f[8], '') AS state, NULLIF(f[9], '') AS spendby"""
+
+PARSED_TRANSACTIONS_SQL = f"""
+SELECT {_TXN_FIELDS}
+FROM (SELECT string_split(line, ',') AS f FROM txn_lines) AS s
+WHERE {_TXN_VALID}
+"""
+
+PARSED_TRANSACTIONS_WITH_PATH_SQL = f"""
+SELECT path, line_no, {_TXN_FIELDS}
+FROM (SELECT path, line_no, string_split(line, ',') AS f FROM txn_lines) AS s
+WHERE {_TXN_VALID}
+"""
+
+MALFORMED_TRANSACTION_LINES_SQL = f"""
+SELECT path, line_no, line FROM (SELECT *, string_split(line, ',') AS f FROM txn_lines) AS s
+WHERE NOT ({_TXN_VALID})
+"""
+
+TXN_GLOB_SCAN_SQL = f"""
+SELECT {_TXN_FIELDS}
+FROM (SELECT string_split(line, ',') AS f FROM txn_lines
+      WHERE regexp_full_match(path, 'landing/txns/[^/]*/[^/]*\\.csv')) AS s
+WHERE {_TXN_VALID}
+"""
+
+TXN_MULTI_PATH_SCAN_SQL = f"""
+SELECT {_TXN_FIELDS}
+FROM (SELECT string_split(line, ',') AS f FROM txn_lines
+      WHERE starts_with(path, 'landing/txns/2024-01-')
+         OR starts_with(path, 'landing/txns/2024-02-')) AS s
+WHERE {_TXN_VALID}
+"""
+
+_TXN_REST = ("custid ASC NULLS FIRST, category ASC NULLS FIRST, product ASC NULLS FIRST, "
+             "city ASC NULLS FIRST, state ASC NULLS FIRST, spendby ASC NULLS FIRST")
+
+DEDUP_TXNS_SQL = f"""
+SELECT txnid, dt, custid, amt, category, product, city, state, spendby FROM (
+  SELECT *, row_number() OVER (PARTITION BY txnid ORDER BY dt DESC NULLS LAST,
+           amt DESC NULLS LAST, {_TXN_REST}) AS rn
+  FROM ({PARSED_TRANSACTIONS_SQL}) AS p) AS r
+WHERE rn = 1
+"""
+
+DEDUP_TXNS_BY_DATE_AMOUNT_ID_SQL = f"""
+SELECT txnid, dt, custid, amt, category, product, city, state, spendby FROM (
+  SELECT *, row_number() OVER (PARTITION BY dt, amt, txnid ORDER BY {_TXN_REST}) AS rn
+  FROM ({PARSED_TRANSACTIONS_SQL}) AS p) AS r
+WHERE rn = 1
+"""
+
+TXN_UPSERT_BY_ID_SQL = f"SELECT * FROM ({DEDUP_TXNS_SQL}) AS d WHERE txnid IS NOT NULL"
+
+
+def _customer_sql() -> tuple[str, str]:
+    from etlforge.plans.customers import ENRICHED_CUSTOMERS_SQL, PARSED_CUSTOMERS_SQL
+    return PARSED_CUSTOMERS_SQL, ENRICHED_CUSTOMERS_SQL
+
+
+_PARSED_CUST_SQL, _ENRICHED_CUST_SQL = _customer_sql()
+
+CUSTOMER_TXN_JOIN_SQL = f"""
+SELECT c.id, c.custfname, c.custlname, c.custage, c.custprofession,
+       t.txnid, t.dt, t.custid, t.amt, t.category, t.product, t.city, t.state, t.spendby
+FROM ({_PARSED_CUST_SQL}) AS c JOIN ({DEDUP_TXNS_SQL}) AS t ON c.id = t.custid
+"""
+
+TXN_SERIAL_NUMBERS_SQL = f"""
+SELECT *, CAST(row_number() OVER (ORDER BY dt ASC NULLS FIRST, id ASC NULLS FIRST,
+       custfname ASC NULLS FIRST, custlname ASC NULLS FIRST, custage ASC NULLS FIRST,
+       custprofession ASC NULLS FIRST, txnid ASC NULLS FIRST, custid ASC NULLS FIRST,
+       amt ASC NULLS FIRST, category ASC NULLS FIRST, product ASC NULLS FIRST,
+       city ASC NULLS FIRST, state ASC NULLS FIRST, spendby ASC NULLS FIRST) AS INTEGER) AS sno
+FROM ({CUSTOMER_TXN_JOIN_SQL}) AS j
+"""
+
+TXN_CUSTOMER_LOOKUP_SQL = f"""
+SELECT t.txnid, t.custid, t.amt, e.custprofession, e.agegroup
+FROM ({DEDUP_TXNS_SQL}) AS t LEFT JOIN ({_ENRICHED_CUST_SQL}) AS e ON t.custid = e.id
+"""
+
+ORPHAN_TRANSACTIONS_SQL = f"""
+SELECT t.* FROM ({DEDUP_TXNS_SQL}) AS t
+WHERE t.custid IS NULL
+   OR NOT EXISTS (SELECT 1 FROM ({_PARSED_CUST_SQL}) AS c WHERE c.id = t.custid)
+"""
+
+AMOUNT_RANGE_FILTER_SQL = f"SELECT * FROM ({DEDUP_TXNS_SQL}) AS t WHERE amt BETWEEN 0 AND 10000"
+
+_MDY = ("CASE WHEN regexp_full_match(dt, '[0-9]{2}-[0-9]{2}-[0-9]{4}') "
+        "THEN CAST(try_strptime(dt, '%m-%d-%Y') AS DATE) END")
+
+CUSTOMER_SPEND_TOTALS_SQL = f"""
+SELECT custid, count(*) AS txn_count, sum(amt) AS total_amt,
+       min({_MDY}) AS first_date, max({_MDY}) AS last_date
+FROM ({DEDUP_TXNS_SQL}) AS t WHERE custid IS NOT NULL GROUP BY custid
+"""
+
+TOP_CUSTOMERS_BY_SPEND_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY total_amt DESC NULLS LAST, custid ASC) AS INTEGER) AS rank,
+       custid, total_amt
+FROM ({CUSTOMER_SPEND_TOTALS_SQL}) AS s
+ORDER BY total_amt DESC NULLS LAST, custid ASC LIMIT 10
+"""
+
+SPEND_BY_PROFESSION_AGEGROUP_SQL = f"""
+SELECT e.custprofession, e.agegroup, count(DISTINCT e.id) AS customers, count(*) AS txn_count,
+       sum(t.amt) AS total_amt
+FROM ({DEDUP_TXNS_SQL}) AS t JOIN ({_ENRICHED_CUST_SQL}) AS e ON t.custid = e.id
+GROUP BY e.custprofession, e.agegroup
+"""
+
+MONTHLY_SPEND_BY_CATEGORY_SQL = f"""
+SELECT CAST(date_trunc('month', d) AS DATE) AS month, category, count(*) AS txn_count,
+       sum(amt) AS total_amt
+FROM (SELECT *, {_MDY} AS d FROM ({DEDUP_TXNS_SQL}) AS t) AS x
+WHERE d IS NOT NULL GROUP BY 1, 2
+"""
+
+TXN_LATENESS_PROFILE_SQL = f"""
+SELECT CAST(date_diff('day', d, drop_date) AS INTEGER) AS lateness_days, count(*) AS line_count
+FROM (SELECT {_MDY} AS d,
+             CAST(try_strptime(regexp_extract(path, '(^|/)([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})/', 2),
+                               '%Y-%m-%d') AS DATE) AS drop_date
+      FROM ({PARSED_TRANSACTIONS_WITH_PATH_SQL}) AS p) AS x
+GROUP BY 1
+"""
+
+TXN_STREAM_DEDUP_SQL = f"""
+SELECT txnid, dt, custid, amt, category, product, city, state, spendby FROM (
+  SELECT *, row_number() OVER (PARTITION BY txnid ORDER BY
+           regexp_extract(path, '(^|/)([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})/', 2), path, line_no) AS rn
+  FROM ({PARSED_TRANSACTIONS_WITH_PATH_SQL}) AS p WHERE txnid IS NOT NULL) AS r
+WHERE rn = 1
+"""
+
+TXN_STREAM_SPEND_BY_STATE_SQL = f"""
+SELECT state, count(*) AS txn_count, sum(amt) AS total_amt
+FROM ({TXN_STREAM_DEDUP_SQL}) AS d GROUP BY state
+"""
+
+
+def _txn_profile_sql() -> str:
+    from etlforge.plans.customers import _profile_sql
+    return _profile_sql(PARSED_TRANSACTIONS_SQL, [
+        ("txnid", "CAST({} AS VARCHAR)"), ("dt", "{}"), ("custid", "CAST({} AS VARCHAR)"),
+        ("amt", "CAST({} AS VARCHAR)"), ("category", "{}"), ("product", "{}"), ("city", "{}"),
+        ("state", "{}"), ("spendby", "{}")])
+
+
+TXN_PROFILE_SQL = _txn_profile_sql()

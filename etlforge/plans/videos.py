@@ -181,3 +181,67 @@ def video_catalog_report(spark: SparkSession, data_dir: str, out_dir: str | None
         videos.unpersist()
     return music_or_long(video_rows(spark, data_dir)).distinct().select(
         "id", "category", "codec", "duration")
+
+
+# -- reference SQL (DuckDB) ------------------------------------------------
+
+VIDEO_ROWS_SQL = """
+SELECT f[1] AS id, f[2] AS duration, f[3] AS bitrate, f[4] AS vbitrate, f[5] AS height,
+       f[6] AS width, f[7] AS fps, f[8] AS tags, f[9] AS codec, f[10] AS category, f[11] AS url
+FROM (SELECT string_split(line, chr(9)) AS f FROM video_lines
+      WHERE line <> concat_ws(chr(9), 'id', 'duration', 'bitrate', 'vbitrate', 'height', 'width',
+                              'fps', 'tags', 'codec', 'category', 'url')) AS s
+"""
+
+_IS_MUSIC = ("coalesce(list_contains([id, duration, bitrate, vbitrate, height, width, fps, tags, "
+             "codec, category, url], 'Music'), false)")
+_WHOLE = "CASE WHEN regexp_full_match(duration, '[0-9]+') THEN TRY_CAST(duration AS BIGINT) END"
+_IS_LONG = f"coalesce(({_WHOLE}) > 100, false)"
+
+MUSIC_VIDEOS_SQL = f"SELECT * FROM ({VIDEO_ROWS_SQL}) AS v WHERE {_IS_MUSIC}"
+LONG_VIDEOS_SQL = f"SELECT * FROM ({VIDEO_ROWS_SQL}) AS v WHERE {_IS_LONG}"
+MUSIC_LONG_UNION_ALL_SQL = f"{MUSIC_VIDEOS_SQL} UNION ALL {LONG_VIDEOS_SQL}"
+MUSIC_LONG_DISTINCT_SQL = f"SELECT DISTINCT * FROM ({VIDEO_ROWS_SQL}) AS v WHERE {_IS_MUSIC} OR {_IS_LONG}"
+
+MUSIC_LONG_MAX_DURATION_SQL = f"""
+SELECT max(duration) AS max_duration_text, max({_WHOLE}) AS max_duration_number
+FROM ({MUSIC_LONG_DISTINCT_SQL}) AS d
+"""
+
+MUSIC_LONG_CODECS_UPPER_SQL = f"SELECT DISTINCT upper(codec) AS codec FROM ({MUSIC_LONG_DISTINCT_SQL}) AS d"
+
+COMEDY_DURATION_STATS_SQL = f"""
+SELECT CAST(coalesce(sum({_WHOLE}), 0) AS BIGINT) AS total_duration,
+       max({_WHOLE}) AS max_duration, min({_WHOLE}) AS min_duration
+FROM ({VIDEO_ROWS_SQL}) AS v WHERE coalesce(contains(category, 'Comedy'), false)
+"""
+
+DISTINCT_VIDEO_CATEGORIES_SQL = f"SELECT DISTINCT category FROM ({VIDEO_ROWS_SQL}) AS v"
+
+VIDEOS_BY_DURATION_TOP200_SQL = f"""
+SELECT id, duration, height, category, width FROM ({VIDEO_ROWS_SQL}) AS v
+ORDER BY duration ASC NULLS FIRST, id ASC NULLS FIRST, height ASC NULLS FIRST,
+         category ASC NULLS FIRST, width ASC NULLS FIRST
+LIMIT 200
+"""
+
+CODEC_COUNT_MIN_DURATION_SQL = f"""
+SELECT codec, count(*) AS row_count, min({_WHOLE}) AS min_duration
+FROM ({VIDEO_ROWS_SQL}) AS v GROUP BY codec
+"""
+
+_TOKEN = "CAST(('0x' || substr(md5(category), 1, 15)) AS BIGINT)"
+
+CATEGORY_TOKENS_SQL = f"SELECT DISTINCT category, {_TOKEN} AS token FROM ({VIDEO_ROWS_SQL}) AS v"
+
+MASKED_CATEGORY_EXPORT_SQL = f"""
+SELECT id, duration, height, {_TOKEN} AS category_token, width FROM ({VIDEO_ROWS_SQL}) AS v
+"""
+
+VIDEO_FILTER_COUNTS_SQL = f"""
+SELECT (SELECT count(*) FROM ({MUSIC_VIDEOS_SQL}) AS m) AS music_rows,
+       (SELECT count(*) FROM ({LONG_VIDEOS_SQL}) AS l) AS long_rows,
+       (SELECT count(*) FROM ({MUSIC_LONG_DISTINCT_SQL}) AS d) AS union_distinct_rows
+"""
+
+VIDEO_CATALOG_REPORT_SQL = f"SELECT id, category, codec, duration FROM ({MUSIC_LONG_DISTINCT_SQL}) AS d"

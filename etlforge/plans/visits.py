@@ -59,3 +59,31 @@ def visit_records_merged_schema(spark: SparkSession, data_dir: str) -> DataFrame
     newer = json_records(docs.where(F.coalesce(has_device, F.lit(False))), VISIT_SCHEMA_V2)
     return older.unionByName(newer, allowMissingColumns=True).select(
         "id", "name", "ts", "pagevisit", "device")
+
+
+# -- reference SQL (DuckDB) ------------------------------------------------
+
+_RECORD_TYPE = ("'[{\"id\":\"BIGINT\",\"name\":\"VARCHAR\",\"ts\":\"VARCHAR\","
+                "\"pagevisit\":[\"VARCHAR\"],\"device\":{\"os\":\"VARCHAR\",\"browser\":\"VARCHAR\"}}]'")
+
+VISITOR_RECORDS_SQL = f"""
+SELECT r.id AS id, r.name AS name, r.ts AS ts, r.pagevisit AS pagevisit, r.device AS device
+FROM (SELECT unnest(from_json(doc, {_RECORD_TYPE})) AS r
+      FROM visit_docs WHERE json_valid(doc)) AS x
+"""
+
+VISIT_JSON_LOAD_SQL = f"""
+SELECT id, name, CAST(CAST(ts AS TIMESTAMPTZ) AS TIMESTAMP) AS ts, pagevisit,
+       device.os AS os, device.browser AS browser, pagevisit[1] AS first_page
+FROM ({VISITOR_RECORDS_SQL}) AS v
+"""
+
+FIRST_PAGE_VISIT_SQL = f"SELECT id, pagevisit[1] AS first_page FROM ({VISITOR_RECORDS_SQL}) AS v"
+
+VISIT_RECORDS_MERGED_SCHEMA_SQL = VISITOR_RECORDS_SQL
+
+VISIT_STREAM_PAGE_COUNTS_SQL = f"""
+SELECT page, count(*) AS visits
+FROM (SELECT unnest(pagevisit) AS page FROM ({VISITOR_RECORDS_SQL}) AS v) AS p
+GROUP BY page
+"""
