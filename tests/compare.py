@@ -1,0 +1,31 @@
+"""Order-insensitive comparison of Spark rows with DuckDB rows."""
+
+import datetime
+import decimal
+import math
+
+
+def norm(v):
+    if isinstance(v, float):
+        return "nan" if math.isnan(v) else float(f"{v:.9g}")
+    if isinstance(v, decimal.Decimal):
+        return float(f"{float(v):.9g}")
+    if isinstance(v, datetime.datetime):
+        return v.replace(tzinfo=None)
+    if isinstance(v, (list, tuple)):
+        return tuple(norm(x) for x in v)
+    if isinstance(v, dict):
+        return tuple(norm(x) for x in v.values())
+    if hasattr(v, "asDict"):
+        return tuple(norm(x) for x in v)
+    return v
+
+
+def _key(row):
+    return tuple((x is None, str(type(x)), str(x)) for x in row)
+
+
+def same_rows(a_rows, b_rows):
+    a = sorted((tuple(norm(x) for x in r) for r in a_rows), key=_key)
+    b = sorted((tuple(norm(x) for x in r) for r in b_rows), key=_key)
+    return a == b
