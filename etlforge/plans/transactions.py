@@ -152,12 +152,20 @@ def top_customers_by_spend(spark: SparkSession, data_dir: str, n: int = 10) -> D
 
 
 def spend_by_profession_agegroup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customers, transactions and spend per profession and age group."""
+    """Customers, transactions and spend per profession and age group.
+
+    Transactions are first reduced to one row per customer (a map-side
+    combined aggregate), so the join and the final grouping see one row per
+    customer however many transactions a hot account such as the walk-in
+    customer has.
+    """
+    per_customer = (dedup_txns(spark, data_dir).where(F.col("custid").isNotNull())
+                    .groupBy("custid").agg(F.count(F.lit(1)).alias("_n"), F.sum("amt").alias("_amt")))
     cust = enriched_customers(spark, data_dir).select("id", "custprofession", "agegroup")
-    joined = join_on_key(dedup_txns(spark, data_dir).select("custid", "amt"), cust, "custid", "id")
+    joined = join_on_key(per_customer, cust, "custid", "id")
     return joined.groupBy("custprofession", "agegroup").agg(
-        F.count_distinct("id").alias("customers"), F.count(F.lit(1)).alias("txn_count"),
-        F.sum("amt").alias("total_amt"))
+        F.count(F.lit(1)).alias("customers"), F.sum("_n").alias("txn_count"),
+        F.sum("_amt").alias("total_amt"))
 
 
 def monthly_spend_by_category(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,8 +24,9 @@ from etlforge.functions.text import is_decimal_text, is_integer_text
 
 _INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 _FRACTIONAL = (T.FloatType, T.DoubleType, T.DecimalType)
-_FIELDS = "_fields"
-_VALID = "_valid"
+_RECORD = "_record"
+_CORRUPT = "_corrupt_record"
+_DECIMAL_BODY = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
 
 
 def split_fields(line: Column, sep: str) -> Column:
@@ -33,38 +34,45 @@ def split_fields(line: Column, sep: str) -> Column:
     return F.split(line, re.escape(sep), -1)
 
 
-def _field_ok(raw: Column, dtype: T.DataType) -> Column:
-    if isinstance(dtype, _INTEGRAL):
-        return (raw == "") | is_integer_text(raw, dtype)
-    if isinstance(dtype, _FRACTIONAL):
-        return (raw == "") | is_decimal_text(raw)
-    return F.lit(True)
+def line_pattern(schema: T.StructType, sep: str) -> str:
+    """One anchored regular expression for a well-formed line: the exact
+    field count, and digits (optional '-') or a decimal number in the
+    numeric fields. Ranges are checked by the typed parse."""
+    s = re.escape(sep)
+    parts = []
+    for f in schema.fields:
+        if isinstance(f.dataType, _INTEGRAL):
+            parts.append("(-?[0-9]+)?")
+        elif isinstance(f.dataType, _FRACTIONAL):
+            parts.append(f"({_DECIMAL_BODY})?")
+        else:
+            parts.append(f"[^{s}]*")
+    return "^" + s.join(parts) + "$"
+
 
+def _csv_options(sep: str) -> dict[str, str]:
+    # No quoting: a quote or backslash is ordinary text.
+    return {"sep": sep, "quote": "\u0000", "escape": "\u0000", "mode": "PERMISSIVE",
+            "columnNameOfCorruptRecord": _CORRUPT}
 
-def _typed(raw: Column, dtype: T.DataType) -> Column:
-    if isinstance(dtype, T.StringType):
-        return F.when(raw != "", raw)
-    return F.when(raw != "", raw.try_cast(dtype))
+
+def _record(line: Column, schema: T.StructType, sep: str) -> Column:
+    """The line parsed by Spark's CSV parser under ``schema`` plus a corrupt
+    record field, set when a value does not fit its type."""
+    with_corrupt = T.StructType(schema.fields + [T.StructField(_CORRUPT, T.StringType())])
+    return F.from_csv(line, with_corrupt.simpleString(), _csv_options(sep))
 
 
 def _with_validation(lines: DataFrame, schema: T.StructType, sep: str,
                      line_col: str) -> DataFrame:
-    fields = F.col(_FIELDS)
-    checks = [F.size(fields) == len(schema.fields)]
-    for i, field in enumerate(schema.fields):
-        if not isinstance(field.dataType, T.StringType):
-            checks.append(_field_ok(F.get(fields, i), field.dataType))
-    valid = checks[0]
-    for check in checks[1:]:
-        valid = valid & check
-    return (lines.withColumn(_FIELDS, split_fields(F.col(line_col), sep))
-                 .withColumn(_VALID, F.coalesce(valid, F.lit(False))))
+    line = F.col(line_col)
+    rec = _record(line, schema, sep)
+    valid = line.rlike(line_pattern(schema, sep)) & rec.getField(_CORRUPT).isNull()
+    return lines.withColumn(_RECORD, rec).withColumn("_valid", F.coalesce(valid, F.lit(False)))
 
 
 def _typed_columns(schema: T.StructType) -> list[Column]:
-    fields = F.col(_FIELDS)
-    return [_typed(F.get(fields, i), f.dataType).alias(f.name)
-            for i, f in enumerate(schema.fields)]
+    return [F.col(_RECORD).getField(f.name).alias(f.name) for f in schema.fields]
 
 
 def parse_delimited(lines: DataFrame, schema: T.StructType, sep: str = ",",
@@ -76,23 +84,34 @@ def parse_delimited(lines: DataFrame, schema: T.StructType, sep: str = ",",
     ``PERMISSIVE`` keeps them with invalid fields set to null, ``FAILFAST``
     makes the job fail on the first bad line. ``keep`` names input columns
     (such as ``path`` and ``line_no``) to carry in front of the parsed ones.
+
+    Each line is checked by one regular expression and parsed once by
+    ``from_csv``; both are JVM expressions inside whole-stage code generation.
     """
     mode = mode.upper()
     parsed = _with_validation(lines, schema, sep, line_col)
     carried = [F.col(c) for c in keep]
+    valid = F.col("_valid")
     if mode == "DROPMALFORMED":
-        return parsed.where(F.col(_VALID)).select(*carried, *_typed_columns(schema))
+        return parsed.where(valid).select(*carried, *_typed_columns(schema))
     if mode == "FAILFAST":
         where = F.coalesce(F.col("path"), F.lit("")) if "path" in lines.columns else F.lit("")
         failed = F.raise_error(F.concat(
             F.lit("Malformed record in "), where, F.lit(": "), F.col(line_col)))
-        return (parsed.where(F.when(F.col(_VALID), F.lit(True)).otherwise(failed))
+        return (parsed.where(F.when(valid, F.lit(True)).otherwise(failed))
                       .select(*carried, *_typed_columns(schema)))
     if mode == "PERMISSIVE":
-        fields = F.col(_FIELDS)
-        cols = [F.when(_field_ok(F.get(fields, i), f.dataType),
-                       _typed(F.get(fields, i), f.dataType)).alias(f.name)
-                for i, f in enumerate(schema.fields)]
+        fields = split_fields(F.col(line_col), sep)
+        cols = []
+        for i, f in enumerate(schema.fields):
+            raw = F.get(fields, i)
+            ok = F.lit(True)
+            if isinstance(f.dataType, _INTEGRAL):
+                ok = raw.rlike("^(-?[0-9]+)?$")
+            elif isinstance(f.dataType, _FRACTIONAL):
+                ok = raw.rlike(f"^({_DECIMAL_BODY})?$")
+            typed = F.when(raw != "", raw.try_cast(f.dataType))
+            cols.append(F.when(ok, typed).alias(f.name))
         return parsed.select(*carried, *cols)
     raise ValueError(f"unknown parse mode: {mode}")
 
@@ -101,7 +120,7 @@ def malformed_lines(lines: DataFrame, schema: T.StructType, sep: str = ",",
                     line_col: str = "line") -> DataFrame:
     """The input lines (all their columns) that do not parse under ``schema``."""
     parsed = _with_validation(lines, schema, sep, line_col)
-    return parsed.where(~F.col(_VALID)).select(*lines.columns)
+    return parsed.where(~F.col("_valid")).select(*lines.columns)
 
 
 def split_positional(lines: DataFrame, names: list[str], sep: str,
