@@ -232,6 +232,19 @@ def customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile_columns(customer_rows(spark, data_dir))
 
 
+def customer_age_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer ids whose extract lines disagree on age: lines, distinct ages,
+    youngest and oldest age and files involved. Audits the keep-highest-age
+    rule of the deduplication."""
+    rows = parse_delimited(landing_table(spark, data_dir, "cust_lines"), CUSTOMER_SCHEMA, ",",
+                           keep=("path",))
+    return (rows.where(F.col("id").isNotNull()).groupBy("id")
+                .agg(F.count(F.lit(1)).alias("lines"), F.count_distinct("custage").alias("ages"),
+                     F.min("custage").alias("min_age"), F.max("custage").alias("max_age"),
+                     F.count_distinct("path").alias("files"))
+                .where(F.col("ages") > 1))
+
+
 # -- reference SQL (DuckDB) ------------------------------------------------
 # What the queries above return, stated in SQL over the landing tables. The
 # run time is pinned to 2024-06-15 13:45:30.
@@ -389,3 +402,16 @@ CUSTOMER_PROFILE_SQL = _profile_sql(PARSED_CUSTOMERS_SQL, [
     ("custage", "CAST({} AS VARCHAR)"), ("custprofession", "{}")])
 
 CUSTOMER_UPSERT_BY_ID_SQL = f"SELECT * FROM ({DEDUP_BY_AGE_SQL}) AS d WHERE id IS NOT NULL"
+
+CUSTOMER_AGE_CONFLICTS_SQL = """
+SELECT id, count(*) AS lines, count(DISTINCT custage) AS ages, min(custage) AS min_age,
+       max(custage) AS max_age, count(DISTINCT path) AS files
+FROM (SELECT path, TRY_CAST(NULLIF(f[1], '') AS INTEGER) AS id,
+             TRY_CAST(NULLIF(f[4], '') AS SMALLINT) AS custage
+      FROM (SELECT path, string_split(line, ',') AS f FROM cust_lines) AS s
+      WHERE len(f) = 5
+        AND (f[1] = '' OR (regexp_full_match(f[1], '-?[0-9]+') AND TRY_CAST(f[1] AS INTEGER) IS NOT NULL))
+        AND (f[4] = '' OR (regexp_full_match(f[4], '-?[0-9]+') AND TRY_CAST(f[4] AS SMALLINT) IS NOT NULL))
+     ) AS p
+WHERE id IS NOT NULL GROUP BY id HAVING count(DISTINCT custage) > 1
+"""

@@ -207,6 +207,23 @@ def txn_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile_columns(transaction_rows(spark, data_dir))
 
 
+def txn_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions sent again in a later drop with another amount: per txnid,
+    the drops and distinct amounts seen, the first and last drop date, and
+    the amount of the first and of the last line to arrive (by drop date,
+    path and line number). Audits the preferred-version rule of the
+    deduplication; one map-side combined aggregate, so a hot txnid costs one
+    row per task."""
+    rows = parse_transactions(transaction_lines(spark, data_dir), keep=("path", "line_no"))
+    rows = rows.where(F.col("txnid").isNotNull()).withColumn("_drop", date_from_path(F.col("path")))
+    arrival = F.struct("_drop", "path", "line_no")
+    per_txn = rows.groupBy("txnid").agg(
+        F.count_distinct("_drop").alias("drops"), F.count_distinct("amt").alias("amounts"),
+        F.min("_drop").alias("first_drop"), F.max("_drop").alias("last_drop"),
+        F.min_by("amt", arrival).alias("first_amt"), F.max_by("amt", arrival).alias("last_amt"))
+    return per_txn.where((F.col("drops") > 1) & (F.col("amounts") > 1))
+
+
 # -- reference SQL (DuckDB) ------------------------------------------------
 
 _TXN_VALID = """len(f) = 9
@@ -369,3 +386,13 @@ def _txn_profile_sql() -> str:
 
 
 TXN_PROFILE_SQL = _txn_profile_sql()
+
+TXN_CORRECTIONS_SQL = f"""
+SELECT txnid, count(DISTINCT d) AS drops, count(DISTINCT amt) AS amounts, min(d) AS first_drop,
+       max(d) AS last_drop, arg_min(amt, (d, path, line_no)) AS first_amt,
+       arg_max(amt, (d, path, line_no)) AS last_amt
+FROM (SELECT *, CAST(try_strptime(regexp_extract(path, '(^|/)([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})/', 2),
+                                  '%Y-%m-%d') AS DATE) AS d
+      FROM ({PARSED_TRANSACTIONS_WITH_PATH_SQL}) AS p WHERE txnid IS NOT NULL) AS x
+GROUP BY txnid HAVING count(DISTINCT d) > 1 AND count(DISTINCT amt) > 1
+"""

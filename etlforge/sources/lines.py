@@ -50,3 +50,27 @@ def drop_header_lines(lines: DataFrame, header: str, line_col: str = "line") ->
     """Remove every line equal to the header text, including headers repeated
     inside files (files concatenated with their headers)."""
     return lines.where(F.col(line_col) != F.lit(header))
+
+
+def read_delimited_files(spark: SparkSession, paths: str | list[str], schema, sep: str = ",",
+                         mode: str = "DROPMALFORMED", header: str | None = None,
+                         path_glob: str | None = None, recursive: bool = False) -> DataFrame:
+    """Delimited text files under a declared schema.
+
+    The files are read as lines and parsed with the same rules as landing
+    line tables (see ``etlforge.sources.delimited``), so malformed lines are
+    judged on every field, not only the ones a query selects. ``header``
+    names a header text to drop wherever it occurs.
+    """
+    from etlforge.sources.delimited import parse_delimited
+    lines = read_text_files(spark, paths, path_glob=path_glob, recursive=recursive)
+    if header is not None:
+        lines = drop_header_lines(lines, header)
+    return parse_delimited(lines, schema, sep, mode, keep=("path",)).drop("path")
+
+
+def read_parquet_evolving(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Parquet files whose columns changed over time, read as one table with
+    the union of their columns (missing ones null)."""
+    paths = [paths] if isinstance(paths, str) else list(paths)
+    return spark.read.option("mergeSchema", "true").parquet(*paths)

@@ -34,6 +34,8 @@ CASES = [
     (C.age_self_correlation, C.AGE_SELF_CORRELATION_SQL),
     (C.age_self_covariance, C.AGE_SELF_COVARIANCE_SQL),
     (C.customer_profile, C.CUSTOMER_PROFILE_SQL),
+    (C.customer_age_conflicts, C.CUSTOMER_AGE_CONFLICTS_SQL),
+    (T.txn_corrections, T.TXN_CORRECTIONS_SQL),
     (E.customer_etl_modular, C.AGE_GROUP_REPORT_SQL),
     (E.customer_etl_inline, C.INLINE_REPORT_SQL),
     (E.quarantine_customer_lines, C.MALFORMED_CUSTOMER_LINES_SQL),
