@@ -1,13 +1,18 @@
 """A keyed table merged unit by unit, safe to rerun and to resume.
 
-Plain Parquet has no MERGE, so the table is a series of immutable snapshot
-folders ``v=<n>`` plus an append-only commit log (``_commits``) naming the
-units (landing drops, files or stream batches) each version applied:
-
-* a merge reads the latest committed snapshot and the new rows, keeps the
-  preferred row per key and writes the next snapshot;
-* only after that write succeeds is the commit log appended; a version
-  without a log entry is ignored and overwritten by the next attempt;
+Plain Parquet has no MERGE, so the table is a set of immutable bucket
+folders plus an append-only commit log (``_commits``):
+
+* rows are assigned to buckets by their key (a hash by default, or any
+  key-derived column the caller gives, such as a txnid range, so that a new
+  drop touches few buckets);
+* a merge reads only the buckets its new rows touch, keeps the preferred row
+  per key and writes those buckets into a new version folder ``v=<n>``;
+  untouched buckets stay where they are, so a merge costs the size of the
+  touched buckets, not of the table;
+* only after that write succeeds is the commit log appended, in one job,
+  with the units applied and the buckets rewritten; a version without log
+  rows is ignored and overwritten by the next attempt;
 * a unit already in the log is skipped, so re-applying it changes nothing
   and a stopped run resumes at the first unapplied unit.
 
@@ -19,11 +24,23 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 _LOG = "_commits"
+BUCKET = "kt_bucket"
+
+
+def hash_buckets(n: int) -> Callable[[list[Column]], Column]:
+    """Bucket rows by a hash of their key into ``n`` buckets."""
+    return lambda keys: F.pmod(F.xxhash64(*keys), F.lit(n))
+
+
+def range_buckets(width: int) -> Callable[[list[Column]], Column]:
+    """Bucket rows by ranges of a numeric key, ``width`` keys per bucket; a
+    growing key (such as a transaction id) keeps new rows in few buckets."""
+    return lambda keys: F.coalesce(F.floor(keys[0] / F.lit(width)), F.lit(-1)).cast("bigint")
 
 
 class KeyedTable:
@@ -33,11 +50,13 @@ class KeyedTable:
     """
 
     def __init__(self, spark: SparkSession, root: str, keys: list[str],
-                 keep_best: Callable[[DataFrame], DataFrame]):
+                 keep_best: Callable[[DataFrame], DataFrame],
+                 bucket_of: Callable[[list[Column]], Column] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.keys = keys
         self.keep_best = keep_best
+        self.bucket_of = bucket_of or hash_buckets(64)
 
     def _log(self) -> DataFrame | None:
         try:
@@ -48,9 +67,7 @@ class KeyedTable:
     def version(self) -> int | None:
         """Latest committed version, or None for an empty table."""
         log = self._log()
-        if log is None:
-            return None
-        return log.agg(F.max("version")).first()[0]
+        return None if log is None else log.agg(F.max("version")).first()[0]
 
     def applied_units(self) -> set[str]:
         """Units already merged. One row per landing drop or batch: metadata,
@@ -58,16 +75,28 @@ class KeyedTable:
         log = self._log()
         if log is None:
             return set()
-        return {r[0] for r in log.select("unit").distinct().collect()}
+        return {r[0] for r in log.where(F.col("unit").isNotNull()).select("unit").distinct().collect()}
 
-    def read(self) -> DataFrame | None:
-        v = self.version()
-        if v is None:
+    def bucket_versions(self) -> dict[int, int]:
+        """For each bucket, the version folder holding its current rows (at
+        most one row per bucket reaches the driver)."""
+        log = self._log()
+        if log is None:
+            return {}
+        latest = log.where(F.col("bucket").isNotNull()).groupBy("bucket").agg(F.max("version"))
+        return {r[0]: r[1] for r in latest.collect()}
+
+    def _path(self, version: int, bucket: int) -> str:
+        return f"{self.root}/v={version:08d}/{BUCKET}={bucket}"
+
+    def _read(self, buckets: dict[int, int]) -> DataFrame | None:
+        if not buckets:
             return None
-        return self.spark.read.parquet(self._snapshot(v))
+        return self.spark.read.parquet(*[self._path(v, b) for b, v in sorted(buckets.items())])
 
-    def _snapshot(self, v: int) -> str:
-        return f"{self.root}/v={v:08d}"
+    def read(self) -> DataFrame | None:
+        """The current table, or None when nothing was merged yet."""
+        return self._read(self.bucket_versions())
 
     def merge(self, rows: DataFrame, units: list[str], unit_col: str | None = None) -> int | None:
         """Merge the rows of ``units`` not yet applied; return the new version.
@@ -84,15 +113,25 @@ class KeyedTable:
         null_key = None
         for k in self.keys:
             null_key = F.col(k).isNull() if null_key is None else (null_key | F.col(k).isNull())
-        rows = rows.where(~null_key)
-        current = self.version()
-        combined = rows
-        if current is not None:
-            combined = self.spark.read.parquet(self._snapshot(current)).unionByName(rows)
-        new_version = 0 if current is None else current + 1
-        self.keep_best(combined).write.mode("overwrite").parquet(self._snapshot(new_version))
-        log = self.spark.createDataFrame([(new_version, u) for u in pending],
-                                         "version int, unit string")
+        key_cols = [F.col(k) for k in self.keys]
+        rows = rows.where(~null_key).withColumn(BUCKET, self.bucket_of(key_cols)).persist()
+        try:
+            touched = sorted(r[0] for r in rows.select(BUCKET).distinct().collect())
+            current = self.version()
+            new_version = 0 if current is None else current + 1
+            if touched:
+                latest = self.bucket_versions()
+                old = self._read({b: latest[b] for b in touched if b in latest})
+                combined = rows
+                if old is not None:
+                    combined = old.withColumn(BUCKET, self.bucket_of(key_cols)).unionByName(rows)
+                (self.keep_best(combined).write.mode("overwrite").partitionBy(BUCKET)
+                     .parquet(f"{self.root}/v={new_version:08d}"))
+        finally:
+            rows.unpersist()
+        log = self.spark.createDataFrame(
+            [(new_version, u, None) for u in pending] + [(new_version, None, b) for b in touched],
+            "version int, unit string, bucket bigint")
         log.coalesce(1).write.mode("append").parquet(f"{self.root}/{_LOG}")
         return new_version
 

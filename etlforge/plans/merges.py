@@ -12,7 +12,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from etlforge.operators.upsert import KeyedTable, merge_in_order
+from etlforge.operators.upsert import KeyedTable, merge_in_order, range_buckets
 from etlforge.plans import customers as C
 from etlforge.plans import transactions as T
 from etlforge.plans.inputs import landing_table
@@ -20,6 +20,7 @@ from etlforge.schemas import CUSTOMER_SCHEMA
 from etlforge.session import output_root
 from etlforge.sources.delimited import parse_delimited
 
+TXN_IDS_PER_BUCKET = 1 << 16
 DROP_PATTERN = r"(^|/)([0-9]{4}-[0-9]{2}-[0-9]{2})/"
 
 
@@ -30,7 +31,10 @@ def source_tag(data_dir: str) -> str:
 
 
 def transaction_table(spark: SparkSession, root: str) -> KeyedTable:
-    return KeyedTable(spark, root, ["txnid"], T.dedup_by_date_amount)
+    # Transaction ids grow over time: ranges keep a day's drop (and its late
+    # corrections) in a few buckets, so a merge rewrites only those.
+    return KeyedTable(spark, root, ["txnid"], T.dedup_by_date_amount,
+                      bucket_of=range_buckets(TXN_IDS_PER_BUCKET))
 
 
 def customer_table(spark: SparkSession, root: str) -> KeyedTable:

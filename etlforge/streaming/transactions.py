@@ -60,8 +60,7 @@ def run_transaction_stream(spark: SparkSession, landing_dir: str, root: str,
         if version is not None:
             # Rewritten even when the merge was a replay, which also repairs a
             # stop between the table commit and this write.
-            state_totals(spark.read.parquet(table._snapshot(version))).write.mode(
-                "overwrite").parquet(_totals_path(root, version))
+            state_totals(table.read()).write.mode("overwrite").parquet(_totals_path(root, version))
 
     reader = spark.readStream.schema(LINES_SCHEMA).option("recursiveFileLookup", "true")
     if max_files_per_trigger:

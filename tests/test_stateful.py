@@ -124,3 +124,19 @@ def test_modular_etl_writes_and_replaces_outputs(spark, data_root, scratch):
     assert len(sample.columns) == 12
     masked = spark.read.csv(out + "/masked_customers").collect()
     assert all(r[1] is None or len(r[1]) == 32 for r in masked)
+
+
+def test_merge_rewrites_only_touched_buckets(spark, scratch):
+    from etlforge.operators.dedup import keep_highest
+    from etlforge.operators.upsert import KeyedTable, range_buckets
+    table = KeyedTable(spark, scratch + "/kt", ["k"], lambda df: keep_highest(df, ["k"], ["v"]),
+                       bucket_of=range_buckets(10))
+    rows = spark.createDataFrame(
+        [("a", 1, 1), ("a", 2, 1), ("b", 100, 1), ("b", 101, 1), ("c", 2, 5), ("c", None, 9)],
+        "u string, k int, v int")
+    table.merge(rows, ["a"], "u")
+    table.merge(rows, ["b"], "u")
+    assert table.bucket_versions() == {0: 0, 10: 1}
+    table.merge(rows, ["c"], "u")
+    assert table.bucket_versions() == {0: 2, 10: 1}
+    assert sorted(tuple(r) for r in table.read().collect()) == [(1, 1), (2, 5), (100, 1), (101, 1)]
