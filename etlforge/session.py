@@ -8,6 +8,7 @@ the same code runs unchanged on a laptop and on a cluster.
 from __future__ import annotations
 
 import contextlib
+import os
 from datetime import datetime
 
 from pyspark.sql import Column, SparkSession
@@ -15,6 +16,9 @@ from pyspark.sql import functions as F
 
 AS_OF_CONF = "spark.etlforge.asOf"
 OUTPUT_DIR_CONF = "spark.etlforge.outputDir"
+# Process-level fallbacks for runs whose session carries no settings.
+AS_OF_ENV = "ETLFORGE_AS_OF"
+CHECKPOINT_ENV = "ETLFORGE_CHECKPOINT_DIR"
 
 
 def run_as_of(spark: SparkSession, as_of: str | datetime | None = None) -> str:
@@ -22,10 +26,11 @@ def run_as_of(spark: SparkSession, as_of: str | datetime | None = None) -> str:
 
     Resolved once per job so that every output of one run carries the same
     load date and time: the explicit argument, else the ``spark.etlforge.asOf``
-    setting, else the current wall-clock time.
+    setting, else the ``ETLFORGE_AS_OF`` environment variable, else the
+    current wall-clock time.
     """
     if as_of is None:
-        as_of = spark.conf.get(AS_OF_CONF, None)
+        as_of = spark.conf.get(AS_OF_CONF, None) or os.environ.get(AS_OF_ENV)
     if as_of is None:
         as_of = datetime.now()
     if isinstance(as_of, datetime):
@@ -53,13 +58,16 @@ def output_root(spark: SparkSession) -> str:
 
 
 def checkpoint_base(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by ``spark.checkpoint.dir``."""
+    """The shared checkpoint folder named by ``spark.checkpoint.dir`` (or,
+    failing that, the SparkContext's folder or ``ETLFORGE_CHECKPOINT_DIR``)."""
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         current = spark.sparkContext.getCheckpointDir()
         if current:
             # SparkContext appends an application-specific sub-folder.
             base = current.rstrip("/").rsplit("/", 1)[0]
+    if not base:
+        base = os.environ.get(CHECKPOINT_ENV)
     if not base:
         raise RuntimeError(
             "No shared folder configured: set spark.checkpoint.dir or "
