@@ -9,6 +9,7 @@ configuration.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from etlforge.operators.layout import keep
 from etlforge.operators.masking import mask_md5, mask_sha2
@@ -125,9 +126,9 @@ def customer_etl_modular(spark: SparkSession, data_dir: str, out_dir: str | None
     as_of = run_as_of(spark, as_of)
     out = _out(spark, out_dir, "customer_etl_modular")
     customers = keep(C.parse_customers(landing_table(spark, data_dir, "cust_lines")))
+    enriched = keep(C.enrich_customers(C.cleanse_customers(C.dedup_by_age(customers)), as_of))
+    report = C.age_report(enriched, drop_groups=["Children"])
     try:
-        enriched = keep(C.enrich_customers(C.cleanse_customers(C.dedup_by_age(customers)), as_of))
-        report = C.age_report(enriched, drop_groups=["Children"])
         write_csv(sample_by_key(enriched, 0.2, 10, ["id"]), out + "/sample")
         txns = T.dedup_by_date_amount(T.parse_transactions(landing_table(spark, data_dir,
                                                                          "txn_lines")))
@@ -139,7 +140,11 @@ def customer_etl_modular(spark: SparkSession, data_dir: str, out_dir: str | None
         jdbc.write_table(spark, report, jdbc.table_name(spark, "age_group_report"))
     finally:
         customers.unpersist()
-    return C.age_group_report(spark, data_dir, as_of)
+        enriched.unpersist()
+    # The published report, read back rather than recomputed from the inputs.
+    published = jdbc.read_table(spark, jdbc.table_name(spark, "age_group_report"))
+    return published.select(*report.columns).orderBy(
+        F.col("year").desc(), F.col("agegroup").asc(), F.col("custprofession").desc())
 
 
 def inline_report(enriched: DataFrame) -> DataFrame:
@@ -153,12 +158,11 @@ def customer_etl_inline(spark: SparkSession, data_dir: str, out_dir: str | None
     catalog table and the adults' report as JSON lines; returns the report."""
     as_of = run_as_of(spark, as_of)
     out = _out(spark, out_dir, "customer_etl_inline")
-    enriched = keep(C.enrich_customers_inline(
-        C.dedup_by_id_age(C.parse_customers(landing_table(spark, data_dir, "cust_lines"))), as_of))
-    try:
-        write_catalog_table(enriched, _table(spark, "enriched_customers_inline"),
-                            path=out + "/enriched_customers")
-        write_json(inline_report(enriched), out + "/report")
-    finally:
-        enriched.unpersist()
-    return inline_report(C.enriched_customers_inline(spark, data_dir, as_of))
+    enriched = C.enrich_customers_inline(
+        C.dedup_by_id_age(C.parse_customers(landing_table(spark, data_dir, "cust_lines"))), as_of)
+    name = _table(spark, "enriched_customers_inline")
+    write_catalog_table(enriched, name, path=out + "/enriched_customers")
+    # The report is aggregated from the table just written, not from the inputs.
+    report = inline_report(read_catalog_table(spark, name))
+    write_json(report, out + "/report")
+    return report

@@ -20,7 +20,6 @@ from etlforge.schemas import CUSTOMER_SCHEMA
 from etlforge.session import output_root
 from etlforge.sources.delimited import parse_delimited
 
-TXN_IDS_PER_BUCKET = 1 << 16
 DROP_PATTERN = r"(^|/)([0-9]{4}-[0-9]{2}-[0-9]{2})/"
 
 
@@ -34,7 +33,7 @@ def transaction_table(spark: SparkSession, root: str) -> KeyedTable:
     # Transaction ids grow over time: ranges keep a day's drop (and its late
     # corrections) in a few buckets, so a merge rewrites only those.
     return KeyedTable(spark, root, ["txnid"], T.dedup_by_date_amount,
-                      bucket_of=range_buckets(TXN_IDS_PER_BUCKET))
+                      bucket_of=range_buckets(T.TXN_IDS_PER_BUCKET))
 
 
 def customer_table(spark: SparkSession, root: str) -> KeyedTable:

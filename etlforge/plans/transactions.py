@@ -22,6 +22,8 @@ from etlforge.sources.delimited import malformed_lines, parse_delimited
 from etlforge.sources.lines import lines_matching, lines_under
 
 TXN_COLUMNS = [f.name for f in TRANSACTION_SCHEMA.fields]
+# Transaction ids per bucket of the keyed transaction tables.
+TXN_IDS_PER_BUCKET = 1 << 16
 DEFAULT_DROP_GLOB = "landing/txns/*/*.csv"
 DEFAULT_DROP_FOLDERS = ["landing/txns/2024-01-*", "landing/txns/2024-02-*"]
 

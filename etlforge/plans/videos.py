@@ -13,7 +13,7 @@ from etlforge.functions.text import whole_number
 from etlforge.operators.masking import text_token
 from etlforge.plans.inputs import landing_table
 from etlforge.schemas import VIDEO_FIELDS
-from etlforge.sinks import write_json, write_single_file
+from etlforge.sinks import write_json, write_parquet, write_single_file
 from etlforge.session import output_root
 from etlforge.sources.delimited import split_positional
 from etlforge.sources.lines import drop_header_lines
@@ -177,10 +177,10 @@ def video_catalog_report(spark: SparkSession, data_dir: str, out_dir: str | None
         write_json(videos.select("category").distinct(), out + "/categories")
         write_json(top_by_duration_text(videos, 200), out + "/top200_by_duration")
         write_single_file(masked_categories(videos), out + "/masked_categories", sep="|")
+        write_parquet(united.select("id", "category", "codec", "duration"), out + "/music_or_long")
     finally:
         videos.unpersist()
-    return music_or_long(video_rows(spark, data_dir)).distinct().select(
-        "id", "category", "codec", "duration")
+    return spark.read.parquet(out + "/music_or_long")
 
 
 # -- reference SQL (DuckDB) ------------------------------------------------

@@ -9,8 +9,10 @@ repeats are ignored. Merging is keyed by the batch id, so a replayed batch
 is a no-op, and "first" is decided by the data, not by processing order,
 so files landing out of order still give the same table.
 
-After each batch the per-state totals are rewritten from the keyed table,
-so they can never double count.
+Per-state totals are maintained incrementally: a batch aggregates only the
+buckets its merge rewrote (their new rows minus their old rows) and adds
+that delta to the previous totals, which hold one row per state. Totals are
+versioned with the table, so a restart never double counts.
 """
 
 from __future__ import annotations
@@ -21,11 +23,12 @@ from pyspark.sql.utils import AnalysisException
 
 from etlforge.functions.dates import date_from_path
 from etlforge.operators.dedup import keep_first
-from etlforge.operators.upsert import KeyedTable
-from etlforge.plans.transactions import TXN_COLUMNS, parse_transactions
+from etlforge.operators.upsert import KeyedTable, range_buckets
+from etlforge.plans.transactions import TXN_COLUMNS, TXN_IDS_PER_BUCKET, parse_transactions
 from etlforge.schemas import LINES_SCHEMA
 
 ARRIVAL = ["_drop", "path", "line_no"]
+_PARTS = ["txn_count", "amt_sum", "amt_count"]
 
 
 def _first_arrival(df: DataFrame) -> DataFrame:
@@ -35,18 +38,43 @@ def _first_arrival(df: DataFrame) -> DataFrame:
 
 
 def dedup_table(spark: SparkSession, root: str) -> KeyedTable:
-    return KeyedTable(spark, root + "/first_arrival", ["txnid"], _first_arrival)
+    return KeyedTable(spark, root + "/first_arrival", ["txnid"], _first_arrival,
+                      bucket_of=range_buckets(TXN_IDS_PER_BUCKET))
+
+
+def _partials(rows: DataFrame, sign: int) -> DataFrame:
+    return rows.groupBy("state").agg(
+        (F.count(F.lit(1)) * sign).alias("txn_count"),
+        (F.coalesce(F.sum("amt"), F.lit(0.0)) * sign).alias("amt_sum"),
+        (F.count("amt") * sign).alias("amt_count"))
+
+
+def _combine(parts: DataFrame) -> DataFrame:
+    return (parts.groupBy("state").agg(*[F.sum(c).alias(c) for c in _PARTS])
+                 .where(F.col("txn_count") != 0))
 
 
 def state_totals(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("state").agg(F.count(F.lit(1)).alias("txn_count"),
-                                     F.sum("amt").alias("total_amt"))
+    """Transactions and spend per state (spend null when no amount is known)."""
+    return _present(_combine(_partials(rows, 1)))
+
+
+def _present(parts: DataFrame) -> DataFrame:
+    return parts.select("state", F.col("txn_count").cast("bigint").alias("txn_count"),
+                        F.when(F.col("amt_count") > 0, F.col("amt_sum")).alias("total_amt"))
 
 
 def _totals_path(root: str, version: int) -> str:
     return f"{root}/state_totals/v={version:08d}"
 
 
+def _read_parts(spark: SparkSession, root: str, version: int) -> DataFrame | None:
+    try:
+        return spark.read.parquet(_totals_path(root, version))
+    except AnalysisException:
+        return None
+
+
 def run_transaction_stream(spark: SparkSession, landing_dir: str, root: str,
                            max_files_per_trigger: int | None = None,
                            available_now: bool = True):
@@ -56,11 +84,29 @@ def run_transaction_stream(spark: SparkSession, landing_dir: str, root: str,
     def apply(batch: DataFrame, batch_id: int) -> None:
         rows = (parse_transactions(batch, keep=("path", "line_no"))
                 .withColumn("_drop", date_from_path(F.col("path"))))
+        before_version, before = table.version(), table.bucket_versions()
         version = table.merge(rows, [f"batch-{batch_id:012d}"])
-        if version is not None:
-            # Rewritten even when the merge was a replay, which also repairs a
-            # stop between the table commit and this write.
-            state_totals(table.read()).write.mode("overwrite").parquet(_totals_path(root, version))
+        if version is None or _read_parts(spark, root, version) is not None:
+            return
+        previous = _read_parts(spark, root, before_version) if before_version is not None else None
+        after = table.bucket_versions()
+        changed = {b: v for b, v in after.items() if before.get(b) != v}
+        if version == before_version or (previous is None and before_version is not None):
+            # A replayed batch whose totals were not written yet, or lost
+            # totals: rebuild them from the whole table once.
+            parts = _combine(_partials(table.read(), 1))
+        else:
+            pieces = [_partials(table._read(changed), 1)] if changed else []
+            old = table._read({b: before[b] for b in changed if b in before})
+            if old is not None:
+                pieces.append(_partials(old, -1))
+            if previous is not None:
+                pieces.append(previous)
+            parts = pieces[0]
+            for p in pieces[1:]:
+                parts = parts.unionByName(p)
+            parts = _combine(parts)
+        parts.write.mode("overwrite").parquet(_totals_path(root, version))
 
     reader = spark.readStream.schema(LINES_SCHEMA).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
@@ -87,9 +133,7 @@ def spend_by_state(spark: SparkSession, root: str) -> DataFrame:
     """The totals of the latest merged version."""
     table = dedup_table(spark, root)
     version = table.version()
-    if version is None:
+    parts = _read_parts(spark, root, version) if version is not None else None
+    if parts is None:
         return state_totals(deduplicated(spark, root))
-    try:
-        return spark.read.parquet(_totals_path(root, version))
-    except AnalysisException:
-        return state_totals(table.read())
+    return _present(parts)

@@ -36,8 +36,3 @@ def data_root():
 def scratch():
     return tempfile.mkdtemp(prefix="run-", dir="/tmp")
 
-
-def lines_df(spark, lines, path="landing/x/file.csv"):
-    """A table of lines as landing files arrive."""
-    return spark.createDataFrame([(path, i + 1, line) for i, line in enumerate(lines)],
-                                 "path string, line_no bigint, line string")

@@ -1,4 +1,4 @@
-"""Order-insensitive comparison of Spark rows with DuckDB rows."""
+"""Test helpers: order-insensitive row comparison and landing-line tables."""
 
 import datetime
 import decimal
@@ -29,3 +29,9 @@ def same_rows(a_rows, b_rows):
     a = sorted((tuple(norm(x) for x in r) for r in a_rows), key=_key)
     b = sorted((tuple(norm(x) for x in r) for r in b_rows), key=_key)
     return a == b
+
+
+def lines_df(spark, lines, path="landing/x/file.csv"):
+    """A table of lines as landing files arrive."""
+    return spark.createDataFrame([(path, i + 1, line) for i, line in enumerate(lines)],
+                                 "path string, line_no bigint, line string")

@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from conftest import lines_df
+from helpers import lines_df
 from etlforge.functions.text import glob_to_regex, plain_number_text
 from etlforge.plans.customers import parse_customers
 from etlforge.plans.transactions import parse_transactions

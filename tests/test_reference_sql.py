@@ -6,7 +6,7 @@ import os
 import duckdb
 import pytest
 
-from compare import same_rows
+from helpers import same_rows
 from etlforge.plans import customers as C
 from etlforge.plans import etl_jobs as E
 from etlforge.plans import merges as M
