@@ -89,11 +89,20 @@ def parse_delimited(lines: DataFrame, schema: T.StructType, sep: str = ",",
     ``from_csv``; both are JVM expressions inside whole-stage code generation.
     """
     mode = mode.upper()
-    parsed = _with_validation(lines, schema, sep, line_col)
     carried = [F.col(c) for c in keep]
-    valid = F.col("_valid")
     if mode == "DROPMALFORMED":
-        return parsed.where(valid).select(*carried, *_typed_columns(schema))
+        # The line regex is a plain filter; the parse then runs once per line
+        # inside a generator that emits the record only when every value fits
+        # its type (a filter on the parsed struct would be pushed below the
+        # projection and parse each line twice).
+        line = F.col(line_col)
+        rec = _record(line, schema, sep)
+        ok = lines.where(line.rlike(line_pattern(schema, sep)))
+        return (ok.select(*carried, F.inline(F.filter(F.array(rec),
+                                                      lambda r: r[_CORRUPT].isNull())))
+                  .drop(_CORRUPT))
+    parsed = _with_validation(lines, schema, sep, line_col)
+    valid = F.col("_valid")
     if mode == "FAILFAST":
         where = F.coalesce(F.col("path"), F.lit("")) if "path" in lines.columns else F.lit("")
         failed = F.raise_error(F.concat(

@@ -52,3 +52,30 @@ def test_apply_python(spark):
     assert [r.band for r in out] == ["Child", None, "Teen"]
     plan = apply_python(df, "age", str)._jdf.queryExecution().executedPlan().toString()
     assert "ArrowEvalPython" in plan
+
+
+def test_read_json_documents_union_schema(spark, scratch):
+    from etlforge.sources.json_docs import read_json_documents
+    # Made-up visitor documents, one per file; the later one adds device.
+    os.makedirs(scratch + "/docs")
+    with open(scratch + "/docs/a.json", "w") as f:
+        f.write('[\n {"id": 1, "name": "A", "pagevisit": ["home"]},\n {"id": 2, "name": "B", "pagevisit": null}\n]\n')
+    with open(scratch + "/docs/b.json", "w") as f:
+        f.write('[\n {"id": 3, "name": "C", "pagevisit": [], "device": {"os": "ios", "browser": "x"}}\n]\n')
+    df = read_json_documents(spark, scratch + "/docs")
+    assert set(df.columns) == {"id", "name", "pagevisit", "device"}
+    rows = sorted(df.select("id", F.col("device.os").alias("os")).collect())
+    assert [tuple(r) for r in rows] == [(1, None), (2, None), (3, "ios")]
+
+
+def test_jdbc_partitioned_read(spark, scratch):
+    from etlforge.sources import jdbc
+    spark.conf.set("spark.etlforge.jdbc.url", f"jdbc:derby:{scratch}/db;create=true")
+    try:
+        jdbc.write_table(spark, spark.range(100).withColumnRenamed("id", "k"), "NUMS")
+        jdbc.write_table(spark, spark.range(100, 110).withColumnRenamed("id", "k"), "NUMS", mode="append")
+        df = jdbc.read_table(spark, "NUMS", partition_column="k", lower=0, upper=110, num_partitions=4)
+        assert df.rdd.getNumPartitions() == 4
+        assert sorted(r.k for r in df.collect()) == list(range(110))
+    finally:
+        spark.conf.unset("spark.etlforge.jdbc.url")
