@@ -154,24 +154,24 @@ def infer_delimited(lines: DataFrame, sep: str, line_col: str = "line") -> DataF
     (int, bigint, double, else string) that all its non-empty values fit.
 
     Like the CSV reader's ``inferSchema`` this costs one extra pass: a single
-    aggregate computes the per-column verdicts, then the typed projection runs.
+    aggregate computes the per-column type checks, then the typed projection runs.
     """
     fields = split_fields(F.col(line_col), sep)
     width = lines.agg(F.max(F.size(fields))).first()[0] or 0
     names = [f"_c{i}" for i in range(width)]
     split = split_positional(lines, names, sep, empty_as_null=True, line_col=line_col)
-    verdicts = []
+    type_checks = []
     for n in names:
         c = F.col(n)
         missing = c.isNull()
-        verdicts += [
+        type_checks += [
             F.bool_and(missing | is_integer_text(c, T.IntegerType())).alias(n + "_int"),
             F.bool_and(missing | is_integer_text(c, T.LongType())).alias(n + "_long"),
             F.bool_and(missing | (is_decimal_text(c) & c.try_cast("double").isNotNull()))
              .alias(n + "_double"),
             F.count(c).alias(n + "_count"),
         ]
-    row = split.agg(*verdicts).first() if names else None
+    row = split.agg(*type_checks).first() if names else None
     typed = []
     for n in names:
         if row[n + "_count"] == 0:

@@ -59,7 +59,7 @@ def read_delimited_files(spark: SparkSession, paths: str | list[str], schema, se
 
     The files are read as lines and parsed with the same rules as landing
     line tables (see ``etlforge.sources.delimited``), so malformed lines are
-    judged on every field, not only the ones a query selects. ``header``
+    checked on every field, not only the ones a query selects. ``header``
     names a header text to drop wherever it occurs.
     """
     from etlforge.sources.delimited import parse_delimited
