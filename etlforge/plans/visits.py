@@ -49,14 +49,14 @@ def first_page_visit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def visit_records_merged_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records of documents with and without ``device`` combined by column
-    name: each document is read under both schema versions, the version
-    that matches it is kept, and the two sets are united with missing
-    columns null."""
+    name: each document is read under the schema version it carries and the
+    two sets are united, missing columns null."""
     docs = visit_documents(spark, data_dir)
-    has_device = F.exists(F.from_json("doc", "array<map<string,string>>"),
-                          lambda r: F.map_contains_key(r, "device"))
-    older = json_records(docs.where(~F.coalesce(has_device, F.lit(False))), VISIT_SCHEMA_V1)
-    newer = json_records(docs.where(F.coalesce(has_device, F.lit(False))), VISIT_SCHEMA_V2)
+    # A document without the key text has no device field; one that merely
+    # mentions the word is read under the wider schema, giving a null device.
+    has_device = F.col("doc").contains('"device"')
+    older = json_records(docs.where(~has_device), VISIT_SCHEMA_V1)
+    newer = json_records(docs.where(has_device), VISIT_SCHEMA_V2)
     return older.unionByName(newer, allowMissingColumns=True).select(
         "id", "name", "ts", "pagevisit", "device")
 
