@@ -85,5 +85,6 @@ VISIT_RECORDS_MERGED_SCHEMA_SQL = VISITOR_RECORDS_SQL
 VISIT_STREAM_PAGE_COUNTS_SQL = f"""
 SELECT page, count(*) AS visits
 FROM (SELECT unnest(pagevisit) AS page FROM ({VISITOR_RECORDS_SQL}) AS v) AS p
+WHERE page IS NOT NULL
 GROUP BY page
 """

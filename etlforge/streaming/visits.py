@@ -30,7 +30,8 @@ def page_counts(docs: DataFrame) -> DataFrame:
     """Occurrences of every page across all visitor records."""
     pages = (_records(docs).where(F.col("_r").isNotNull())
              .select(F.explode("_r.pagevisit").alias("_pv"))
-             .select(F.explode("_pv").alias("page")))
+             .select(F.explode("_pv").alias("page"))
+             .where(F.col("page").isNotNull()))
     return pages.groupBy("page").agg(F.count(F.lit(1)).alias("visits"))
 
 
