@@ -226,6 +226,33 @@ def txn_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_txn.where((F.col("drops") > 1) & (F.col("amounts") > 1))
 
 
+def txn_drop_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landing drop (the date folder of the path): files, lines, lines of
+    leftover partial uploads (not ending in '.csv'), malformed lines, parsed
+    lines and distinct transaction ids, to reconcile each load with its
+    source. One pass over the lines and one map-side combined aggregate."""
+    lines = transaction_lines(spark, data_dir)
+    rec = malformed_flag(lines)
+    drop = date_from_path(F.col("path"))
+    return rec.groupBy(drop.alias("drop_date")).agg(
+        F.count_distinct("path").alias("files"),
+        F.count(F.lit(1)).alias("lines"),
+        F.count(F.when(~F.col("path").endswith(".csv"), F.lit(1))).alias("leftover_lines"),
+        F.count(F.when(~F.col("_valid"), F.lit(1))).alias("malformed_lines"),
+        F.count(F.when(F.col("_valid"), F.lit(1))).alias("parsed_lines"),
+        F.count_distinct(F.when(F.col("_valid"), F.col("_txnid"))).alias("distinct_txnids"))
+
+
+def malformed_flag(lines: DataFrame) -> DataFrame:
+    """The lines with ``_valid`` (well formed) and the parsed ``_txnid``."""
+    from etlforge.sources.delimited import _record, line_pattern
+    line = F.col("line")
+    rec = _record(line, TRANSACTION_SCHEMA, ",")
+    valid = line.rlike(line_pattern(TRANSACTION_SCHEMA, ",")) & rec.getField("_corrupt_record").isNull()
+    return lines.select("path", F.coalesce(valid, F.lit(False)).alias("_valid"),
+                        rec.getField("txnid").alias("_txnid"))
+
+
 # -- reference SQL (DuckDB) ------------------------------------------------
 
 _TXN_VALID = """len(f) = 9
@@ -398,3 +425,16 @@ FROM (SELECT *, CAST(try_strptime(regexp_extract(path, '(^|/)([0-9]{{4}}-[0-9]{{
       FROM ({PARSED_TRANSACTIONS_WITH_PATH_SQL}) AS p WHERE txnid IS NOT NULL) AS x
 GROUP BY txnid HAVING count(DISTINCT d) > 1 AND count(DISTINCT amt) > 1
 """
+
+TXN_DROP_RECONCILIATION_SQL = f"""
+SELECT d AS drop_date, count(DISTINCT path) AS files, count(*) AS lines,
+       count(*) FILTER (WHERE NOT ends_with(path, '.csv')) AS leftover_lines,
+       count(*) FILTER (WHERE NOT ok) AS malformed_lines,
+       count(*) FILTER (WHERE ok) AS parsed_lines,
+       count(DISTINCT CASE WHEN ok THEN TRY_CAST(NULLIF(f[1], '') AS INTEGER) END) AS distinct_txnids
+FROM (SELECT path, f, {_TXN_VALID} AS ok,
+             CAST(try_strptime(regexp_extract(path, '(^|/)([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})/', 2),
+                               '%Y-%m-%d') AS DATE) AS d
+      FROM (SELECT path, string_split(line, ',') AS f FROM txn_lines) AS s) AS x
+GROUP BY d
+"""

@@ -36,6 +36,7 @@ CASES = [
     (C.customer_profile, C.CUSTOMER_PROFILE_SQL),
     (C.customer_age_conflicts, C.CUSTOMER_AGE_CONFLICTS_SQL),
     (T.txn_corrections, T.TXN_CORRECTIONS_SQL),
+    (T.txn_drop_reconciliation, T.TXN_DROP_RECONCILIATION_SQL),
     (E.customer_etl_modular, C.AGE_GROUP_REPORT_SQL),
     (E.customer_etl_inline, C.INLINE_REPORT_SQL),
     (E.quarantine_customer_lines, C.MALFORMED_CUSTOMER_LINES_SQL),
