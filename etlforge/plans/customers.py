@@ -14,7 +14,7 @@ from etlforge.functions.bands import band_age_three, band_age_two
 from etlforge.operators.cleanse import cleanse, recode
 from etlforge.operators.dedup import keep_highest, keep_smallest_rest
 from etlforge.operators.stats import correlation, covariance, frequent_items, sample_by_key
-from etlforge.operators.stats import summary_stats
+from etlforge.operators.stats import profile_columns, summary_stats
 from etlforge.plans.inputs import landing_table
 from etlforge.schemas import CUSTOMER_SCHEMA
 from etlforge.session import as_of_timestamp, run_as_of
@@ -228,7 +228,6 @@ def frequent_profession_agegroup(spark: SparkSession, data_dir: str,
 
 def customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, distinct values, duplicates and range of each customer column."""
-    from etlforge.operators.stats import profile_columns
     return profile_columns(customer_rows(spark, data_dir))
 
 
@@ -385,7 +384,7 @@ FROM ({PARSED_CUSTOMERS_SQL}) AS p
 """
 
 
-def _profile_sql(source: str, columns: list[tuple[str, str]]) -> str:
+def profile_sql(source: str, columns: list[tuple[str, str]]) -> str:
     parts = []
     for name, text in columns:
         parts.append(f"""
@@ -397,7 +396,7 @@ FROM ({source}) AS src""")
     return "\nUNION ALL".join(parts)
 
 
-CUSTOMER_PROFILE_SQL = _profile_sql(PARSED_CUSTOMERS_SQL, [
+CUSTOMER_PROFILE_SQL = profile_sql(PARSED_CUSTOMERS_SQL, [
     ("id", "CAST({} AS VARCHAR)"), ("custfname", "{}"), ("custlname", "{}"),
     ("custage", "CAST({} AS VARCHAR)"), ("custprofession", "{}")])
 

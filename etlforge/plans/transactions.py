@@ -15,10 +15,13 @@ from etlforge.functions.dates import date_from_path, mdy_date
 from etlforge.operators.cleanse import filter_range
 from etlforge.operators.dedup import keep_highest, keep_smallest_rest
 from etlforge.operators.relational import join_on_key, lookup, number_rows, without_match
-from etlforge.plans.customers import customer_rows, enriched_customers
+from etlforge.operators.stats import profile_columns
+from etlforge.plans.customers import (ENRICHED_CUSTOMERS_SQL, PARSED_CUSTOMERS_SQL,
+                                      customer_rows, enriched_customers, profile_sql)
 from etlforge.plans.inputs import landing_table
 from etlforge.schemas import TRANSACTION_SCHEMA
-from etlforge.sources.delimited import malformed_lines, parse_delimited
+from etlforge.sources.delimited import (CORRUPT_COLUMN, line_pattern, malformed_lines,
+                                       parse_delimited, parse_record)
 from etlforge.sources.lines import lines_matching, lines_under
 
 TXN_COLUMNS = [f.name for f in TRANSACTION_SCHEMA.fields]
@@ -205,7 +208,6 @@ def approx_amount_quantiles(spark: SparkSession, data_dir: str,
 
 def txn_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, distinct values, duplicates and range of each transaction column."""
-    from etlforge.operators.stats import profile_columns
     return profile_columns(transaction_rows(spark, data_dir))
 
 
@@ -245,10 +247,9 @@ def txn_drop_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def malformed_flag(lines: DataFrame) -> DataFrame:
     """The lines with ``_valid`` (well formed) and the parsed ``_txnid``."""
-    from etlforge.sources.delimited import _record, line_pattern
     line = F.col("line")
-    rec = _record(line, TRANSACTION_SCHEMA, ",")
-    valid = line.rlike(line_pattern(TRANSACTION_SCHEMA, ",")) & rec.getField("_corrupt_record").isNull()
+    rec = parse_record(line, TRANSACTION_SCHEMA, ",")
+    valid = line.rlike(line_pattern(TRANSACTION_SCHEMA, ",")) & rec.getField(CORRUPT_COLUMN).isNull()
     return lines.select("path", F.coalesce(valid, F.lit(False)).alias("_valid"),
                         rec.getField("txnid").alias("_txnid"))
 
@@ -318,12 +319,7 @@ WHERE rn = 1
 TXN_UPSERT_BY_ID_SQL = f"SELECT * FROM ({DEDUP_TXNS_SQL}) AS d WHERE txnid IS NOT NULL"
 
 
-def _customer_sql() -> tuple[str, str]:
-    from etlforge.plans.customers import ENRICHED_CUSTOMERS_SQL, PARSED_CUSTOMERS_SQL
-    return PARSED_CUSTOMERS_SQL, ENRICHED_CUSTOMERS_SQL
-
-
-_PARSED_CUST_SQL, _ENRICHED_CUST_SQL = _customer_sql()
+_PARSED_CUST_SQL, _ENRICHED_CUST_SQL = PARSED_CUSTOMERS_SQL, ENRICHED_CUSTOMERS_SQL
 
 CUSTOMER_TXN_JOIN_SQL = f"""
 SELECT c.id, c.custfname, c.custlname, c.custage, c.custprofession,
@@ -406,15 +402,10 @@ FROM ({TXN_STREAM_DEDUP_SQL}) AS d GROUP BY state
 """
 
 
-def _txn_profile_sql() -> str:
-    from etlforge.plans.customers import _profile_sql
-    return _profile_sql(PARSED_TRANSACTIONS_SQL, [
-        ("txnid", "CAST({} AS VARCHAR)"), ("dt", "{}"), ("custid", "CAST({} AS VARCHAR)"),
-        ("amt", "CAST({} AS VARCHAR)"), ("category", "{}"), ("product", "{}"), ("city", "{}"),
-        ("state", "{}"), ("spendby", "{}")])
-
-
-TXN_PROFILE_SQL = _txn_profile_sql()
+TXN_PROFILE_SQL = profile_sql(PARSED_TRANSACTIONS_SQL, [
+    ("txnid", "CAST({} AS VARCHAR)"), ("dt", "{}"), ("custid", "CAST({} AS VARCHAR)"),
+    ("amt", "CAST({} AS VARCHAR)"), ("category", "{}"), ("product", "{}"), ("city", "{}"),
+    ("state", "{}"), ("spendby", "{}")])
 
 TXN_CORRECTIONS_SQL = f"""
 SELECT txnid, count(DISTINCT d) AS drops, count(DISTINCT amt) AS amounts, min(d) AS first_drop,

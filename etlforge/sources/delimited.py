@@ -1,10 +1,12 @@
 """Delimited text lines to typed rows.
 
 Landing files arrive as tables of lines (``path``, ``line_no``, ``line``). The
-functions here split each line on a single-character separator with no
-quoting, validate every field against a declared schema and return typed
-rows. Everything is one projection per row, so the parse runs inside whole
-stage code generation and scales with the number of input partitions.
+functions here validate each line against a declared schema and return typed
+rows: one anchored regular expression checks the field count and the form of
+the numeric fields, and Spark's CSV parser (``from_csv``, quoting disabled)
+types the fields and flags values out of range. Both are JVM expressions, so
+the parse runs inside whole-stage code generation and scales with the number
+of input partitions.
 
 A well-formed line has exactly as many fields as the schema; an empty field
 is null; an integer field holds an optionally negative run of digits within
@@ -25,7 +27,7 @@ from etlforge.functions.text import is_decimal_text, is_integer_text
 _INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 _FRACTIONAL = (T.FloatType, T.DoubleType, T.DecimalType)
 _RECORD = "_record"
-_CORRUPT = "_corrupt_record"
+CORRUPT_COLUMN = "_corrupt_record"
 _DECIMAL_BODY = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
 
 
@@ -53,21 +55,21 @@ def line_pattern(schema: T.StructType, sep: str) -> str:
 def _csv_options(sep: str) -> dict[str, str]:
     # No quoting: a quote or backslash is ordinary text.
     return {"sep": sep, "quote": "\u0000", "escape": "\u0000", "mode": "PERMISSIVE",
-            "columnNameOfCorruptRecord": _CORRUPT}
+            "columnNameOfCorruptRecord": CORRUPT_COLUMN}
 
 
-def _record(line: Column, schema: T.StructType, sep: str) -> Column:
+def parse_record(line: Column, schema: T.StructType, sep: str) -> Column:
     """The line parsed by Spark's CSV parser under ``schema`` plus a corrupt
     record field, set when a value does not fit its type."""
-    with_corrupt = T.StructType(schema.fields + [T.StructField(_CORRUPT, T.StringType())])
+    with_corrupt = T.StructType(schema.fields + [T.StructField(CORRUPT_COLUMN, T.StringType())])
     return F.from_csv(line, with_corrupt.simpleString(), _csv_options(sep))
 
 
 def _with_validation(lines: DataFrame, schema: T.StructType, sep: str,
                      line_col: str) -> DataFrame:
     line = F.col(line_col)
-    rec = _record(line, schema, sep)
-    valid = line.rlike(line_pattern(schema, sep)) & rec.getField(_CORRUPT).isNull()
+    rec = parse_record(line, schema, sep)
+    valid = line.rlike(line_pattern(schema, sep)) & rec.getField(CORRUPT_COLUMN).isNull()
     return lines.withColumn(_RECORD, rec).withColumn("_valid", F.coalesce(valid, F.lit(False)))
 
 
@@ -96,11 +98,11 @@ def parse_delimited(lines: DataFrame, schema: T.StructType, sep: str = ",",
         # its type (a filter on the parsed struct would be pushed below the
         # projection and parse each line twice).
         line = F.col(line_col)
-        rec = _record(line, schema, sep)
+        rec = parse_record(line, schema, sep)
         ok = lines.where(line.rlike(line_pattern(schema, sep)))
         return (ok.select(*carried, F.inline(F.filter(F.array(rec),
-                                                      lambda r: r[_CORRUPT].isNull())))
-                  .drop(_CORRUPT))
+                                                      lambda r: r[CORRUPT_COLUMN].isNull())))
+                  .drop(CORRUPT_COLUMN))
     parsed = _with_validation(lines, schema, sep, line_col)
     valid = F.col("_valid")
     if mode == "FAILFAST":
