@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from etlforge.operators.relational import broadcast_if_small
 from etlforge.plans.inputs import landing_table
 
 MONTH_DAYS = 31
@@ -20,11 +21,12 @@ def payroll(employees: DataFrame, dept_bonus: DataFrame, month_days: int = MONTH
     """Per employee: gross pay, bonus variants, days absent, earned pay and
     group insurance, with the department. Any null operand gives null.
 
-    ``dept_bonus`` is a fixed table of a few departments, so it is broadcast;
-    the employee table is never shuffled for the join.
+    ``dept_bonus`` is a small table of departments, so (after a bounded size
+    check) it is broadcast and the employee table is never shuffled for the
+    join.
     """
     emp = employees.dropDuplicates(["emp_id"])
-    bonus = F.broadcast(dept_bonus.select(F.col("dept").alias("_bdept"), "bonus"))
+    bonus = broadcast_if_small(dept_bonus.select(F.col("dept").alias("_bdept"), "bonus"))
     j = emp.join(bonus, F.col("dept") == F.col("_bdept"), "left")
     sal = F.col("sal")
     return j.select(
@@ -56,11 +58,12 @@ def dept_payroll_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def costing(installs: DataFrame, phone_models: DataFrame) -> DataFrame:
     """Every job priced at its model's hourly rate.
 
-    The rate table is small and fixed, so it is broadcast: the few models
-    that take most jobs never concentrate in one join task.
+    The rate table is small, so (after a bounded size check) it is
+    broadcast: the few models that take most jobs never concentrate in one
+    join task.
     """
     jobs = installs.dropDuplicates(["job_id"])
-    rates = F.broadcast(phone_models.select(F.col("model").alias("_rmodel"), "costperhour"))
+    rates = broadcast_if_small(phone_models.select(F.col("model").alias("_rmodel"), "costperhour"))
     j = jobs.join(rates, F.col("model") == F.col("_rmodel"), "left")
     return j.select("job_id", "model", "install_hours", "costperhour",
                     (F.col("install_hours").cast("bigint") * F.col("costperhour")).alias("cost"))

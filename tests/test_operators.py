@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from etlforge.operators.cleanse import cleanse, filter_range
 from etlforge.operators.dedup import keep_highest, keep_smallest_rest
 from etlforge.operators.masking import mask_md5, mask_sha2, text_token
-from etlforge.operators.relational import lookup, number_rows, without_match
+from etlforge.operators.relational import (broadcast_if_small, lookup, number_rows, with_match,
+                                          without_match)
 from etlforge.operators.stats import (correlation, covariance, frequent_items, profile_columns,
                                       sample_by_key, summary_stats)
 from etlforge.session import scoped_conf
@@ -133,3 +134,14 @@ def test_scoped_conf_restores(spark):
     with scoped_conf(spark, {"spark.sql.shuffle.partitions": "3"}):
         assert spark.conf.get("spark.sql.shuffle.partitions") == "3"
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
+
+
+def test_semi_join_and_checked_broadcast(spark):
+    facts = spark.createDataFrame([(1, 10), (2, None), (3, 99), (4, 10)], "txnid int, custid int")
+    dim = spark.createDataFrame([(10,), (10,), (11,)], "id int")
+    assert sorted(r.txnid for r in with_match(facts, dim, "custid", "id").collect()) == [1, 4]
+    small = broadcast_if_small(dim, max_rows=3)
+    big = broadcast_if_small(dim, max_rows=2)
+    plan = lambda d: facts.join(d, facts.custid == d.id)._jdf.queryExecution().optimizedPlan().toString()
+    assert "broadcast" in plan(small).lower()
+    assert "broadcast" not in plan(big).lower()
