@@ -140,3 +140,28 @@ def test_merge_rewrites_only_touched_buckets(spark, scratch):
     table.merge(rows, ["c"], "u")
     assert table.bucket_versions() == {0: 2, 10: 1}
     assert sorted(tuple(r) for r in table.read().collect()) == [(1, 1), (2, 5), (100, 1), (101, 1)]
+
+
+def test_stream_first_arrival_is_decided_by_the_data(spark, scratch):
+    landing, root = scratch + "/landing", scratch + "/state"
+    paths = list(DROPS)
+    # The 2024-01-02 drop lands before the 2024-01-01 drop.
+    _land(spark, landing, [paths[2]])
+    txs.run_transaction_stream(spark, landing, root)
+    assert {r.txnid: r.amt for r in txs.deduplicated(spark, root).collect()}[1] == 7.5
+    _land(spark, landing, paths[:2])
+    txs.run_transaction_stream(spark, landing, root)
+    got = {r.txnid: r.amt for r in txs.deduplicated(spark, root).collect()}
+    assert got == {1: 5.0, 2: 6.0, 3: 2.0}
+    totals = {r.state: (r.txn_count, r.total_amt) for r in txs.spend_by_state(spark, root).collect()}
+    assert totals == {"S1": (1, 5.0), "S2": (1, 6.0), None: (1, 2.0)}
+
+
+def test_inline_etl_writes_table_and_report(spark, data_root, scratch):
+    data_dir = f"{data_root}/sf0.001"
+    report = etl_jobs.customer_etl_inline(spark, data_dir, out_dir=scratch + "/inline").collect()
+    table = spark.table("enriched_customers_inline")
+    assert table.count() == spark.read.parquet(scratch + "/inline/enriched_customers").count()
+    assert {r.agegroup for r in table.collect()} <= {"Adult", "Child"}
+    written = spark.read.json(scratch + "/inline/report").collect()
+    assert len(written) == len(report) and all(r.agegroup == "Adult" for r in report)
