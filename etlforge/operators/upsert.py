@@ -14,7 +14,10 @@ folders plus an append-only commit log (``_commits``):
   with the units applied and the buckets rewritten; a version without log
   rows is ignored and overwritten by the next attempt;
 * a unit already in the log is skipped, so re-applying it changes nothing
-  and a stopped run resumes at the first unapplied unit.
+  and a stopped run resumes at the first unapplied unit;
+* the log is partitioned by blocks of versions and consolidated into one
+  log checkpoint at the end of each block, so a reader opens the latest
+  checkpoint and the newest block only, however long the table has lived.
 
 Because "preferred row per key" is a total order over row values, the final
 table does not depend on how units are grouped, repeated or ordered.
@@ -29,7 +32,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 _LOG = "_commits"
+_LOG_CHECKPOINTS = "_commits_checkpoints"
 BUCKET = "kt_bucket"
+# Versions per log block; a consolidated log checkpoint closes each block.
+LOG_BLOCK = 64
 
 
 def hash_buckets(n: int) -> Callable[[list[Column]], Column]:
@@ -58,12 +64,31 @@ class KeyedTable:
         self.keep_best = keep_best
         self.bucket_of = bucket_of or hash_buckets(64)
 
-    def _log(self) -> DataFrame | None:
+    def _parquet(self, path: str) -> DataFrame | None:
         try:
-            return self.spark.read.parquet(f"{self.root}/{_LOG}")
+            return self.spark.read.parquet(path)
         except AnalysisException:
             return None
 
+    def _log(self) -> DataFrame | None:
+        """All commit rows: the latest log checkpoint plus the log blocks
+        written after it."""
+        parts, since = [], -1
+        checkpoints = self._parquet(f"{self.root}/{_LOG_CHECKPOINTS}")
+        if checkpoints is not None:
+            since = checkpoints.agg(F.max("upto")).first()[0]
+            parts.append(checkpoints.where(F.col("upto") == since).drop("upto"))
+        log = self._parquet(f"{self.root}/{_LOG}")
+        if log is not None:
+            parts.append(log.where((F.col("block") >= (since + 1) // LOG_BLOCK)
+                                   & (F.col("version") > since)).drop("block"))
+        if not parts:
+            return None
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
+
     def version(self) -> int | None:
         """Latest committed version, or None for an empty table."""
         log = self._log()
@@ -131,8 +156,14 @@ class KeyedTable:
             rows.unpersist()
         log = self.spark.createDataFrame(
             [(new_version, u, None) for u in pending] + [(new_version, None, b) for b in touched],
-            "version int, unit string, bucket bigint")
-        log.coalesce(1).write.mode("append").parquet(f"{self.root}/{_LOG}")
+            "version int, unit string, bucket bigint").withColumn(
+            "block", F.lit(new_version // LOG_BLOCK))
+        log.coalesce(1).write.mode("append").partitionBy("block").parquet(f"{self.root}/{_LOG}")
+        if (new_version + 1) % LOG_BLOCK == 0:
+            # Consolidate: one file holding the whole log up to this version.
+            # A stop before this write only means readers use an older one.
+            (self._log().coalesce(1).write.mode("overwrite")
+                 .parquet(f"{self.root}/{_LOG_CHECKPOINTS}/upto={new_version}"))
         return new_version
 
 

@@ -165,3 +165,20 @@ def test_inline_etl_writes_table_and_report(spark, data_root, scratch):
     assert {r.agegroup for r in table.collect()} <= {"Adult", "Child"}
     written = spark.read.json(scratch + "/inline/report").collect()
     assert len(written) == len(report) and all(r.agegroup == "Adult" for r in report)
+
+
+def test_log_checkpoints_keep_the_table_exact(spark, scratch, monkeypatch):
+    from etlforge.operators import upsert
+    from etlforge.operators.dedup import keep_highest
+    monkeypatch.setattr(upsert, "LOG_BLOCK", 3)
+    table = upsert.KeyedTable(spark, scratch + "/kt", ["k"], lambda df: keep_highest(df, ["k"], ["v"]),
+                              bucket_of=upsert.range_buckets(4))
+    rows = spark.createDataFrame([(f"u{i:02d}", i % 9, i) for i in range(10)], "u string, k int, v int")
+    for i in range(10):
+        table.merge(rows, [f"u{i:02d}"], "u")
+    table.merge(rows, ["u03"], "u")
+    assert table.version() == 9
+    assert len(table.applied_units()) == 10
+    assert os.path.isdir(scratch + "/kt/_commits_checkpoints/upto=8")
+    assert sorted(tuple(r) for r in table.read().collect()) == sorted(
+        (k, max(i for i in range(10) if i % 9 == k)) for k in range(9))
