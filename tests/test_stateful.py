@@ -6,7 +6,6 @@ import os
 from pyspark.sql import functions as F
 
 from helpers import same_rows
-from helpers import lines_df
 from etlforge.plans import etl_jobs, merges
 from etlforge.plans.transactions import customer_txn_join, dedup_by_date_amount, parse_transactions
 from etlforge.sinks import write_single_file
