@@ -29,6 +29,7 @@ from etlforge.schemas import LINES_SCHEMA
 
 ARRIVAL = ["_drop", "path", "line_no"]
 _PARTS = ["txn_count", "amt_sum", "amt_count"]
+_PARTS_SCHEMA = "state string, txn_count bigint, amt_sum double, amt_count bigint"
 
 
 def _first_arrival(df: DataFrame) -> DataFrame:
@@ -94,7 +95,8 @@ def run_transaction_stream(spark: SparkSession, landing_dir: str, root: str,
         if version == before_version or (previous is None and before_version is not None):
             # A replayed batch whose totals were not written yet, or lost
             # totals: rebuild them from the whole table once.
-            parts = _combine(_partials(table.read(), 1))
+            current = table.read()
+            pieces = [_partials(current, 1)] if current is not None else []
         else:
             pieces = [_partials(table._read(changed), 1)] if changed else []
             old = table._read({b: before[b] for b in changed if b in before})
@@ -102,11 +104,10 @@ def run_transaction_stream(spark: SparkSession, landing_dir: str, root: str,
                 pieces.append(_partials(old, -1))
             if previous is not None:
                 pieces.append(previous)
-            parts = pieces[0]
-            for p in pieces[1:]:
-                parts = parts.unionByName(p)
-            parts = _combine(parts)
-        parts.write.mode("overwrite").parquet(_totals_path(root, version))
+        parts = spark.createDataFrame([], _PARTS_SCHEMA)
+        for p in pieces:
+            parts = parts.unionByName(p)
+        _combine(parts).write.mode("overwrite").parquet(_totals_path(root, version))
 
     reader = spark.readStream.schema(LINES_SCHEMA).option("recursiveFileLookup", "true")
     if max_files_per_trigger:

@@ -181,3 +181,17 @@ def test_log_checkpoints_keep_the_table_exact(spark, scratch, monkeypatch):
     assert os.path.isdir(scratch + "/kt/_commits_checkpoints/upto=8")
     assert sorted(tuple(r) for r in table.read().collect()) == sorted(
         (k, max(i for i in range(10) if i % 9 == k)) for k in range(9))
+
+
+def test_stream_survives_a_batch_of_only_malformed_lines(spark, scratch):
+    landing, root = scratch + "/landing", scratch + "/state"
+    # Made-up drop files: the first holds malformed lines only.
+    spark.createDataFrame([("landing/txns/2024-01-01/t.csv", 1, "T1,01-01-2024,1,$5,C,P,X,S,cash")],
+                          "path string, line_no bigint, line string").write.parquet(landing + "/a")
+    txs.run_transaction_stream(spark, landing, root)
+    assert txs.deduplicated(spark, root).count() == 0
+    assert txs.spend_by_state(spark, root).count() == 0
+    _land(spark, landing, list(DROPS)[:1])
+    txs.run_transaction_stream(spark, landing, root)
+    totals = {r.state: (r.txn_count, r.total_amt) for r in txs.spend_by_state(spark, root).collect()}
+    assert totals == {"S1": (1, 5.0), "S2": (1, 6.0)}
