@@ -19,7 +19,11 @@ def connection(spark: SparkSession) -> tuple[str, dict[str, str]]:
     """The JDBC URL and connection properties configured for this session."""
     url = spark.conf.get(PREFIX + "url", None)
     if not url:
-        url = f"jdbc:derby:{output_root(spark)}/jdbc/etlforge;create=true"
+        folder = output_root(spark)
+        if folder.startswith("file:"):
+            # Embedded Derby takes a plain local path.
+            folder = "/" + folder[len("file:"):].lstrip("/")
+        url = f"jdbc:derby:{folder}/jdbc/etlforge;create=true"
     props = {}
     for key in ("user", "password", "driver"):
         value = spark.conf.get(PREFIX + key, None)
