@@ -145,3 +145,10 @@ def test_semi_join_and_checked_broadcast(spark):
     plan = lambda d: facts.join(d, facts.custid == d.id)._jdf.queryExecution().optimizedPlan().toString()
     assert "broadcast" in plan(small).lower()
     assert "broadcast" not in plan(big).lower()
+
+
+def test_number_rows_splits_identical_copies(spark):
+    df = spark.createDataFrame([("x", 1)] * 4000 + [("a", 2)] * 10, "k string, v int").repartition(4)
+    rows = number_rows(df, [F.col("k").asc(), F.col("v").asc()]).collect()
+    assert sorted(r.sno for r in rows) == list(range(1, 4011))
+    assert all(r.k == "a" for r in rows if r.sno <= 10)
