@@ -108,3 +108,15 @@ def test_plain_number_text(spark):
 def test_parse_keeps_source_columns(spark):
     df = parse_delimited(lines_df(spark, ["1,a,b,2,c"]), CUSTOMER_SCHEMA, keep=("path", "line_no"))
     assert df.columns[:2] == ["path", "line_no"]
+
+
+def test_business_dates(spark):
+    from etlforge.functions.dates import date_from_path, mdy_date
+    df = spark.createDataFrame(
+        [("01-05-2023", "landing/txns/2023-01-07/t.csv"), ("02-30-2023", "x/2023-02-31/t.csv"),
+         ("1-5-2023", "landing/t.csv"), ("2023-01-05", "2023-01-07/t.csv"), (None, None)],
+        "dt string, path string")
+    got = [tuple(r) for r in df.select(mdy_date(F.col("dt")), date_from_path(F.col("path"))).collect()]
+    import datetime as d
+    assert got == [(d.date(2023, 1, 5), d.date(2023, 1, 7)), (None, None), (None, None),
+                   (None, d.date(2023, 1, 7)), (None, None)]
