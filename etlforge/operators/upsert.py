@@ -89,39 +89,42 @@ class KeyedTable:
             out = out.unionByName(p)
         return out
 
+    def state(self) -> tuple[int | None, set[str], dict[int, int]]:
+        """Latest version, applied units and the version folder of each
+        bucket, from one aggregate over the log (one row per unit and per
+        bucket reaches the driver: metadata, not data)."""
+        log = self._log()
+        if log is None:
+            return None, set(), {}
+        rows = log.groupBy("unit", "bucket").agg(F.max("version").alias("version")).collect()
+        version = max(r.version for r in rows) if rows else None
+        units = {r.unit for r in rows if r.unit is not None}
+        buckets = {r.bucket: r.version for r in rows if r.bucket is not None}
+        return version, units, buckets
+
     def version(self) -> int | None:
         """Latest committed version, or None for an empty table."""
-        log = self._log()
-        return None if log is None else log.agg(F.max("version")).first()[0]
+        return self.state()[0]
 
     def applied_units(self) -> set[str]:
-        """Units already merged. One row per landing drop or batch: metadata,
-        not data, so bringing it to the driver is bounded."""
-        log = self._log()
-        if log is None:
-            return set()
-        return {r[0] for r in log.where(F.col("unit").isNotNull()).select("unit").distinct().collect()}
+        """Units already merged."""
+        return self.state()[1]
 
     def bucket_versions(self) -> dict[int, int]:
-        """For each bucket, the version folder holding its current rows (at
-        most one row per bucket reaches the driver)."""
-        log = self._log()
-        if log is None:
-            return {}
-        latest = log.where(F.col("bucket").isNotNull()).groupBy("bucket").agg(F.max("version"))
-        return {r[0]: r[1] for r in latest.collect()}
+        """For each bucket, the version folder holding its current rows."""
+        return self.state()[2]
 
     def _path(self, version: int, bucket: int) -> str:
         return f"{self.root}/v={version:08d}/{BUCKET}={bucket}"
 
-    def _read(self, buckets: dict[int, int]) -> DataFrame | None:
+    def read_buckets(self, buckets: dict[int, int]) -> DataFrame | None:
         if not buckets:
             return None
         return self.spark.read.parquet(*[self._path(v, b) for b, v in sorted(buckets.items())])
 
     def read(self) -> DataFrame | None:
         """The current table, or None when nothing was merged yet."""
-        return self._read(self.bucket_versions())
+        return self.read_buckets(self.bucket_versions())
 
     def merge(self, rows: DataFrame, units: list[str], unit_col: str | None = None) -> int | None:
         """Merge the rows of ``units`` not yet applied; return the new version.
@@ -129,10 +132,10 @@ class KeyedTable:
         ``unit_col`` names the column telling which unit a row belongs to;
         without it all of ``rows`` belongs to the single unit given.
         """
-        applied = self.applied_units()
+        current, applied, latest = self.state()
         pending = [u for u in units if u not in applied]
         if not pending:
-            return self.version()
+            return current
         if unit_col is not None:
             rows = rows.where(F.col(unit_col).isin(pending)).drop(unit_col)
         null_key = None
@@ -142,11 +145,9 @@ class KeyedTable:
         rows = rows.where(~null_key).withColumn(BUCKET, self.bucket_of(key_cols)).persist()
         try:
             touched = sorted(r[0] for r in rows.select(BUCKET).distinct().collect())
-            current = self.version()
             new_version = 0 if current is None else current + 1
             if touched:
-                latest = self.bucket_versions()
-                old = self._read({b: latest[b] for b in touched if b in latest})
+                old = self.read_buckets({b: latest[b] for b in touched if b in latest})
                 combined = rows
                 if old is not None:
                     combined = old.withColumn(BUCKET, self.bucket_of(key_cols)).unionByName(rows)

@@ -85,7 +85,7 @@ def run_transaction_stream(spark: SparkSession, landing_dir: str, root: str,
     def apply(batch: DataFrame, batch_id: int) -> None:
         rows = (parse_transactions(batch, keep=("path", "line_no"))
                 .withColumn("_drop", date_from_path(F.col("path"))))
-        before_version, before = table.version(), table.bucket_versions()
+        before_version, _, before = table.state()
         version = table.merge(rows, [f"batch-{batch_id:012d}"])
         if version is None or _read_parts(spark, root, version) is not None:
             return
@@ -98,8 +98,8 @@ def run_transaction_stream(spark: SparkSession, landing_dir: str, root: str,
             current = table.read()
             pieces = [_partials(current, 1)] if current is not None else []
         else:
-            pieces = [_partials(table._read(changed), 1)] if changed else []
-            old = table._read({b: before[b] for b in changed if b in before})
+            pieces = [_partials(table.read_buckets(changed), 1)] if changed else []
+            old = table.read_buckets({b: before[b] for b in changed if b in before})
             if old is not None:
                 pieces.append(_partials(old, -1))
             if previous is not None:
