@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from etlforge.functions.dates import date_from_path
 from etlforge.operators.stats import describe_column
 from etlforge.plans.inputs import landing_table
 from etlforge.schemas import QUOTE_SCHEMA
@@ -40,6 +41,18 @@ def quotes_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
     return infer_delimited(landing_table(spark, data_dir, "quote_lines"), SEP)
 
 
+def quote_daily_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per quote day (the date folder of the landing path) and exchange code
+    as written: quotes, quotes with a price, and the lowest, highest and
+    mean price, to follow prices over time."""
+    q = parse_delimited(landing_table(spark, data_dir, "quote_lines"), QUOTE_SCHEMA, SEP,
+                        keep=("path",))
+    return q.groupBy(date_from_path(F.col("path")).alias("quote_date"), "exn").agg(
+        F.count(F.lit(1)).alias("quotes"), F.count("price").alias("priced"),
+        F.min("price").alias("price_min"), F.max("price").alias("price_max"),
+        F.avg("price").alias("price_mean"))
+
+
 # -- reference SQL (DuckDB) ------------------------------------------------
 
 QUOTE_ROWS_SQL = """
@@ -62,3 +75,16 @@ SELECT exn, count(price) AS price_count, avg(price) AS price_mean,
        stddev_samp(price) AS price_stddev, min(price) AS price_min, max(price) AS price_max
 FROM ({QUOTE_ROWS_SQL}) AS q GROUP BY exn
 """
+
+QUOTE_DAILY_PRICES_SQL = f"""
+SELECT CAST(try_strptime(regexp_extract(path, '(^|/)([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})/', 2),
+                         '%Y-%m-%d') AS DATE) AS quote_date,
+       exn, count(*) AS quotes, count(price) AS priced, min(price) AS price_min,
+       max(price) AS price_max, avg(price) AS price_mean
+FROM (SELECT path, NULLIF(f[1], '') AS exn, TRY_CAST(NULLIF(f[3], '') AS FLOAT) AS price
+      FROM (SELECT path, string_split(line, '~') AS f FROM quote_lines) AS s
+      WHERE len(f) = 3
+        AND (f[3] = '' OR regexp_full_match(f[3], '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?'))
+     ) AS q
+GROUP BY 1, 2
+"""

@@ -84,6 +84,7 @@ CASES = [
     (P.model_install_totals, P.MODEL_INSTALL_TOTALS_SQL),
     (Q.quote_load_profile, Q.QUOTE_LOAD_PROFILE_SQL),
     (Q.quote_price_by_exchange, Q.QUOTE_PRICE_BY_EXCHANGE_SQL),
+    (Q.quote_daily_prices, Q.QUOTE_DAILY_PRICES_SQL),
     (W.visit_json_load, W.VISIT_JSON_LOAD_SQL),
     (W.first_page_visit, W.FIRST_PAGE_VISIT_SQL),
     (W.visit_records_merged_schema, W.VISIT_RECORDS_MERGED_SCHEMA_SQL),
