@@ -183,6 +183,18 @@ def video_catalog_report(spark: SparkSession, data_dir: str, out_dir: str | None
     return spark.read.parquet(out + "/music_or_long")
 
 
+def video_resolutions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per video id: catalogue lines, distinct resolutions (heights), the
+    largest whole-number height, and how many distinct durations and
+    categories its lines carry; the lines of one video should agree, so
+    counts above one point at catalogue errors."""
+    height = whole_number(F.col("height"))
+    return video_rows(spark, data_dir).groupBy("id").agg(
+        F.count(F.lit(1)).alias("lines"), F.count_distinct("height").alias("resolutions"),
+        F.max(height).alias("max_height"), F.count_distinct("duration").alias("durations"),
+        F.count_distinct("category").alias("categories"))
+
+
 # -- reference SQL (DuckDB) ------------------------------------------------
 
 VIDEO_ROWS_SQL = """
@@ -245,3 +257,11 @@ SELECT (SELECT count(*) FROM ({MUSIC_VIDEOS_SQL}) AS m) AS music_rows,
 """
 
 VIDEO_CATALOG_REPORT_SQL = f"SELECT id, category, codec, duration FROM ({MUSIC_LONG_DISTINCT_SQL}) AS d"
+
+VIDEO_RESOLUTIONS_SQL = f"""
+SELECT id, count(*) AS lines, count(DISTINCT height) AS resolutions,
+       max(CASE WHEN regexp_full_match(height, '[0-9]+') THEN TRY_CAST(height AS BIGINT) END)
+           AS max_height,
+       count(DISTINCT duration) AS durations, count(DISTINCT category) AS categories
+FROM ({VIDEO_ROWS_SQL}) AS v GROUP BY id
+"""

@@ -78,6 +78,7 @@ CASES = [
     (V.masked_category_export, V.MASKED_CATEGORY_EXPORT_SQL),
     (V.video_filter_counts, V.VIDEO_FILTER_COUNTS_SQL),
     (V.video_catalog_report, V.VIDEO_CATALOG_REPORT_SQL),
+    (V.video_resolutions, V.VIDEO_RESOLUTIONS_SQL),
     (P.payroll_run, P.PAYROLL_RUN_SQL),
     (P.dept_payroll_totals, P.DEPT_PAYROLL_TOTALS_SQL),
     (P.installation_costing, P.INSTALLATION_COSTING_SQL),
