@@ -55,7 +55,7 @@ def dept_payroll_totals(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum("insurance").alias("total_insurance"))
 
 
-def costing(installs: DataFrame, phone_models: DataFrame) -> DataFrame:
+def costing(installs: DataFrame, phone_models: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Every job priced at its model's hourly rate.
 
     The rate table is small, so (after a bounded size check) it is
@@ -65,7 +65,7 @@ def costing(installs: DataFrame, phone_models: DataFrame) -> DataFrame:
     jobs = installs.dropDuplicates(["job_id"])
     rates = broadcast_if_small(phone_models.select(F.col("model").alias("_rmodel"), "costperhour"))
     j = jobs.join(rates, F.col("model") == F.col("_rmodel"), "left")
-    return j.select("job_id", "model", "install_hours", "costperhour",
+    return j.select("job_id", "model", "install_hours", *keep, "costperhour",
                     (F.col("install_hours").cast("bigint") * F.col("costperhour")).alias("cost"))
 
 
@@ -82,6 +82,19 @@ def model_install_totals(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum("cost").alias("total_cost"))
 
 
+def installation_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per scheduled day (the calendar date of ``scheduled_at`` in the session
+    time zone): installation jobs, phone models involved, hours and cost,
+    to plan installer capacity. Jobs are priced as in
+    :func:`installation_costing`."""
+    priced = costing(landing_table(spark, data_dir, "installs"),
+                     landing_table(spark, data_dir, "phone_models"), keep=("scheduled_at",))
+    return priced.groupBy(F.to_date("scheduled_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("jobs"), F.count_distinct("model").alias("models"),
+        F.sum("install_hours").cast("bigint").alias("total_hours"),
+        F.sum("cost").alias("total_cost"))
+
+
 # -- reference SQL (DuckDB) ------------------------------------------------
 
 PAYROLL_ROWS_SQL = """
@@ -116,3 +129,11 @@ SELECT model, count(job_id) AS jobs, CAST(sum(install_hours) AS BIGINT) AS total
        CAST(sum(cost) AS BIGINT) AS total_cost
 FROM ({INSTALLATION_COSTING_SQL}) AS c GROUP BY model
 """
+
+INSTALLATION_SCHEDULE_SQL = f"""
+SELECT CAST(s.scheduled_at AS DATE) AS day, count(*) AS jobs, count(DISTINCT c.model) AS models,
+       CAST(sum(c.install_hours) AS BIGINT) AS total_hours, CAST(sum(c.cost) AS BIGINT) AS total_cost
+FROM ({INSTALLATION_COSTING_SQL}) AS c
+JOIN (SELECT DISTINCT job_id, scheduled_at FROM installs) AS s ON c.job_id = s.job_id
+GROUP BY 1
+"""

@@ -83,6 +83,7 @@ CASES = [
     (P.dept_payroll_totals, P.DEPT_PAYROLL_TOTALS_SQL),
     (P.installation_costing, P.INSTALLATION_COSTING_SQL),
     (P.model_install_totals, P.MODEL_INSTALL_TOTALS_SQL),
+    (P.installation_schedule, P.INSTALLATION_SCHEDULE_SQL),
     (Q.quote_load_profile, Q.QUOTE_LOAD_PROFILE_SQL),
     (Q.quote_price_by_exchange, Q.QUOTE_PRICE_BY_EXCHANGE_SQL),
     (Q.quote_daily_prices, Q.QUOTE_DAILY_PRICES_SQL),
