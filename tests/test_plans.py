@@ -37,3 +37,14 @@ def test_aggregations_combine_map_side(spark, data_root):
 def test_fixed_dimensions_are_broadcast(spark, data_root):
     assert "BroadcastHashJoin" in plan_of(P.installation_costing(spark, f"{data_root}/sf0.001"))
     assert "BroadcastHashJoin" in plan_of(P.payroll_run(spark, f"{data_root}/sf0.001"))
+
+
+def test_partitioned_table_prunes_partitions(spark, data_root):
+    from pyspark.sql import functions as F
+    from etlforge.plans.etl_jobs import customers_by_profession_table
+    table = customers_by_profession_table(spark, f"{data_root}/sf0.001")
+    teachers = table.where(F.col("custprofession") == "Teacher")
+    text = plan_of(teachers)
+    assert "PartitionFilters: [isnotnull(custprofession" in text
+    parsed = C.parsed_customers(spark, f"{data_root}/sf0.001")
+    assert teachers.count() == parsed.where(F.col("custprofession") == "Teacher").count() > 0
