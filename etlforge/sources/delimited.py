@@ -162,18 +162,18 @@ def infer_delimited(lines: DataFrame, sep: str, line_col: str = "line") -> DataF
     width = lines.agg(F.max(F.size(fields))).first()[0] or 0
     names = [f"_c{i}" for i in range(width)]
     split = split_positional(lines, names, sep, empty_as_null=True, line_col=line_col)
-    type_checks = []
+    fit_tests = []
     for n in names:
         c = F.col(n)
         missing = c.isNull()
-        type_checks += [
+        fit_tests += [
             F.bool_and(missing | is_integer_text(c, T.IntegerType())).alias(n + "_int"),
             F.bool_and(missing | is_integer_text(c, T.LongType())).alias(n + "_long"),
             F.bool_and(missing | (is_decimal_text(c) & c.try_cast("double").isNotNull()))
              .alias(n + "_double"),
             F.count(c).alias(n + "_count"),
         ]
-    row = split.agg(*type_checks).first() if names else None
+    row = split.agg(*fit_tests).first() if names else None
     typed = []
     for n in names:
         if row[n + "_count"] == 0:
