@@ -68,11 +68,18 @@ def txn_upsert_by_id(spark: SparkSession, data_dir: str, root: str | None = None
     """Merge all transaction drops into the txnid-keyed table; returns it."""
     root = root or output_root(spark) + "/tables/transactions_by_id/" + source_tag(data_dir)
     table = merge_transaction_drops(spark, landing_table(spark, data_dir, "txn_lines"), root)
-    return table.read().select(*T.TXN_COLUMNS)
+    return _rows_or_empty(spark, table.read(), T.TRANSACTION_SCHEMA)
 
 
 def customer_upsert_by_id(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Merge all customer extract files into the id-keyed table; returns it."""
     root = root or output_root(spark) + "/tables/customers_by_id/" + source_tag(data_dir)
     table = merge_customer_files(spark, landing_table(spark, data_dir, "cust_lines"), root)
-    return table.read().select(*CUSTOMER_SCHEMA.fieldNames())
+    return _rows_or_empty(spark, table.read(), CUSTOMER_SCHEMA)
+
+
+def _rows_or_empty(spark: SparkSession, rows: DataFrame | None, schema) -> DataFrame:
+    """The table's rows in schema order; an empty frame when nothing had a key."""
+    if rows is None:
+        return spark.createDataFrame([], schema)
+    return rows.select(*schema.fieldNames())

@@ -195,3 +195,12 @@ def test_stream_survives_a_batch_of_only_malformed_lines(spark, scratch):
     txs.run_transaction_stream(spark, landing, root)
     totals = {r.state: (r.txn_count, r.total_amt) for r in txs.spend_by_state(spark, root).collect()}
     assert totals == {"S1": (1, 5.0), "S2": (1, 6.0)}
+
+
+def test_upsert_of_keyless_lines_is_empty(spark, scratch):
+    # Made-up landing folder whose only line has no txnid.
+    data = scratch + "/landing"
+    spark.createDataFrame([("landing/txns/2024-01-01/t.csv", 1, ",01-01-2024,1,5,C,P,X,S,cash")],
+                          "path string, line_no bigint, line string").write.parquet(data + "/txn_lines.parquet")
+    out = merges.txn_upsert_by_id(spark, data, root=scratch + "/by_id")
+    assert out.count() == 0 and out.columns[0] == "txnid"
