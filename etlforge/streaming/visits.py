@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
 from etlforge.schemas import VISIT_SCHEMA_V2
 
@@ -58,4 +59,8 @@ def run_visit_stream(spark: SparkSession, landing_dir: str, root: str,
 
 
 def visit_page_counts(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(root + "/page_counts")
+    """The latest page counts; empty before the first batch."""
+    try:
+        return spark.read.parquet(root + "/page_counts")
+    except AnalysisException:
+        return spark.createDataFrame([], "page string, visits bigint")
