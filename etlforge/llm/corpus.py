@@ -1,47 +1,62 @@
-"""Shared helpers: reading corpus tables and viewing texts as byte arrays."""
+"""Shared helpers: reading corpus tables, labelled samples, texts as bytes."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Bytes of text turned into arrays at a time; bounds a task's temporary memory.
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 2 << 20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def byte_chunks(texts: Iterable[str | None], limit: int = CHUNK_BYTES) -> Iterator[tuple[bytes, np.ndarray]]:
-    """Texts as UTF-8, a few megabytes at a time: the joined bytes, each text
-    followed by a newline, and the start of every text plus the end.
+def utf8(text: str | None) -> bytes:
+    """The text's bytes; a null text counts as empty."""
+    return (text or "").encode("utf-8", "replace")
 
-    A null text counts as empty. One longer text makes a longer chunk.
-    """
+
+def byte_chunks(texts: Iterable[bytes], gap: bytes = b"\n") -> Iterator[tuple[bytes, np.ndarray]]:
+    """Texts joined a few megabytes at a time, each followed by ``gap``, with
+    the start of every text and the end. One longer text makes a longer chunk."""
     parts: list[bytes] = []
     size = 0
-    for text in texts:
-        part = (text or "").encode("utf-8", "replace")
-        if parts and size + len(part) > limit:
-            yield _joined(parts)
+    for part in texts:
+        if parts and size + len(part) > CHUNK_BYTES:
+            yield _joined(parts, gap)
             parts, size = [], 0
         parts.append(part)
-        size += len(part) + 1
+        size += len(part)
     if parts:
-        yield _joined(parts)
+        yield _joined(parts, gap)
 
 
-def _joined(parts: list[bytes]) -> tuple[bytes, np.ndarray]:
-    starts = np.zeros(len(parts) + 1, np.int64)
-    np.cumsum([len(p) + 1 for p in parts], out=starts[1:])
-    return b"\n".join(parts) + b"\n", starts
+def _joined(parts: list[bytes], gap: bytes) -> tuple[bytes, np.ndarray]:
+    lengths = np.fromiter(map(len, parts), np.int64, len(parts)) + len(gap)
+    return gap.join(parts) + gap, np.concatenate([[0], np.cumsum(lengths)])
 
 
-def bounded_sample(rows: DataFrame, key: str, limit: int) -> DataFrame:
-    """At most ``limit`` rows, chosen by a hash of their key: the same rows on
-    every run, whatever the partitioning."""
-    return rows.orderBy(F.xxhash64(key), key).limit(limit)
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: Column, limit: int,
+                    id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Texts with their labels (id, text, label), at most ``limit`` for each
+    label value.
+
+    The labelled ids are chosen by a hash, so every run takes the same ones,
+    and only they are sent to the tasks that read the texts. Rows with a null
+    id or label are left out.
+    """
+    known = labels.select(F.col(id_col).alias("id"), label.alias("label")).dropna().distinct()
+    values = [r[0] for r in known.select("label").distinct().orderBy("label").limit(100).collect()]
+    chosen = None
+    for value in values:
+        part = known.where(F.col("label") == value).orderBy(F.xxhash64("id"), "id").limit(limit)
+        chosen = part if chosen is None else chosen.union(part)
+    if chosen is None:
+        chosen = known
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    return texts.join(F.broadcast(chosen), "id")
