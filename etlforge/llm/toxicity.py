@@ -30,7 +30,7 @@ LONGEST_SPAN = 6
 DECAY = 0.6
 # Labelled documents that training uses for each label, at most.
 LABELLED_DOCS = 1500
-INSULTS, OTHER_WORDS, LANDMARKS = 1500, 20_000, 160
+INSULTS, OTHER_WORDS, LIKE_INSULTS, LANDMARKS = 1500, 15_000, 5000, 240
 
 # Offsets of a subsequence's letters after the first.
 _OFFSETS = [o for o in combinations(range(1, LONGEST_SPAN), LETTERS - 1)]
@@ -143,10 +143,10 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(self.slope * peak + self.offset, -500, 500)))
 
 
-def highest_values(texts: Iterable[str | None], table: np.ndarray) -> np.ndarray:
-    """Each text's highest word value; 0 for a text without words, at least 0."""
+def highest_values(letters: Iterable[bytes], table: np.ndarray) -> np.ndarray:
+    """The highest word value of each text, given by its letters; at least 0."""
     found = [np.zeros(0)]
-    for stream in word_stream(map(letters_of, texts)):
+    for stream in word_stream(letters):
         peak = np.zeros(len(stream.starts) - 1)
         text = np.searchsorted(stream.starts, stream.words, "right") - 1
         np.maximum.at(peak, text, word_values(stream, table))
@@ -183,26 +183,29 @@ def _vectors(words: list[bytes], landmarks: list[bytes]) -> np.ndarray:
     return vectors
 
 
-def fit_words(insults: list[bytes], others: list[bytes], landmarks: int = LANDMARKS, steps: int = 300) -> np.ndarray:
+def fit_words(insults: list[bytes], others: list[bytes], landmarks: int = LANDMARKS, steps: int = 40) -> np.ndarray:
     """Train on words (from :func:`letters_of`) and return the subsequence table.
 
-    Half of the landmarks are insults, half other words. The machine minimises
-    the squared hinge loss; other words that it takes for insults get more
-    weight in a second fit.
+    Half of the landmarks are insults, half other words, in the given order.
+    Each insult is also learned with a letter put into it. The machine
+    minimises the squared hinge loss; other words that it takes for insults
+    get more weight in further fits.
     """
     marks = insults[: landmarks // 2] + others[: landmarks // 2]
     near = _vectors(marks, marks).astype(np.float64)
     values, axes = np.linalg.eigh((near + near.T) / 2)
     sure = values > 1e-3 * values.max()
     root = axes[:, sure] / np.sqrt(values[sure])
+    spoiled = [w[: len(w) // 2] + bytes([97 + sum(w) % 26]) + w[len(w) // 2 :] for w in insults]
+    insults = insults + spoiled
     x = _vectors(insults + others, marks) @ root
     x = np.column_stack([x, np.ones(len(x))])
     y = np.concatenate([np.ones(len(insults)), -np.ones(len(others))])
     weight = np.where(y > 0, 0.5 / len(insults), 0.5 / max(1, len(others)))
-    for _ in range(2):
-        w = np.zeros(x.shape[1])
+    w = np.zeros(x.shape[1])
+    for _ in range(4):
         w = _newton(x, y, weight, w, steps)
-        weight = np.where((y < 0) & (x @ w > 0), weight * 20, weight)
+        weight = np.where((y < 0) & (x @ w > -0.5), weight * 8, weight)
     beta = root @ w[:-1]
     (stream,) = list(word_stream([b" ".join(marks)]))
     owner = np.zeros(len(stream.codes), np.int64)
@@ -256,20 +259,34 @@ def train(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", per_labe
     ratio = 2 * (_information(F.col("t"), share * toxic) + _information(F.col("c"), share * clean))
     insults = (counts.withColumn("ratio", ratio).where((F.col("ratio") > 24) & (F.col("t") * clean > 8 * F.col("c") * toxic))
                .orderBy(F.desc("ratio"), "word").limit(INSULTS).select("word"))
-    others = counts.where("c > 0 and t <= 3 * c + 3").orderBy(F.xxhash64("word"), "word").limit(OTHER_WORDS).select("word")
-    bad = [r[0].encode("latin-1") for r in insults.collect()]
+    harmless = counts.where("c > 0 and t <= 3 * c + 3")
+    bad = _collected(insults)
     if not bad:
         return None
-    table = fit_words(bad, [r[0].encode("latin-1") for r in others.collect()])
+    others = _collected(harmless.orderBy(F.xxhash64("word"), "word").limit(OTHER_WORDS))
+    first = fit_words(bad, others)
+
+    @F.pandas_udf("double")
+    def value(batch: pd.Series) -> pd.Series:
+        return pd.Series(highest_values((w.encode("latin-1") for w in batch), first))
+
+    # Of all harmless words, those most like insults teach the final machine most.
+    like = _collected(harmless.orderBy(F.desc(value("word") * F.log1p("c")), "word").limit(LIKE_INSULTS))
+    table = fit_words(bad, list(dict.fromkeys(like + others)))
 
     @F.pandas_udf("double")
     def peak(batch: pd.Series) -> pd.Series:
-        return pd.Series(highest_values(batch, table))
+        return pd.Series(highest_values(map(letters_of, batch), table))
 
     rows = texts.select("label", peak("text").alias("peak")).toPandas()
     return ToxicityModel(table, *_calibrate(rows["peak"].to_numpy(), rows["label"].to_numpy()))
 
 
+def _collected(words: DataFrame) -> list[bytes]:
+    """The words of a limited selection."""
+    return [r["word"].encode("latin-1") for r in words.collect()]
+
+
 def _information(count: F.Column, expected: F.Column) -> F.Column:
     return F.when(count > 0, count * F.log(count / expected)).otherwise(0.0)
 
@@ -298,7 +315,7 @@ def score(docs: DataFrame, model: ToxicityModel | None, text_col: str = "text",
     @F.pandas_udf("double")
     def toxicity(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
-            yield pd.Series(model.probability(highest_values(texts, model.table)))
+            yield pd.Series(model.probability(highest_values(map(letters_of, texts), model.table)))
 
     # Marked so that a filter on the result does not evaluate it a second time.
     return docs.withColumn(out, toxicity.asNondeterministic()(F.col(text_col)))
