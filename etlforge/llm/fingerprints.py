@@ -1,15 +1,18 @@
 """Document fingerprints that tell which paragraphs two versions differ in.
 
 A fingerprint is an invertible Bloom lookup sketch: each distinct paragraph's
-64-bit digest is put into three of its cells, which keep a count and the
-exclusive-or of digests and checks. Subtracting two versions' sketches removes
-all paragraphs they share. What is left is peeled: a cell with one digest gives
-it away, and taking it out of its other cells frees further ones. If that
-stops early, larger sketches are made: the digests are dealt to as many small
-sketches as needed, and one of these that fails is made again with more cells.
+64-bit digest is put into one cell of each of three tables; a cell keeps a
+count and the exclusive-or of its digests and of their checks. Subtracting two
+versions' sketches removes all paragraphs they share. What is left is peeled: a
+cell with one digest gives it away, and taking it out of the other tables frees
+further cells. Pairs of versions for which that gets stuck are compared again
+with larger sketches.
+
+Sketches are kept as rows, one for each cell in use, so that Spark's compiled
+aggregates build, subtract and peel those of all documents together. Texts are
+shuffled once; all later steps work on digests.
 
 A paragraph here is a line or, in lines of several sentences, a sentence.
-Everything is one expression over the rows; nothing runs outside the JVM.
 """
 
 from __future__ import annotations
@@ -18,13 +21,26 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from etlforge.llm.corpus import read_table
-from etlforge.llm.quality_rules import let
+from etlforge.session import ensure_checkpoint_dir
+
+TABLES = 3
+# Cells of each table in the fingerprint itself.
+PRINT_CELLS = 8
+# Cells of each table for every digest that two versions may differ in; a
+# comparison that gets stuck is repeated with ``GROWTH`` times as many.
+CELLS_PER_DIGEST = 0.6
+GROWTH = 4
+# Peeling steps, each of one table.
+STEPS = 12
+# Row that counts the digests found.
+FOUND = -1
+KEY = ("part", "place", "pair")
+
 
-# Cells of each of a sketch's three tables; a failed sketch is made again with the next number.
-TABLE_CELLS = (8, 64, 512)
-ROUNDS = 5
-# Differing digests that one small sketch should hold.
-SKETCH_LOAD = 4
+def _rows(**columns: list[Column]) -> Column:
+    """Explodes into rows with these columns, each given by its values."""
+    names = list(columns)
+    return F.inline(F.array(*(F.struct(*(v.alias(n) for n, v in zip(names, row))) for row in zip(*columns.values()))))
 
 
 def paragraphs(text: Column) -> Column:
@@ -33,98 +49,73 @@ def paragraphs(text: Column) -> Column:
     return F.array_distinct(F.transform(parts, lambda p: F.xxhash64(p)))
 
 
-def _entry(digest: Column, check: Column, n: Column, cells: int) -> Column:
-    """A digest with its check, its count and the three cells it belongs to."""
-    places = [(F.pmod(F.shiftrightunsigned(digest, 9 * t + 4), F.lit(cells)) + t * cells).cast("int") for t in range(3)]
-    return F.struct(digest.alias("keys"), check.alias("checks"), n.alias("n"), F.array(*places).alias("places"))
-
-
-def _changed(cell: Column, entries: Column) -> Column:
-    """The cell after the entries are taken out of it (or put in, as counts are signed)."""
-    return F.aggregate(entries, cell, lambda c, e: F.struct(
-        (c["n"] - e["n"]).alias("n"), c["keys"].bitwiseXOR(e["keys"]).alias("keys"), c["checks"].bitwiseXOR(e["checks"]).alias("checks")))
+def _cell(digest: Column, table: int, cells: Column, attempt: int = 0) -> Column:
+    """The digest's cell in a table; tables follow each other 2^40 apart."""
+    return F.pmod(F.xxhash64(digest, F.lit(TABLES * attempt + table)), cells) + (table << 40)
 
 
-def _in_cell(entries: Column, at: Column) -> Column:
-    return F.filter(entries, lambda e: F.array_contains(e["places"], at))
+def print_cells(digest: Column) -> list[Column]:
+    """Aggregates over a text's digests: the content of each fingerprint cell."""
+    return [F.coalesce(F.bit_xor(F.when(_cell(digest, t, F.lit(PRINT_CELLS)) == (t << 40) + c, digest)), F.lit(0).cast("long"))
+            for t in range(TABLES) for c in range(PRINT_CELLS)]
 
 
-def sketch(digests: Column, cells: int = TABLE_CELLS[0]) -> Column:
-    """The cells that hold the digests."""
-    empty = F.struct(F.lit(0).alias("n"), F.lit(0).cast("long").alias("keys"), F.lit(0).cast("long").alias("checks"))
-    entries = F.transform(digests, lambda d: _entry(d, F.xxhash64(d), F.lit(-1), cells))
-    return let(entries, lambda rows: F.transform(F.sequence(F.lit(0), F.lit(3 * cells - 1)), lambda at: _changed(empty, _in_cell(rows, at))))
+def _subtracted(pairs: DataFrame, attempt: int) -> DataFrame:
+    """Cells of the first version's sketch minus the second's, for every pair."""
+    wanted = (F.size("a") + F.size("b")) * (CELLS_PER_DIGEST * GROWTH**attempt)
+    digests = (pairs.select(*KEY, F.greatest(F.ceil(wanted), F.lit(4)).cast("long").alias("cells"),
+                            _rows(n=[F.lit(1), F.lit(-1)], digests=[F.col("a"), F.col("b")]))
+               .select(*KEY, "cells", "n", F.explode("digests").alias("keys")).withColumn("checks", F.xxhash64("keys")))
+    places = F.array(*(_cell(F.col("keys"), t, F.col("cells"), attempt) for t in range(TABLES)))
+    return _summed(digests.select(*KEY, "cells", "n", "keys", "checks", F.explode(places).alias("cell")))
 
 
-def subtract(a: Column, b: Column) -> Column:
-    return F.zip_with(a, b, lambda x, y: F.struct(
-        (x["n"] - y["n"]).alias("n"), x["keys"].bitwiseXOR(y["keys"]).alias("keys"), x["checks"].bitwiseXOR(y["checks"]).alias("checks")))
+def _summed(rows: DataFrame) -> DataFrame:
+    """Rows of the same cell added up; cells without content are left out."""
+    return rows.groupBy(*KEY, "cells", "cell").agg(
+        F.sum("n").alias("n"), F.bit_xor("keys").alias("keys"), F.bit_xor("checks").alias("checks")).where("n <> 0 or keys <> 0")
 
 
-def peel(difference: Column, cells: int = TABLE_CELLS[0]) -> Column:
-    """The digests in only one of two subtracted sketches; null if some stay hidden."""
-    def one_round(state: Column, _: Column) -> Column:
-        alone = F.filter(state["cells"], lambda c: (F.abs(c["n"]) == 1) & (F.xxhash64(c["keys"]) == c["checks"]))
-        entries = F.array_distinct(F.transform(alone, lambda c: _entry(c["keys"], c["checks"], c["n"], cells)))
-        return let(entries, lambda gone: F.when(F.size(gone) == 0, state).otherwise(F.struct(
-            F.transform(state["cells"], lambda c, at: _changed(c, _in_cell(gone, at))).alias("cells"),
-            F.concat(state["found"], F.transform(gone, lambda e: e["keys"])).alias("found"))))
+def _peeled(rows: DataFrame, table: int, attempt: int) -> DataFrame:
+    """Takes every digest that stands alone in a cell of this table out of the sketch."""
+    alone = (F.shiftright("cell", 40) == table) & (F.abs("n") == 1) & (F.xxhash64("keys") == F.col("checks"))
 
-    start = F.struct(difference.alias("cells"), F.array().cast("array<bigint>").alias("found"))
-    return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), start, one_round, lambda state: F.when(
-        F.forall(state["cells"], lambda c: (c["n"] == 0) & (c["keys"] == 0)), state["found"]))
+    def row(cell: Column, n: Column, keys: Column, checks: Column) -> Column:
+        return F.struct(cell.cast("long").alias("cell"), n.cast("long").alias("n"), keys.cast("long").alias("keys"), checks.cast("long").alias("checks"))
 
+    content = F.col("keys"), F.col("checks")
+    taken = [row(_cell(F.col("keys"), t, F.col("cells"), attempt), -F.col("n"), *content) for t in range(TABLES) if t != table]
+    found = row(F.lit(FOUND), F.lit(1), F.lit(0), F.lit(0))
+    return _summed(rows.select(*KEY, "cells", F.inline(F.when(alone, F.array(found, *taken)).otherwise(
+        F.array(row(F.col("cell"), F.col("n"), *content))))))
 
-def with_sketch(rows: DataFrame, text_col: str) -> DataFrame:
-    """Adds ``<text_col>_digests`` of the paragraphs and their ``<text_col>_sketch``."""
-    digests = rows.withColumn(f"{text_col}_digests", paragraphs(F.col(text_col)))
-    return digests.withColumn(f"{text_col}_sketch", sketch(F.col(f"{text_col}_digests")))
 
+def count_differing(pairs: DataFrame) -> DataFrame:
+    """Rows (part, place, pair, ``differing``): how many digests are in only
+    one of the arrays ``a`` and ``b``. Pairs without a difference have no row.
 
-def _solved(parts: Column, cells: int) -> Column:
-    """Parts not solved yet get ``found`` from sketches with so many cells."""
-    return F.transform(parts, lambda p: F.struct(p["a"].alias("a"), p["b"].alias("b"), F.coalesce(
-        p["found"], peel(subtract(sketch(p["a"], cells), sketch(p["b"], cells)), cells)).alias("found")))
-
-
-def with_difference(rows: DataFrame, a: str, b: str, out: str) -> DataFrame:
-    """Adds ``out``: digests of the paragraphs in only one of two versions.
-
-    ``a`` and ``b`` are text columns that :func:`with_sketch` was called for.
+    ``part``, ``place`` and ``pair`` name a pair. Repeats what got stuck until
+    nothing does; each time the sketches are larger and hash differently.
     """
-    digests_a, digests_b = F.col(f"{a}_digests"), F.col(f"{b}_digests")
-    rows = rows.withColumn(out, peel(subtract(F.col(f"{a}_sketch"), F.col(f"{b}_sketch"))))
-    count = F.ceil((F.size(digests_a) + F.size(digests_b)) / SKETCH_LOAD).cast("int")
-    unknown = F.lit(None).cast("array<bigint>").alias("found")
-    dealt = F.transform(F.sequence(F.lit(0), count - 1), lambda part: F.struct(
-        F.filter(digests_a, lambda d: F.pmod(d, count) == part).alias("a"),
-        F.filter(digests_b, lambda d: F.pmod(d, count) == part).alias("b"), unknown))
-    parts = f"parts of {out}"
-    rows = rows.withColumn(parts, F.when(F.col(out).isNull(), dealt))
-    for cells in TABLE_CELLS:
-        rows = rows.withColumn(parts, _solved(F.col(parts), cells))
-    # Should even the largest sketch fail, its arrays are compared.
-    left = F.flatten(F.transform(F.col(parts), lambda p: F.coalesce(
-        p["found"], F.concat(F.array_except(p["a"], p["b"]), F.array_except(p["b"], p["a"])))))
-    return rows.withColumn(out, F.coalesce(out, left)).drop(parts)
-
-
-def likeness(a: str, b: str, difference: str) -> Column:
-    """Share of both versions' paragraphs that they have in common, 0 to 1;
-    1 for equal texts, also without paragraphs."""
-    total = F.size(f"{a}_digests") + F.size(f"{b}_digests")
-    return F.when((F.col(a) == F.col(b)) | (total == 0), 1.0).otherwise(1 - F.size(difference) / total)
-
-
-def as_text(text: Column, cells: Column) -> Column:
-    """A fingerprint in hexadecimal: the text's own hash, then the cells' digests."""
-    return F.lower(F.concat(F.lpad(F.hex(F.xxhash64(text)), 16, "0"), F.array_join(
-        F.transform(cells, lambda c: F.lpad(F.hex(c["keys"]), 16, "0")), "")))
+    solved, attempt, left = None, 0, pairs
+    while True:
+        rows = _subtracted(left, attempt)
+        for step in range(STEPS):
+            rows = _peeled(rows, step % TABLES, attempt)
+        stuck = F.count_if(F.col("cell") != FOUND)
+        result = rows.groupBy(*KEY).agg(F.max(F.when(F.col("cell") == FOUND, F.col("n"))).alias("differing"), stuck.alias("stuck")).checkpoint()
+        done = result.where("stuck = 0").drop("stuck")
+        solved = done if solved is None else solved.union(done)
+        again = result.where("stuck > 0").select(*KEY)
+        if again.isEmpty():
+            return solved
+        left, attempt = left.join(again, list(KEY), "left_semi"), attempt + 1
 
 
 def with_next_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Rows (id, ``text``, ``next_text``): with the text of the next id, and
-    after the last id of the first one.
+    """Rows (``id``, ``text``, ``next_text``, ``part``, ``place``): every text with
+    that of the next id, after the last id that of the first one. ``part`` and
+    ``place`` number the rows in the order of ids.
 
     Ids are cut into ranges of about equal size. Each range also gets the first
     row of the one after it, so the texts are shuffled once and every range is
@@ -142,7 +133,7 @@ def with_next_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         F.min("id").alias("first"), F.count_if(F.col("id").isNull()).alias("nulls")).orderBy("part").collect()
     before = {r["part"]: firsts[i - 1]["part"] for i, r in enumerate(firsts)}
     if not firsts:
-        return rows.select(F.col("id").alias(id_col), "text", F.col("text").alias("next_text"))
+        return rows.select("id", "text", F.col("text").alias("next_text"), F.lit(0).alias("part"), F.lit(0).alias("place"))
     lead_in = F.lit(None).cast("int")
     for r in firsts:
         is_first = F.col("id").isNull() if r["nulls"] else F.col("id") == F.lit(r["first"])
@@ -151,26 +142,48 @@ def with_next_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                                      F.when(lead_in.isNotNull(), F.struct(lead_in.alias("part"), F.lit(True).alias("copy")))))
     order = Window.partitionBy("part").orderBy("copy", "id", F.xxhash64("text"))
     return (rows.select("*", F.inline(places)).withColumn("next_text", F.lead("text").over(order))
-            .where(~F.col("copy")).select(F.col("id").alias(id_col), "text", "next_text"))
+            .withColumn("place", F.row_number().over(order)).where(~F.col("copy")).select("id", "text", "next_text", "part", "place"))
 
 
 def edited_fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Fingerprints of every document before and after an edit that replaces
-    its second half by the beginning of the next document, and how alike the
-    fingerprint is to that of the edited text and of the next document."""
+    its second half by the beginning of the next document.
+
+    ``near_edited`` and ``near_next`` tell how alike the document is to the
+    edited text and to the next document: the share of both versions'
+    paragraphs that they have in common, 1 for equal texts.
+    """
+    ensure_checkpoint_dir(docs.sparkSession)
     n = F.length("text")
     half = F.floor(n / 2).cast("int")
     edited = F.concat(F.substring(F.col("text"), F.lit(1), n - half), F.substring(F.col("next_text"), F.lit(1), half))
     rows = with_next_text(docs, id_col, text_col).withColumn("edited", edited)
-    for column in ("text", "edited", "next_text"):
-        rows = with_sketch(rows, column)
-    for other in ("edited", "next_text"):
-        rows = with_difference(rows, "text", other, f"only in text or {other}")
-    return rows.select(id_col, n.cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
-                       as_text(F.col("text"), F.col("text_sketch")).alias("fingerprint"),
-                       as_text(F.col("edited"), F.col("edited_sketch")).alias("edited_fingerprint"),
-                       likeness("text", "edited", "only in text or edited").alias("near_edited"),
-                       likeness("text", "next_text", "only in text or next_text").alias("near_next"))
+    versions = rows.select(
+        "id", "part", "place", n.cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
+        F.xxhash64("text").alias("hash"), F.xxhash64("edited").alias("edited_hash"),
+        paragraphs(F.col("text")).alias("own"), paragraphs(F.col("edited")).alias("new"), paragraphs(F.col("next_text")).alias("next")).checkpoint()
+    own, new, following = F.col("own"), F.col("new"), F.col("next")
+    pairs = versions.select("part", "place", _rows(pair=[F.lit(0), F.lit(1)], a=[own, own], b=[new, following]))
+    differing = count_differing(pairs).groupBy("part", "place").agg(
+        *(F.max(F.when(F.col("pair") == p, F.col("differing"))).alias(f"differing_{p}") for p in (0, 1)))
+    cells = versions.select("part", "place", _rows(version=[F.lit(0), F.lit(1)], digests=[own, new]))
+    sketches = (cells.select("part", "place", "version", F.explode_outer("digests").alias("digest"))
+                .groupBy("part", "place", "version").agg(*(c.alias(f"c{i}") for i, c in enumerate(print_cells(F.col("digest"))))))
+    text = F.concat(*(_hex(f"c{i}") for i in range(TABLES * PRINT_CELLS)))
+    prints = sketches.select("part", "place", "version", text.alias("sketch")).groupBy("part", "place").agg(
+        *(F.max(F.when(F.col("version") == v, F.col("sketch"))).alias(f"sketch_{v}") for v in (0, 1)))
+
+    def near(other: str, pair: int) -> Column:
+        total = F.size("own") + F.size(other)
+        return F.when(total == 0, 1.0).otherwise(1 - F.coalesce(f"differing_{pair}", F.lit(0)) / total)
+
+    return (versions.join(prints, ["part", "place"]).join(differing, ["part", "place"], "left").select(
+        F.col("id").alias(id_col), "n_chars", "edited_sha256", F.concat(_hex("hash"), "sketch_0").alias("fingerprint"),
+        F.concat(_hex("edited_hash"), "sketch_1").alias("edited_fingerprint"), near("new", 0).alias("near_edited"), near("next", 1).alias("near_next")))
+
+
+def _hex(number: str) -> Column:
+    return F.lpad(F.lower(F.hex(number)), 16, "0")
 
 
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
