@@ -103,9 +103,9 @@ def fit(features: np.ndarray, grades: np.ndarray, steps: int = STEPS, decay: flo
     levels = np.unique(grades)
     y = np.searchsorted(levels, grades)
     over = (y[:, None] > np.arange(len(levels) - 1)).astype(np.float64)
-    scale = 1 / (np.sqrt((features**2).mean(axis=0)) + 1e-4)
+    scale = 1 / (np.sqrt(np.einsum("ij,ij->j", features, features) / len(features)) + 1e-4)
     scale[-1] *= REPEAT_SCALE
-    x = (features * scale).astype(np.float32) / np.sqrt(features.shape[1])
+    x = features * (scale / np.sqrt(features.shape[1])).astype(np.float32)
     share = np.clip(over.mean(axis=0), 1e-3, 1 - 1e-3)
     first = np.log((1 - share) / share)
     # The first threshold, then the logarithms of the steps to the next ones.
@@ -133,19 +133,21 @@ def train(docs: DataFrame, ratings: DataFrame, grade_col: str = "quality", per_g
     """Fit on at most ``per_grade`` rated documents of each grade; None where
     fewer than two grades have documents."""
 
-    @F.pandas_udf("array<float>")
+    # As bytes, which the driver takes without a Python object for every number.
+    @F.pandas_udf("binary")
     def features(texts: pd.Series) -> pd.Series:
-        return pd.Series(list(text_features(texts)), dtype=object)
+        return pd.Series([x.tobytes() for x in text_features(texts)], dtype=object)
 
     rated = labelled_sample(docs, ratings, F.col(grade_col), per_grade)
-    rows = rated.select("label", features("text").alias("x")).toPandas()
-    if rows["label"].nunique() < 2:
+    rows = rated.select("label", features("text")).collect()
+    grades = np.array([r[0] for r in rows])
+    if len(np.unique(grades)) < 2:
         return None
-    model = fit(np.stack(rows["x"]), rows["label"].to_numpy())
+    model = fit(np.frombuffer(b"".join(r[1] for r in rows), np.float32).reshape(len(rows), -1), grades)
     # The sample has about as many documents of every grade; the ratings don't.
     counts = dict(ratings.groupBy(grade_col).count().where(F.col(grade_col).isin(*model.grades)).collect())
     rated_share = _odds_above([counts[g] for g in model.grades])
-    sample_share = _odds_above([int((rows["label"] == g).sum()) for g in model.grades])
+    sample_share = _odds_above([int((grades == g).sum()) for g in model.grades])
     return replace(model, thresholds=np.maximum.accumulate(model.thresholds + sample_share - rated_share))
 
 
