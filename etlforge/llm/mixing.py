@@ -77,15 +77,17 @@ def _numbered(docs: DataFrame, source_col: str, id_col: str) -> DataFrame:
     """
     buckets = max(32, 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     hashed = F.xxhash64(id_col)
-    bucket = F.pmod(hashed, F.lit(buckets)).cast("int")
-    sizes = docs.groupBy(F.col(source_col).alias("of source"), bucket.alias("of bucket")).agg(F.count("*").alias("size"))
-    before = Window.partitionBy("of source").orderBy("of bucket").rowsBetween(Window.unboundedPreceding, -1)
-    shifts = sizes.withColumn("shift", F.coalesce(F.sum("size").over(before), F.lit(0)))
-    own = Window.partitionBy(source_col, "bucket of row").orderBy(hashed, id_col)
-    rows = docs.withColumn("bucket of row", bucket).withColumn("number of row", F.row_number().over(own) - 1)
-    same = rows[source_col].eqNullSafe(F.col("of source")) & (F.col("bucket of row") == F.col("of bucket"))
-    return (rows.join(shifts, same).withColumn("number of row", F.col("number of row") + F.col("shift"))
-            .drop("of source", "of bucket", "size", "shift", "bucket of row"))
+    # Keys without nulls: the join below then finds the rows where the window has left them.
+    keys = {"of source": F.coalesce(F.col(source_col).cast("string"), F.lit("")), "no source": F.col(source_col).isNull(),
+            "of bucket": F.pmod(hashed, F.lit(buckets)).cast("int")}
+    rows = docs.withColumns(keys)
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("size"))
+    before = Window.partitionBy("of source", "no source").orderBy("of bucket").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = sizes.select(*keys, F.coalesce(F.sum("size").over(before), F.lit(0)).alias("shift"))
+    own = Window.partitionBy(*keys).orderBy(hashed, id_col)
+    numbered = rows.withColumn("number of row", F.row_number().over(own) - 1)
+    return (numbered.join(shifts, list(keys)).withColumn("number of row", F.col("number of row") + F.col("shift"))
+            .drop(*keys, "shift"))
 
 
 def schedule(docs: DataFrame, weights: Mapping[str | None, float] | None = None, source_col: str = "source",
