@@ -32,6 +32,7 @@ CELLS_PER_DIGEST = 0.6
 GROWTH = 4
 # Peeling steps, each of one table.
 STEPS = 12
+PARTITIONS_FACTOR = 4
 # Row that counts the digests found.
 FOUND = -1
 KEY = ("part", "place", "pair")
@@ -163,7 +164,11 @@ def edited_fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         F.xxhash64("text").alias("hash"), F.xxhash64("edited").alias("edited_hash"),
         paragraphs(F.col("text")).alias("own"), paragraphs(F.col("edited")).alias("new"), paragraphs(F.col("next_text")).alias("next")).checkpoint()
     own, new, following = F.col("own"), F.col("new"), F.col("next")
-    pairs = versions.select("part", "place", _rows(pair=[F.lit(0), F.lit(1)], a=[own, own], b=[new, following]))
+    # Digests of a document stay together, so sketches are made and peeled without
+    # another shuffle. Cells take several times the digests' memory: small partitions.
+    partitions = PARTITIONS_FACTOR * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    together = versions.select("part", "place", "own", "new", "next").repartition(partitions, "part", "place")
+    pairs = together.select("part", "place", _rows(pair=[F.lit(0), F.lit(1)], a=[own, own], b=[new, following]))
     differing = count_differing(pairs).groupBy("part", "place").agg(
         *(F.max(F.when(F.col("pair") == p, F.col("differing"))).alias(f"differing_{p}") for p in (0, 1)))
     cells = versions.select("part", "place", _rows(version=[F.lit(0), F.lit(1)], digests=[own, new]))
