@@ -42,19 +42,24 @@ def whole_number(c: Column | str) -> Column:
 def plain_number_text(c: Column | str, dtype: T.DataType) -> Column:
     """A number written as plain decimal text (never exponent notation).
 
-    Integers print in decimal; doubles print the shortest form that reads back
-    to the same value, with at least one fractional digit.
+    Integers print in decimal; doubles print the shortest plain decimal that
+    reads back to the same value, without a fraction where it is zero.
     """
     c = _col(c)
     if not isinstance(dtype, (T.FloatType, T.DoubleType)):
         return c.cast("string")
-    text = c.cast("string")
-    # The decimal cast goes through the shortest text form of the double, so
-    # stripping the padding zeros restores exactly those digits.
-    expanded = F.regexp_replace(
-        c.cast("double").cast(T.DecimalType(38, 18)).cast("string"), r"0+$", "")
-    expanded = F.regexp_replace(expanded, r"\.$", ".0")
-    return F.when(text.rlike("[eE]") & (F.abs(c) < F.lit(1e20)), expanded).otherwise(text)
+    # Adding 0.0 turns -0.0 into 0.0.
+    text = (c + F.lit(0.0).cast(dtype)).cast("string")
+    sign = F.when(text.startswith("-"), "-").otherwise("")
+    digits = F.regexp_replace(F.regexp_extract(text, r"^-?([0-9.]+)E", 1), r"\.0$|\.", "")
+    exponent = F.regexp_extract(text, r"E(-?[0-9]+)$", 1).try_cast("int")
+    # The point stands exponent + 1 digits after the first one's left side.
+    large = F.when(F.length(digits) > exponent + 1, F.concat(F.substring(digits, F.lit(1), exponent + 1), F.lit("."),
+                                                             F.substring(digits, exponent + 2, F.length(digits))))
+    large = F.coalesce(large, F.rpad(digits, exponent + 1, F.lit("0")))
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), digits)
+    expanded = F.concat(sign, F.when(exponent < 0, small).otherwise(large))
+    return F.when(text.contains("E"), expanded).otherwise(F.regexp_replace(text, r"\.0$", ""))
 
 
 def glob_to_regex(pattern: str, match_subpaths: bool = False) -> str:

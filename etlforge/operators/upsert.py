@@ -151,7 +151,8 @@ class KeyedTable:
                 combined = rows
                 if old is not None:
                     combined = old.withColumn(BUCKET, self.bucket_of(key_cols)).unionByName(rows)
-                (self.keep_best(combined).write.mode("overwrite").partitionBy(BUCKET)
+                # One task writes a whole bucket, so a bucket is one file.
+                (self.keep_best(combined).repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET)
                      .parquet(f"{self.root}/v={new_version:08d}"))
         finally:
             rows.unpersist()

@@ -7,6 +7,8 @@ field count or a bad id or age are malformed.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from etlforge.operators.cleanse import cleanse, recode
 from etlforge.operators.dedup import keep_highest, keep_smallest_rest
 from etlforge.operators.stats import correlation, covariance, frequent_items, sample_by_key
 from etlforge.operators.stats import profile_columns, summary_stats
+from etlforge.operators.udf import apply_python
 from etlforge.plans.inputs import landing_table
 from etlforge.schemas import CUSTOMER_SCHEMA
 from etlforge.session import as_of_timestamp, run_as_of
@@ -55,6 +58,33 @@ def customers_failfast(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_customers(landing_table(spark, data_dir, "cust_lines"), mode="FAILFAST")
 
 
+def customers_permissive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every customer line: unreadable fields are null and malformed lines
+    stand whole in ``bad_line``."""
+    return parse_delimited(landing_table(spark, data_dir, "cust_lines"), CUSTOMER_SCHEMA, ",",
+                           mode="PERMISSIVE", bad_line="bad_line")
+
+
+def customer_by_id(spark: SparkSession, data_dir: str, customer_id: int | None = 10000001) -> DataFrame:
+    """The customer with this id, by default the store's walk-in account. The
+    id is filtered before rows are compared, so only its lines are sorted."""
+    return dedup_customers_by_age(spark, data_dir).where(F.col("id") == F.lit(customer_id).cast("int"))
+
+
+def name_age_group(age: int) -> str:
+    return "Children" if age < 13 else "Teen" if age <= 18 else "Adults"
+
+
+def customers_user_function(spark: SparkSession, data_dir: str, column: str = "custage",
+                            functions: dict[str, tuple[Callable, str]] | None = None) -> DataFrame:
+    """Parsed customers with a new column for each of the user's functions of
+    one value, given by name with their result types."""
+    rows = customer_rows(spark, data_dir)
+    for name, (function, kind) in (functions or {"agegroup": (name_age_group, "string"), "agetext": (str, "string")}).items():
+        rows = apply_python(rows, column, function, kind, out=name)
+    return rows
+
+
 def customers_untyped(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line split into five text fields ``_c0.._c4``; nothing dropped."""
     lines = landing_table(spark, data_dir, "cust_lines")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from etlforge.operators.layout import keep
 from etlforge.operators.masking import mask_md5, mask_sha2
-from etlforge.operators.stats import sample_by_key
+from etlforge.operators.stats import correlation, covariance, frequent_items, sample_by_key, summary_stats
 from etlforge.plans import customers as C
 from etlforge.plans import transactions as T
 from etlforge.plans.inputs import landing_table
@@ -104,6 +104,15 @@ def report_jdbc_roundtrip(spark: SparkSession, data_dir: str, as_of=None) -> Dat
 
 # -- end-to-end jobs ---------------------------------------------------------
 
+def write_profile(enriched: DataFrame, path: str) -> None:
+    """Summary statistics, correlation and covariance of the age with itself,
+    and frequent professions and age groups, as JSON lines."""
+    write_json(summary_stats(enriched), path + "/summary")
+    write_json(correlation(enriched, "custage", "custage"), path + "/correlation")
+    write_json(covariance(enriched, "custage", "custage"), path + "/covariance")
+    write_json(frequent_items(enriched, ["custprofession", "agegroup"], 0.4), path + "/frequent_items")
+
+
 def customer_etl_modular(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                          as_of=None) -> DataFrame:
     """The flagship customer ETL.
@@ -121,6 +130,7 @@ def customer_etl_modular(spark: SparkSession, data_dir: str, out_dir: str | None
     * ``masked_customers``: parsed customers with MD5-masked names (CSV);
     * the age report in the relational database.
 
+    A profile of the enriched customers is written beside them (``profile``).
     Returns the age report.
     """
     as_of = run_as_of(spark, as_of)
@@ -129,6 +139,7 @@ def customer_etl_modular(spark: SparkSession, data_dir: str, out_dir: str | None
     enriched = keep(C.enrich_customers(C.cleanse_customers(C.dedup_by_age(customers)), as_of))
     report = C.age_report(enriched, drop_groups=["Children"])
     try:
+        write_profile(enriched, out + "/profile")
         write_csv(sample_by_key(enriched, 0.2, 10, ["id"]), out + "/sample")
         txns = T.dedup_by_date_amount(T.parse_transactions(landing_table(spark, data_dir,
                                                                          "txn_lines")))

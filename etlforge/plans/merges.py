@@ -1,7 +1,7 @@
 """Keyed tables maintained by merging landing data unit by unit.
 
-Transactions are merged drop by drop (a drop is a landing date folder);
-customers file by file. Both jobs can be rerun at any time: applied units
+Transactions and customers are merged file by file, transactions in the order of
+their drops (landing date folders). Both jobs can be rerun at any time: applied units
 are skipped and a stopped run resumes at the first unapplied one.
 """
 
@@ -23,6 +23,10 @@ from etlforge.sources.delimited import parse_delimited
 DROP_PATTERN = r"(^|/)([0-9]{4}-[0-9]{2}-[0-9]{2})/"
 
 
+# Files that one commit of the transaction table merges.
+FILES_PER_COMMIT = 400
+
+
 def source_tag(data_dir: str) -> str:
     """A folder name for tables built from one landing folder, so tables of
     different landing folders never share applied units."""
@@ -41,14 +45,16 @@ def customer_table(spark: SparkSession, root: str) -> KeyedTable:
 
 
 def merge_transaction_drops(spark: SparkSession, lines: DataFrame, root: str,
-                            drops_per_commit: int | None = None,
+                            files_per_commit: int | None = FILES_PER_COMMIT,
                             stop_after: int | None = None) -> KeyedTable:
-    """Merge every drop found in ``lines`` into the keyed table at ``root``,
-    in drop-date order. Lines with a null txnid are rejected."""
+    """Merge every file found in ``lines`` into the keyed table at ``root``, in
+    the order of drop dates. Files are tracked one by one, so a file that comes
+    late to an old drop is merged too. A stopped run resumes after its last
+    commit. Lines with a null txnid are rejected."""
     rows = T.parse_transactions(lines, keep=("path",)).withColumn(
-        "_drop", F.regexp_extract("path", DROP_PATTERN, 2)).drop("path")
+        "_file", F.concat_ws(" ", F.regexp_extract("path", DROP_PATTERN, 2), "path")).drop("path")
     table = transaction_table(spark, root)
-    merge_in_order(table, rows, "_drop", drops_per_commit, stop_after)
+    merge_in_order(table, rows, "_file", files_per_commit, stop_after)
     return table
 
 

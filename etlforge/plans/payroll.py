@@ -8,7 +8,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from etlforge.operators.relational import broadcast_if_small
 from etlforge.plans.inputs import landing_table
 
 MONTH_DAYS = 31
@@ -26,7 +25,7 @@ def payroll(employees: DataFrame, dept_bonus: DataFrame, month_days: int = MONTH
     join.
     """
     emp = employees.dropDuplicates(["emp_id"])
-    bonus = broadcast_if_small(dept_bonus.select(F.col("dept").alias("_bdept"), "bonus"))
+    bonus = dept_bonus.select(F.col("dept").alias("_bdept"), "bonus")
     j = emp.join(bonus, F.col("dept") == F.col("_bdept"), "left")
     sal = F.col("sal")
     return j.select(
@@ -63,7 +62,7 @@ def costing(installs: DataFrame, phone_models: DataFrame, keep: tuple[str, ...]
     join task.
     """
     jobs = installs.dropDuplicates(["job_id"])
-    rates = broadcast_if_small(phone_models.select(F.col("model").alias("_rmodel"), "costperhour"))
+    rates = phone_models.select(F.col("model").alias("_rmodel"), "costperhour")
     j = jobs.join(rates, F.col("model") == F.col("_rmodel"), "left")
     return j.select("job_id", "model", "install_hours", *keep, "costperhour",
                     (F.col("install_hours").cast("bigint") * F.col("costperhour")).alias("cost"))

@@ -404,7 +404,7 @@ FROM ({TXN_STREAM_DEDUP_SQL}) AS d GROUP BY state
 
 TXN_PROFILE_SQL = profile_sql(PARSED_TRANSACTIONS_SQL, [
     ("txnid", "CAST({} AS VARCHAR)"), ("dt", "{}"), ("custid", "CAST({} AS VARCHAR)"),
-    ("amt", "CAST({} AS VARCHAR)"), ("category", "{}"), ("product", "{}"), ("city", "{}"),
+    ("amt", "regexp_replace(CAST({} AS VARCHAR), '\\.0$', '')"), ("category", "{}"), ("product", "{}"), ("city", "{}"),
     ("state", "{}"), ("spendby", "{}")])
 
 TXN_CORRECTIONS_SQL = f"""

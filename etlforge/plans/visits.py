@@ -27,17 +27,17 @@ def visitor_records(docs: DataFrame) -> DataFrame:
 
 def flatten_visits(records: DataFrame) -> DataFrame:
     return records.select(
-        "id", "name", F.to_timestamp("ts").alias("ts"), "pagevisit",
+        "id", "name", F.try_to_timestamp("ts").alias("ts"), "pagevisit",
         F.col("device.os").alias("os"), F.col("device.browser").alias("browser"),
         F.get(F.col("pagevisit"), 0).alias("first_page"))
 
 
 def visit_json_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Flattened visitor records; invalid documents are written aside with
-    their paths."""
+    their paths and texts."""
     docs = visit_documents(spark, data_dir)
     out = out_dir or output_root(spark) + "/visits"
-    write_parquet(invalid_documents(docs, VISIT_SCHEMA_V2).select("path"), out + "/invalid_documents")
+    write_parquet(invalid_documents(docs, VISIT_SCHEMA_V2).select("path", "doc"), out + "/invalid_documents")
     return flatten_visits(visitor_records(docs))
 
 

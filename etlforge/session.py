@@ -8,7 +8,9 @@ the same code runs unchanged on a laptop and on a cluster.
 from __future__ import annotations
 
 import contextlib
+import functools
 import os
+import tempfile
 from datetime import datetime
 
 from pyspark.sql import Column, SparkSession
@@ -57,6 +59,11 @@ def output_root(spark: SparkSession) -> str:
     return base + "/etlforge-output"
 
 
+@functools.cache
+def _own_folder() -> str:
+    return tempfile.mkdtemp(prefix="etlforge-")
+
+
 def checkpoint_base(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir`` (or,
     failing that, the SparkContext's folder or ``ETLFORGE_CHECKPOINT_DIR``)."""
@@ -68,6 +75,9 @@ def checkpoint_base(spark: SparkSession) -> str:
             base = current.rstrip("/").rsplit("/", 1)[0]
     if not base:
         base = os.environ.get(CHECKPOINT_ENV)
+    if not base and spark.sparkContext.master.startswith("local") and "cluster" not in spark.sparkContext.master:
+        # Driver and executors are one process: any folder is shared.
+        base = _own_folder()
     if not base:
         raise RuntimeError(
             "No shared folder configured: set spark.checkpoint.dir or "

@@ -8,13 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite", sep: str = ",",
               header: bool = False, **options) -> None:
-    """Delimited text, one file per task."""
+    """Delimited text, one file per task. Spaces around values are kept."""
+    options = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"} | options
     df.write.mode(mode).options(sep=sep, header=str(header).lower(), **options).csv(path)
 
 
 def write_json(df: DataFrame, path: str, mode: str = "overwrite", **options) -> None:
-    """JSON lines, one file per task."""
-    df.write.mode(mode).options(**options).json(path)
+    """JSON lines, one file per task. Null fields are written, so that a column
+    without any value is still there when the files are read."""
+    df.write.mode(mode).options(**({"ignoreNullFields": "false"} | options)).json(path)
 
 
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite",

@@ -79,13 +79,14 @@ def _typed_columns(schema: T.StructType) -> list[Column]:
 
 def parse_delimited(lines: DataFrame, schema: T.StructType, sep: str = ",",
                     mode: str = "DROPMALFORMED", line_col: str = "line",
-                    keep: tuple[str, ...] = ()) -> DataFrame:
+                    keep: tuple[str, ...] = (), bad_line: str | None = None) -> DataFrame:
     """Parse text lines under a declared schema.
 
     ``mode`` follows the Spark CSV reader: ``DROPMALFORMED`` drops bad lines,
     ``PERMISSIVE`` keeps them with invalid fields set to null, ``FAILFAST``
     makes the job fail on the first bad line. ``keep`` names input columns
-    (such as ``path`` and ``line_no``) to carry in front of the parsed ones.
+    (such as ``path`` and ``line_no``) to carry in front of the parsed ones. In
+    permissive mode ``bad_line`` names a last column with the text of bad lines.
 
     Each line is checked by one regular expression and parsed once by
     ``from_csv``; both are JVM expressions inside whole-stage code generation.
@@ -123,6 +124,8 @@ def parse_delimited(lines: DataFrame, schema: T.StructType, sep: str = ",",
                 ok = raw.rlike(f"^({_DECIMAL_BODY})?$")
             typed = F.when(raw != "", raw.try_cast(f.dataType))
             cols.append(F.when(ok, typed).alias(f.name))
+        if bad_line is not None:
+            cols.append(F.when(~valid, F.col(line_col)).alias(bad_line))
         return parsed.select(*carried, *cols)
     raise ValueError(f"unknown parse mode: {mode}")
 

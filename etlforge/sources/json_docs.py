@@ -2,16 +2,30 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _PARSED = "_records"
 
 
+def parsed_array(doc: Column, schema: T.StructType) -> Column:
+    """The records of a document that is one JSON array, else null.
+
+    The parser stops at the end of the first value, so text after it would pass
+    unseen. The document is therefore read as a field of an object that ends
+    with a mark: only a complete document leads to the mark and to exactly the
+    two fields.
+    """
+    framed = F.concat(F.lit('{"doc":'), doc, F.lit(',"end":true}'))
+    whole = T.StructType([T.StructField("doc", T.ArrayType(schema)), T.StructField("end", T.BooleanType())])
+    read = F.from_json(framed, whole, {"mode": "PERMISSIVE"})
+    complete = read["end"] & (F.json_object_keys(framed) == F.array(F.lit("doc"), F.lit("end")))
+    return F.when(complete, read["doc"])
+
+
 def _parsed(docs: DataFrame, schema: T.StructType, doc_col: str) -> DataFrame:
-    return docs.withColumn(_PARSED, F.from_json(F.col(doc_col), T.ArrayType(schema),
-                                                {"mode": "PERMISSIVE"}))
+    return docs.withColumn(_PARSED, parsed_array(F.col(doc_col), schema))
 
 
 def json_records(docs: DataFrame, schema: T.StructType, doc_col: str = "doc",

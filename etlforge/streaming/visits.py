@@ -18,13 +18,14 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from etlforge.schemas import VISIT_SCHEMA_V2
+from etlforge.sources.json_docs import parsed_array
 
 DOCS_SCHEMA = T.StructType([T.StructField("path", T.StringType()),
                             T.StructField("doc", T.StringType())])
 
 
 def _records(docs: DataFrame) -> DataFrame:
-    return docs.withColumn("_r", F.from_json("doc", T.ArrayType(VISIT_SCHEMA_V2)))
+    return docs.withColumn("_r", parsed_array(F.col("doc"), VISIT_SCHEMA_V2))
 
 
 def page_counts(docs: DataFrame) -> DataFrame:
@@ -40,7 +41,7 @@ def run_visit_stream(spark: SparkSession, landing_dir: str, root: str,
                      available_now: bool = True) -> list:
     docs = spark.readStream.schema(DOCS_SCHEMA).option("recursiveFileLookup", "true")
     docs = docs.parquet(landing_dir)
-    invalid = (_records(docs).where(F.col("_r").isNull()).select("path")
+    invalid = (_records(docs).where(F.col("_r").isNull()).select("path", "doc")
                .writeStream.format("parquet").option("path", root + "/invalid_documents")
                .option("checkpointLocation", root + "/_checkpoint_invalid"))
 

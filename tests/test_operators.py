@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from etlforge.operators.cleanse import cleanse, filter_range
 from etlforge.operators.dedup import keep_highest, keep_smallest_rest
 from etlforge.operators.masking import mask_md5, mask_sha2, text_token
-from etlforge.operators.relational import (broadcast_if_small, lookup, number_rows, with_match,
+from etlforge.operators.relational import (lookup, number_rows, with_match,
                                           without_match)
 from etlforge.operators.stats import (correlation, covariance, frequent_items, profile_columns,
                                       sample_by_key, summary_stats)
+from etlforge.operators.udf import apply_python
 from etlforge.session import scoped_conf
 
 ROWS = [(1, "b", 30), (1, "a", 30), (1, "z", None), (1, "c", 25),
@@ -79,7 +80,7 @@ def test_profile_matches_brute_force(spark):
     got = {r.column_name: tuple(r)[1:] for r in profile_columns(df).collect()}
     assert got["i"] == (4, 1, 2, 1, "1", "3")
     assert got["s"] == (4, 1, 2, 1, "a", "b")
-    assert got["d"] == (4, 1, 2, 1, "2.5", "12345678.0")
+    assert got["d"] == (4, 1, 2, 1, "2.5", "12345678")
 
 
 def test_correlation_and_covariance(spark):
@@ -136,19 +137,40 @@ def test_scoped_conf_restores(spark):
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
 
 
-def test_semi_join_and_checked_broadcast(spark):
-    facts = spark.createDataFrame([(1, 10), (2, None), (3, 99), (4, 10)], "txnid int, custid int")
-    dim = spark.createDataFrame([(10,), (10,), (11,)], "id int")
-    assert sorted(r.txnid for r in with_match(facts, dim, "custid", "id").collect()) == [1, 4]
-    small = broadcast_if_small(dim, max_rows=3)
-    big = broadcast_if_small(dim, max_rows=2)
-    plan = lambda d: facts.join(d, facts.custid == d.id)._jdf.queryExecution().optimizedPlan().toString()
-    assert "broadcast" in plan(small).lower()
-    assert "broadcast" not in plan(big).lower()
-
-
 def test_number_rows_splits_identical_copies(spark):
     df = spark.createDataFrame([("x", 1)] * 4000 + [("a", 2)] * 10, "k string, v int").repartition(4)
     rows = number_rows(df, [F.col("k").asc(), F.col("v").asc()]).collect()
     assert sorted(r.sno for r in rows) == list(range(1, 4011))
     assert all(r.k == "a" for r in rows if r.sno <= 10)
+
+
+def test_semi_join_keeps_each_fact_once(spark):
+    facts = spark.createDataFrame([(1, 10), (2, None), (3, 99), (4, 10)], "txnid int, custid int")
+    dim = spark.createDataFrame([(10,), (10,), (11,)], "id int")
+    assert sorted(r.txnid for r in with_match(facts, dim, "custid", "id").collect()) == [1, 4]
+
+
+def test_hot_keys_split_in_lookup_and_anti_join(spark):
+    # Made-up sales: one customer holds most rows.
+    facts = spark.range(200_000).select("id", F.when(F.col("id") % 4 > 0, 1).otherwise(F.col("id")).alias("k"), F.repeat(F.lit("x"), 40).alias("pad"))
+    dim = spark.range(50_000).select(F.col("id").alias("key"), F.lit("a").alias("kind"))
+    limits = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k",
+              "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32k",
+              "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with scoped_conf(spark, limits):
+        for joined in (lookup(facts, dim, "k", "key", ["kind"]), without_match(facts, dim, "k", "key")):
+            joined.collect()
+            assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+
+
+def test_user_function_sees_each_value_in_its_own_type(spark):
+    df = spark.createDataFrame([(5,), (None,), (7,)], "x int").coalesce(1)
+    out = apply_python(apply_python(df, "x", str, "string", "t"), "x", lambda v: v * 2, "int", "d")
+    assert [tuple(r) for r in out.collect()] == [(5, "5", 10), (None, None, None), (7, "7", 14)]
+
+
+def test_profile_of_empty_table_and_signed_zero(spark):
+    rows = {r.column_name: r for r in profile_columns(spark.createDataFrame([], "a int, b double")).collect()}
+    assert tuple(rows["a"])[1:] == (0, 0, 0, 0, None, None) and len(rows) == 2
+    zeros = spark.createDataFrame([(0.0,), (-0.0,)], "b double")
+    assert profile_columns(zeros).first().distinct_count == 1

@@ -100,9 +100,9 @@ def test_glob_and_folders(spark):
 
 
 def test_plain_number_text(spark):
-    df = spark.createDataFrame([(1.2345678e7,), (1e-5,), (46.0,), (-0.5,), (None,)], "x double")
+    df = spark.createDataFrame([(1.2345678e7,), (1e-5,), (46.0,), (-0.5,), (None,), (1e21,), (-1.25e-20,), (415090.0,), (-0.0,), (1.2345e7,)], "x double")
     got = [r[0] for r in df.select(plain_number_text(F.col("x"), T.DoubleType())).collect()]
-    assert got == ["12345678.0", "0.00001", "46.0", "-0.5", None]
+    assert got == ["12345678", "0.00001", "46", "-0.5", None, "1" + "0" * 21, "-0." + "0" * 19 + "125", "415090", "0", "12345000"[:5] + "000"]
 
 
 def test_parse_keeps_source_columns(spark):

@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from helpers import same_rows
 from etlforge.plans import etl_jobs, merges
 from etlforge.plans.transactions import customer_txn_join, dedup_by_date_amount, parse_transactions
-from etlforge.sinks import write_single_file
+from etlforge.schemas import VISIT_SCHEMA_V2
+from etlforge.sinks import write_csv, write_single_file
+from etlforge.sources.json_docs import invalid_documents, json_records
+from etlforge.streaming import jobs
 from etlforge.streaming import transactions as txs
 from etlforge.streaming import visits as vs
 
@@ -40,16 +43,16 @@ def expected_upsert(spark):
 def test_upsert_resume_and_reapply(spark, scratch):
     root = scratch + "/by_id"
     lines = drop_lines(spark)
-    table = merges.merge_transaction_drops(spark, lines, root, drops_per_commit=1, stop_after=1)
+    table = merges.merge_transaction_drops(spark, lines, root, files_per_commit=1, stop_after=1)
     assert table.version() == 0
-    assert table.applied_units() == {"2024-01-01"}
-    merges.merge_transaction_drops(spark, lines, root, drops_per_commit=1)
-    assert table.version() == 2
+    assert table.applied_units() == {"2024-01-01 landing/txns/2024-01-01/t-00.csv"}
+    merges.merge_transaction_drops(spark, lines, root, files_per_commit=1)
+    assert table.version() == 3  # one commit for each of four files
     first = table.read().collect()
     assert same_rows(first, expected_upsert(spark).collect())
     assert {r.txnid: r.amt for r in first}[1] == 7.5
     merges.merge_transaction_drops(spark, lines, root)
-    assert table.version() == 2
+    assert table.version() == 3  # one commit for each of four files
     assert same_rows(table.read().collect(), first)
 
 
@@ -98,7 +101,7 @@ def test_visit_stream_counts_pages_once(spark, scratch):
     vs.run_visit_stream(spark, landing, root)
     got = {r.page: r.visits for r in vs.visit_page_counts(spark, root).collect()}
     assert got == {"home": 2, "cart": 1}
-    assert [r.path for r in spark.read.parquet(root + "/invalid_documents").collect()] == ["b.json"]
+    assert [tuple(r) for r in spark.read.parquet(root + "/invalid_documents").collect()] == [docs[1]]
 
 
 def test_single_file_export(spark, scratch):
@@ -204,3 +207,42 @@ def test_upsert_of_keyless_lines_is_empty(spark, scratch):
                           "path string, line_no bigint, line string").write.parquet(data + "/txn_lines.parquet")
     out = merges.txn_upsert_by_id(spark, data, root=scratch + "/by_id")
     assert out.count() == 0 and out.columns[0] == "txnid"
+
+
+def test_csv_keeps_outer_spaces(spark, scratch):
+    rows = [("a ", " b", "c"), ("d", None, " ")]
+    write_csv(spark.createDataFrame(rows, "x string, y string, z string"), scratch + "/csv")
+    back = spark.read.csv(scratch + "/csv", schema="x string, y string, z string")
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(rows, key=str)
+
+
+def test_text_after_a_document_makes_it_invalid(spark):
+    # Made-up visitor documents.
+    good = '[{"id": 1, "pagevisit": ["home"]}]'
+    docs = spark.createDataFrame([(d,) for d in (good, good + "}", good + " x", good + "]", good + ', "y": 1', "[]", "null", '{"id": 1}')], "doc string")
+    assert json_records(docs, VISIT_SCHEMA_V2).count() == 1
+    assert invalid_documents(docs, VISIT_SCHEMA_V2).count() == 6
+
+
+def test_stream_jobs_see_files_that_arrive_later(spark, scratch):
+    data, lines = scratch + "/data", drop_lines(spark)
+    docs = spark.createDataFrame([("a.json", '[{"id": 1, "pagevisit": ["home"]}]')], "path string, doc string")
+    path = list(DROPS)
+    lines.where(F.col("path") == path[0]).write.parquet(data + "/txn_lines.parquet")
+    docs.write.parquet(data + "/visit_docs.parquet")
+    before = jobs.txn_stream_dedup(spark, data).count()
+    assert [tuple(r) for r in jobs.visit_stream_page_counts(spark, data).collect()] == [("home", 1)]
+    lines.where(F.col("path") != path[0]).write.mode("append").parquet(data + "/txn_lines.parquet")
+    docs.withColumn("path", F.lit("b.json")).write.mode("append").parquet(data + "/visit_docs.parquet")
+    assert jobs.txn_stream_dedup(spark, data).count() > before
+    assert [tuple(r) for r in jobs.visit_stream_page_counts(spark, data).collect()] == [("home", 2)]
+
+
+def test_late_file_of_an_old_drop_is_merged(spark, scratch):
+    # Made-up transaction lines of one drop date.
+    def lines(name, txnid):
+        return spark.createDataFrame([(f"landing/txns/2024-01-01/{name}.csv", 1, f"{txnid},01-01-2024,1,5,C,P,X,S,cash")],
+                                     "path string, line_no bigint, line string")
+    merges.merge_transaction_drops(spark, lines("a", 1), scratch + "/t")
+    table = merges.merge_transaction_drops(spark, lines("a", 1).union(lines("b", 2)), scratch + "/t")
+    assert sorted(r.txnid for r in table.read().collect()) == [1, 2]
