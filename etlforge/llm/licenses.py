@@ -127,7 +127,8 @@ def count_documents_with(docs: DataFrame, vocabulary: set[bytes], text_col: str
         for batch in batches:
             for text in batch["text"]:
                 seen.update(vocabulary.intersection(words_of(text)))
-        yield pd.DataFrame({"word": [w.decode() for w in seen], "n": list(seen.values())})
+        if seen:
+            yield pd.DataFrame({"word": [w.decode() for w in seen], "n": list(seen.values())})
 
     parts = docs.select(F.col(text_col).alias("text")).mapInPandas(count, "word string, n long")
     return {r[0].encode(): r[1] for r in parts.groupBy("word").agg(F.sum("n")).collect()}
