@@ -29,7 +29,7 @@ MODEL_FILE = "piece_bpe_32k.model"
 # 1: pieces as probable as their rank suggests; higher: fewer odd cuts.
 SHARPNESS = 1.5
 # Characters segmented together; bounds a task's temporary memory.
-CHUNK_CHARS = 8 << 20
+CHUNK_CHARS = 2 << 20
 _WORD = re.compile(" *[^ ]+| +")
 _BASE = np.uint64(0x100000001B3)
 
