@@ -36,8 +36,3 @@ def keep_highest(df: DataFrame, keys: list[str], priority: list[str]) -> DataFra
 def keep_smallest_rest(df: DataFrame, keys: list[str]) -> DataFrame:
     """Per key, the row with the smallest remaining columns, null first."""
     return keep_first(df, keys, ascending_rest(df, keys) or [F.lit(1)])
-
-
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """Whole-row distinct; a hash aggregate with map-side combining."""
-    return df.distinct()

@@ -31,6 +31,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from etlforge.session import ensure_checkpoint_dir
+
+# Units that one commit merges.
+UNITS_PER_COMMIT = 400
 _LOG = "_commits"
 _LOG_CHECKPOINTS = "_commits_checkpoints"
 BUCKET = "kt_bucket"
@@ -89,30 +93,31 @@ class KeyedTable:
             out = out.unionByName(p)
         return out
 
-    def state(self) -> tuple[int | None, set[str], dict[int, int]]:
-        """Latest version, applied units and the version folder of each
-        bucket, from one aggregate over the log (one row per unit and per
-        bucket reaches the driver: metadata, not data)."""
+    def state(self) -> tuple[int | None, dict[int, int]]:
+        """Latest version and the version folder of each bucket, from one
+        aggregate over the log. One row per bucket reaches the driver, however
+        many units were merged."""
         log = self._log()
         if log is None:
-            return None, set(), {}
-        rows = log.groupBy("unit", "bucket").agg(F.max("version").alias("version")).collect()
+            return None, {}
+        rows = log.groupBy("bucket").agg(F.max("version").alias("version")).collect()
         version = max(r.version for r in rows) if rows else None
-        units = {r.unit for r in rows if r.unit is not None}
-        buckets = {r.bucket: r.version for r in rows if r.bucket is not None}
-        return version, units, buckets
+        return version, {r.bucket: r.version for r in rows if r.bucket is not None}
 
     def version(self) -> int | None:
         """Latest committed version, or None for an empty table."""
         return self.state()[0]
 
-    def applied_units(self) -> set[str]:
-        """Units already merged."""
-        return self.state()[1]
+    def applied_units(self) -> DataFrame:
+        """Units already merged, as a table with one column ``unit``."""
+        log = self._log()
+        if log is None:
+            return self.spark.createDataFrame([], "unit string")
+        return log.select("unit").dropna().distinct()
 
     def bucket_versions(self) -> dict[int, int]:
         """For each bucket, the version folder holding its current rows."""
-        return self.state()[2]
+        return self.state()[1]
 
     def _path(self, version: int, bucket: int) -> str:
         return f"{self.root}/v={version:08d}/{BUCKET}={bucket}"
@@ -132,7 +137,8 @@ class KeyedTable:
         ``unit_col`` names the column telling which unit a row belongs to;
         without it all of ``rows`` belongs to the single unit given.
         """
-        current, applied, latest = self.state()
+        current, latest = self.state()
+        applied = {r.unit for r in self.applied_units().where(F.col("unit").isin(units)).collect()}
         pending = [u for u in units if u not in applied]
         if not pending:
             return current
@@ -162,30 +168,29 @@ class KeyedTable:
             "block", F.lit(new_version // LOG_BLOCK))
         log.coalesce(1).write.mode("append").partitionBy("block").parquet(f"{self.root}/{_LOG}")
         if (new_version + 1) % LOG_BLOCK == 0:
-            # Consolidate: one file holding the whole log up to this version.
-            # A stop before this write only means readers use an older one.
-            (self._log().coalesce(1).write.mode("overwrite")
-                 .parquet(f"{self.root}/{_LOG_CHECKPOINTS}/upto={new_version}"))
+            # Consolidate: all units and each bucket's latest version. A stop
+            # before this write only means readers use an older one.
+            (self._log().groupBy("unit", "bucket").agg(F.max("version").alias("version"))
+                 .write.mode("overwrite").parquet(f"{self.root}/{_LOG_CHECKPOINTS}/upto={new_version}"))
         return new_version
 
 
 def merge_in_order(table: KeyedTable, rows: DataFrame, unit_col: str,
-                   units_per_commit: int | None = None,
-                   stop_after: int | None = None) -> int | None:
+                   units_per_commit: int = UNITS_PER_COMMIT,
+                   stop_after: int | None = None) -> None:
     """Apply every unit found in ``rows`` in ascending unit order.
 
-    ``units_per_commit`` bounds the work per committed version (all pending
-    units in one version by default); ``stop_after`` ends the run after that
+    Each commit takes the next ``units_per_commit`` units that the table lacks;
+    only their names reach the driver. ``stop_after`` ends the run after that
     many commits, leaving the rest for a later run.
     """
-    units = sorted(r[0] for r in rows.select(unit_col).distinct().collect()
-                   if r[0] is not None)
-    applied = table.applied_units()
-    pending = [u for u in units if u not in applied]
-    step = units_per_commit or max(len(pending), 1)
-    version = table.version()
-    for n, start in enumerate(range(0, len(pending), step)):
-        if stop_after is not None and n >= stop_after:
+    ensure_checkpoint_dir(table.spark)
+    units = rows.select(F.col(unit_col).alias("unit")).dropna().distinct().checkpoint()
+    commits = 0
+    while stop_after is None or commits < stop_after:
+        missing = units.join(table.applied_units(), "unit", "left_anti")
+        batch = [r.unit for r in missing.orderBy("unit").limit(units_per_commit).collect()]
+        if not batch:
             break
-        version = table.merge(rows, pending[start:start + step], unit_col)
-    return version
+        table.merge(rows, batch, unit_col)
+        commits += 1

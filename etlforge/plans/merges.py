@@ -12,7 +12,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from etlforge.operators.upsert import KeyedTable, merge_in_order, range_buckets
+from etlforge.operators.upsert import UNITS_PER_COMMIT, KeyedTable, merge_in_order, range_buckets
 from etlforge.plans import customers as C
 from etlforge.plans import transactions as T
 from etlforge.plans.inputs import landing_table
@@ -23,10 +23,6 @@ from etlforge.sources.delimited import parse_delimited
 DROP_PATTERN = r"(^|/)([0-9]{4}-[0-9]{2}-[0-9]{2})/"
 
 
-# Files that one commit of the transaction table merges.
-FILES_PER_COMMIT = 400
-
-
 def source_tag(data_dir: str) -> str:
     """A folder name for tables built from one landing folder, so tables of
     different landing folders never share applied units."""
@@ -45,7 +41,7 @@ def customer_table(spark: SparkSession, root: str) -> KeyedTable:
 
 
 def merge_transaction_drops(spark: SparkSession, lines: DataFrame, root: str,
-                            files_per_commit: int | None = FILES_PER_COMMIT,
+                            files_per_commit: int = UNITS_PER_COMMIT,
                             stop_after: int | None = None) -> KeyedTable:
     """Merge every file found in ``lines`` into the keyed table at ``root``, in
     the order of drop dates. Files are tracked one by one, so a file that comes
@@ -59,7 +55,7 @@ def merge_transaction_drops(spark: SparkSession, lines: DataFrame, root: str,
 
 
 def merge_customer_files(spark: SparkSession, lines: DataFrame, root: str,
-                         files_per_commit: int | None = None,
+                         files_per_commit: int = UNITS_PER_COMMIT,
                          stop_after: int | None = None) -> KeyedTable:
     """Merge every customer extract file into the keyed table at ``root``, in
     path order, keeping the highest age per id. Null ids are rejected."""

@@ -146,12 +146,14 @@ def split_positional(lines: DataFrame, names: list[str], sep: str,
     ignored. With ``empty_as_null`` an empty field becomes null, otherwise it
     stays an empty string.
     """
-    fields = split_fields(F.col(line_col), sep)
+    # Split inside a generator: a filter on the fields would otherwise be pushed
+    # below the projection and split each line again for every field it tests.
+    split = lines.select(*keep, F.explode(F.array(split_fields(F.col(line_col), sep))).alias("_fields"))
     cols = []
     for i, name in enumerate(names):
-        raw = F.get(fields, i)
+        raw = F.get("_fields", i)
         cols.append((F.when(raw != "", raw) if empty_as_null else raw).alias(name))
-    return lines.select(*[F.col(c) for c in keep], *cols)
+    return split.select(*keep, *cols)
 
 
 def infer_delimited(lines: DataFrame, sep: str, line_col: str = "line") -> DataFrame:

@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
+import re
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from etlforge.functions.text import glob_to_regex
 
 
-def read_lines_table(spark: SparkSession, path: str) -> DataFrame:
-    """A Parquet table of lines (``path``, ``line_no``, ``line``)."""
-    return spark.read.parquet(path)
-
-
 def read_text_files(spark: SparkSession, paths: str | list[str],
                     path_glob: str | None = None, recursive: bool = False) -> DataFrame:
     """Raw text files as a table of lines with the file they came from.
@@ -33,17 +32,22 @@ def read_text_files(spark: SparkSession, paths: str | list[str],
 
 def lines_matching(lines: DataFrame, pattern: str, path_col: str = "path") -> DataFrame:
     """Lines of the files whose whole path matches a glob pattern."""
-    return lines.where(F.col(path_col).rlike(glob_to_regex(pattern)))
+    return _of_paths(lines, [pattern], path_col, subpaths=False)
 
 
 def lines_under(lines: DataFrame, paths: list[str], path_col: str = "path") -> DataFrame:
     """Lines of every file in any of the listed folders (globs allowed), read
     as one table."""
-    cond = None
-    for p in paths:
-        this = F.col(path_col).rlike(glob_to_regex(p.rstrip("/"), match_subpaths=True))
-        cond = this if cond is None else (cond | this)
-    return lines.where(cond if cond is not None else F.lit(False))
+    return _of_paths(lines, [p.rstrip("/") for p in paths], path_col, subpaths=True)
+
+
+def _of_paths(lines: DataFrame, patterns: list[str], path_col: str, subpaths: bool) -> DataFrame:
+    """Lines whose path matches any of the globs. What a glob begins with is a
+    filter of its own, by which Parquet skips row groups of other files."""
+    path = F.col(path_col)
+    begins = (path.startswith(re.split(r"[*?\[{]", p, maxsplit=1)[0]) for p in patterns)
+    matches = (path.rlike(glob_to_regex(p, match_subpaths=subpaths)) for p in patterns)
+    return lines.where(reduce(or_, begins, F.lit(False))).where(reduce(or_, matches, F.lit(False)))
 
 
 def drop_header_lines(lines: DataFrame, header: str, line_col: str = "line") -> DataFrame:

@@ -85,7 +85,7 @@ def run_transaction_stream(spark: SparkSession, landing_dir: str, root: str,
     def apply(batch: DataFrame, batch_id: int) -> None:
         rows = (parse_transactions(batch, keep=("path", "line_no"))
                 .withColumn("_drop", date_from_path(F.col("path"))))
-        before_version, _, before = table.state()
+        before_version, before = table.state()
         version = table.merge(rows, [f"batch-{batch_id:012d}"])
         if version is None or _read_parts(spark, root, version) is not None:
             return

@@ -6,7 +6,7 @@ from helpers import lines_df
 from etlforge.functions.text import glob_to_regex, plain_number_text
 from etlforge.plans.customers import parse_customers
 from etlforge.plans.transactions import parse_transactions
-from etlforge.plans.videos import HEADER, parse_videos
+from etlforge.plans.videos import HEADER, music_or_long, parse_videos
 from etlforge.sources.delimited import infer_delimited, malformed_lines, parse_delimited
 from etlforge.sources.lines import lines_matching, lines_under
 from etlforge.schemas import CUSTOMER_SCHEMA
@@ -120,3 +120,22 @@ def test_business_dates(spark):
     import datetime as d
     assert got == [(d.date(2023, 1, 5), d.date(2023, 1, 7)), (None, None), (None, None),
                    (None, d.date(2023, 1, 7)), (None, None)]
+
+
+def plan_of(df):
+    return df._jdf.queryExecution().toString().split("== Optimized Logical Plan ==")[1]
+
+
+def test_filters_on_fields_split_each_line_once(spark):
+    lines = spark.createDataFrame([("v1\t200\tx",), ("Music",), ("v3\t5",)], "line string")
+    found = music_or_long(parse_videos(lines))
+    assert plan_of(found).split("== Physical Plan ==")[0].count("split(") == 1
+    assert sorted(r.id for r in found.collect()) == ["Music", "v1"]
+
+
+def test_fixed_part_of_paths_reaches_the_scan(spark, scratch):
+    spark.createDataFrame([("landing/txns/2024-01-01/a.csv", "x")], "path string, line string").write.parquet(scratch + "/lines")
+    lines = spark.read.parquet(scratch + "/lines")
+    found = lines_under(lines, ["landing/txns/2024-01-*", "landing/txns/2024-02-03/"])
+    assert "StringStartsWith(path,landing/txns/2024-02-03)" in plan_of(found)
+    assert found.count() == 1 and lines_under(lines, []).count() == 0

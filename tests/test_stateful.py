@@ -45,7 +45,7 @@ def test_upsert_resume_and_reapply(spark, scratch):
     lines = drop_lines(spark)
     table = merges.merge_transaction_drops(spark, lines, root, files_per_commit=1, stop_after=1)
     assert table.version() == 0
-    assert table.applied_units() == {"2024-01-01 landing/txns/2024-01-01/t-00.csv"}
+    assert [r.unit for r in table.applied_units().collect()] == ["2024-01-01 landing/txns/2024-01-01/t-00.csv"]
     merges.merge_transaction_drops(spark, lines, root, files_per_commit=1)
     assert table.version() == 3  # one commit for each of four files
     first = table.read().collect()
@@ -180,7 +180,7 @@ def test_log_checkpoints_keep_the_table_exact(spark, scratch, monkeypatch):
         table.merge(rows, [f"u{i:02d}"], "u")
     table.merge(rows, ["u03"], "u")
     assert table.version() == 9
-    assert len(table.applied_units()) == 10
+    assert table.applied_units().count() == 10
     assert os.path.isdir(scratch + "/kt/_commits_checkpoints/upto=8")
     assert sorted(tuple(r) for r in table.read().collect()) == sorted(
         (k, max(i for i in range(10) if i % 9 == k)) for k in range(9))
