@@ -247,7 +247,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     roots = connected(linked_fingerprints(distinct.select("print"), max_bits))
     rooted = (distinct.join(roots, F.col("print") == F.col("node"), "left")
               .select("print", "id", F.coalesce("root", "print").alias("root")))
-    first = rooted.groupBy("root").agg(F.min("id").alias("component_id"))
+    # A shuffle of its own lets the join split a group of very many fingerprints.
+    first = rooted.groupBy("root").agg(F.min("id").alias("component_id")).hint("rebalance")
     groups = rooted.join(first, "root").select("print", "component_id").checkpoint()
     return prints.join(groups, "print").select(
         F.col("id").alias(id_col), F.col("print").alias("fingerprint"), "component_id")
