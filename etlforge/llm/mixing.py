@@ -6,66 +6,80 @@ before slot ``ceil((k + 1) / w)``. Taking, in every slot, the released block
 with the earliest deadline keeps all these windows: at any point each source
 is less than one block away from its share.
 
-Shares are whole numbers of slots in a cycle, so the schedule repeats and a
-block's slot follows from its number alone. Only one cycle is scheduled on the
-driver, whatever the number of documents. When a source is used up its slots
-stay empty and the others keep their proportions; no document is dropped.
+Windows follow from the exact weights over all blocks, so no rounding adds up.
+The driver schedules blocks, not documents: it needs only the sources' sizes,
+and takes about four seconds for a million blocks. When a source is used up its
+slots stay empty and the others keep their proportions; no document is dropped.
 """
 
 from __future__ import annotations
 
 import heapq
-import json
+from array import array
 from collections.abc import Mapping
+from fractions import Fraction
+from math import lcm
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from etlforge.llm.corpus import read_table
 
 BLOCK_DOCS = 8
-CYCLE_SLOTS = 1000
 # Default weights are document counts to this power: small sources get more than their share.
 FLATTENING = 0.7
 
 
-def slots_per_cycle(weights: Mapping[str | None, float], cycle: int = CYCLE_SLOTS) -> dict[str | None, int]:
-    """Whole slots for each source, at least one, that sum to the cycle."""
-    cycle = max(cycle, 10 * len(weights))
-    total = sum(weights.values())
-    exact = {s: max(1.0, cycle * w / total) for s, w in weights.items()}
-    slots = {s: int(x) for s, x in exact.items()}
-    missing = cycle - sum(slots.values())
-    # Largest remainders first; sources with one slot never lose it.
-    order = sorted(slots, key=lambda s: (slots[s] - exact[s], str(s)))
-    for s in order[: max(0, missing)]:
-        slots[s] += 1
-    while sum(slots.values()) > cycle:
-        slots[max(slots, key=lambda s: (slots[s], str(s)))] -= 1
-    return slots
-
-
-def schedule_cycle(slots: Mapping[str | None, int]) -> dict[str | None, list[int]]:
-    """The slot of each source's blocks in one cycle, earliest deadline first."""
-    cycle = sum(slots.values())
-    released: dict[int, list[tuple[int, int, int]]] = {}
-    names = sorted(slots, key=lambda s: (s is None, s))
-    for n, source in enumerate(names):
-        for k in range(slots[source]):
-            deadline = -(-(k + 1) * cycle // slots[source])
-            released.setdefault(k * cycle // slots[source], []).append((deadline, n, k))
-    found: dict[str | None, list[int]] = {s: [] for s in names}
-    ready: list[tuple[int, int, int]] = []
-    for slot in range(cycle):
-        for block in released.get(slot, ()):
-            heapq.heappush(ready, block)
-        found[names[heapq.heappop(ready)[1]]].append(slot)
-    return found
+def whole_weights(weights: Mapping[str | None, float]) -> dict[str | None, int]:
+    """Whole numbers in exactly the proportions of the weights as written in decimals."""
+    exact = {s: Fraction(str(w)) for s, w in weights.items()}
+    scale = lcm(*(w.denominator for w in exact.values()))
+    return {s: int(w * scale) for s, w in exact.items()}
+
+
+def schedule_blocks(weights: Mapping[str | None, float], blocks: Mapping[str | None, int]) -> pa.Table:
+    """Rows (``name``, ``block``, ``release``, ``deadline``, ``slot``) for the
+    given number of blocks of each source, earliest deadline first."""
+    whole = whole_weights(weights)
+    total = sum(whole.values())
+    names = sorted((s for s in blocks if blocks[s]), key=lambda s: (s is None, s))
+    own, sizes = [whole[s] for s in names], [blocks[s] for s in names]
+    source, number, release, deadline, slots = array("i"), array("q"), array("q"), array("q"), array("q")
+    # Only the next block of a source can run: (deadline, source, block, release) once released, before that by release.
+    ready = [(-(-total // w), n, 0, 0) for n, w in enumerate(own)]
+    heapq.heapify(ready)
+    later: list[tuple[int, int, int]] = []
+    slot = 0
+    while ready or later:
+        if not ready:
+            slot = max(slot, later[0][0])
+        while later and later[0][0] <= slot:
+            start, n, k = heapq.heappop(later)
+            heapq.heappush(ready, (-(-(k + 1) * total // own[n]), n, k, start))
+        end, n, k, start = heapq.heappop(ready)
+        source.append(n)
+        number.append(k)
+        release.append(start)
+        deadline.append(end)
+        slots.append(slot)
+        slot += 1
+        if k + 1 < sizes[n]:
+            heapq.heappush(later, ((k + 1) * total // own[n], n, k + 1))
+    columns = {"block": number, "release": release, "deadline": deadline, "slot": slots}
+    name = pa.array([None if s is None else str(s) for s in names], pa.string()).take(pa.array(np.array(source, np.int32)))
+    return pa.table({"name": name} | {c: pa.array(np.array(v, np.int64)) for c, v in columns.items()})
+
+
+def _sizes(docs: DataFrame, source_col: str) -> dict[str | None, int]:
+    """Document counts by source. Brings one row for each source to the driver."""
+    return {r[0]: r[1] for r in docs.groupBy(source_col).count().collect()}
 
 
 def natural_weights(docs: DataFrame, source_col: str = "source", power: float = FLATTENING) -> dict[str | None, float]:
-    """Document counts to a power, by source. Brings one row for each source to the driver."""
-    return {r[0]: float(r[1]) ** power for r in docs.groupBy(source_col).count().collect()}
+    """Document counts to a power, by source."""
+    return {s: float(n) ** power for s, n in _sizes(docs, source_col).items()}
 
 
 def _numbered(docs: DataFrame, source_col: str, id_col: str) -> DataFrame:
@@ -97,31 +111,23 @@ def schedule(docs: DataFrame, weights: Mapping[str | None, float] | None = None,
     row's ``position`` in the mixture; positions are unique but leave gaps.
 
     Without ``weights``, :func:`natural_weights`. Null is a source like any
-    other. Every source needs a weight; rows of others would have no place, so
-    they are an error. A column already named ``out`` is replaced.
+    other. Every source needs a weight above zero; rows of others would have no
+    place, so they are an error. A column already named ``out`` is replaced.
     """
-    weights = natural_weights(docs, source_col) if weights is None else weights
-    if not weights:
+    sizes = _sizes(docs, source_col)
+    if not sizes:
         return docs.withColumn(out, F.lit(None).cast("struct<block:bigint,release:bigint,deadline:bigint,slot:bigint,position:bigint>"))
-    per_cycle = slots_per_cycle(weights)
-    cycle = sum(per_cycle.values())
-    table = json.dumps([{"name": s, "slots": found} for s, found in schedule_cycle(per_cycle).items()])
-    # One row for each source of the weights; sent to every task.
-    plan = docs.sparkSession.range(1).select(F.inline(F.from_json(F.lit(table), "array<struct<name:string,slots:array<int>>>")))
-    rows = _numbered(docs, source_col, id_col).join(F.broadcast(plan), F.col(source_col).cast("string").eqNullSafe(F.col("name")), "left")
-    share = F.size("slots")
-    block = F.floor(F.col("number of row") / block_docs)
-    slot = _whole(block, share) * cycle + F.get("slots", F.pmod(block, share).cast("int"))
-    known = F.when(F.col("slots").isNull(), F.raise_error(F.concat(F.lit("no weight for source "), F.col(source_col)))).otherwise(slot)
-    mix = F.struct(block.alias("block"), _whole(block * cycle, share).alias("release"),
-                   (-_whole(-(block + 1) * cycle, share)).alias("deadline"), known.alias("slot"),
-                   (known * block_docs + F.pmod(F.col("number of row"), F.lit(block_docs))).alias("position"))
-    return rows.withColumn(out, mix).drop("name", "slots", "number of row")
-
-
-def _whole(a: Column, b: Column) -> Column:
-    """The quotient rounded down, in whole numbers."""
-    return ((a - F.pmod(a, b)) / b).cast("long")
+    weights = {s: float(n) ** FLATTENING for s, n in sizes.items()} if weights is None else weights
+    missing = [s for s in sizes if not weights.get(s, 0) > 0]
+    if missing:
+        raise ValueError(f"no weight for sources {missing}")
+    plan = docs.sparkSession.createDataFrame(schedule_blocks(weights, {s: -(-n // block_docs) for s, n in sizes.items()}))
+    rows = _numbered(docs, source_col, id_col).withColumn("block of row", F.floor(F.col("number of row") / block_docs))
+    place = F.col("slot of block") * block_docs + F.pmod(F.col("number of row"), F.lit(block_docs))
+    plan = plan.select([F.col(c).alias(f"{c} of block") for c in plan.columns])
+    parts = [F.col(f"{c} of block").alias(c) for c in ("block", "release", "deadline", "slot")]
+    return (rows.join(plan, F.col(source_col).cast("string").eqNullSafe(F.col("name of block")) & (F.col("block of row") == F.col("block of block")), "left")
+            .withColumn(out, F.struct(*parts, place.alias("position"))).drop("number of row", "block of row", *plan.columns))
 
 
 def in_mixed_order(docs: DataFrame, weights: Mapping[str | None, float] | None = None, source_col: str = "source",

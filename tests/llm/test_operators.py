@@ -185,6 +185,18 @@ def test_mixture_stays_within_a_block_of_its_weights(spark, odd):
     assert ordered.columns == odd.columns and ordered.count() == odd.count() and mixing.in_mixed_order(odd.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("weights", [{"a": 1.0, "b": 1.0, "c": 1.0}, {"a": 0.6999, "b": 0.3, "c": 0.0001}, {"a": 7**0.7, "b": 90**0.7, None: 1.0}])
+def test_mixture_keeps_its_bound_over_many_blocks(weights):
+    total, shares = 60_000, {s: w / sum(weights.values()) for s, w in weights.items()}
+    plan = mixing.schedule_blocks(weights, {s: int(total * share) for s, share in shares.items()})
+    name, slot = np.array(plan["name"].to_pylist(), object), plan["slot"].to_numpy()
+    assert len(set(slot.tolist())) == len(slot) and (plan["release"].to_numpy() <= slot).all() and (slot < plan["deadline"].to_numpy()).all()
+    upto = np.arange(1, total - 20_000)
+    for source, share in shares.items():
+        served = np.searchsorted(np.sort(slot[name == source]), upto)
+        assert np.abs(served - share * upto).max() < 1
+
+
 def test_models_on_held_out_documents(spark, odd):
     rng = random.Random(1)
     insults, rows = ["fleebnit", "grotzel"], []
