@@ -2,7 +2,7 @@
 
 ``STAGES`` lists the steps in order. Each takes (spark, docs, data folder) and
 returns the documents it keeps, with their columns; the last returns their
-piece ids. :func:`run` writes every step's result as Parquet in the shared
+piece ids and positions in the mixture. :func:`run` writes every step's result as Parquet in the shared
 checkpoint folder and reads it again for the next one, so a lost executor
 never costs more than the current step.
 """
@@ -39,8 +39,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Encodes every document as piece ids, in the order of the mixture."""
-    return pieces.encode_documents(docs)
+    """Encodes every document as piece ids, with its ``position`` in the mixture.
+
+    Spark reads files in any order, so sort by ``position`` to get the mixture.
+    """
+    return pieces.encode_documents(mixing.with_position(docs), also=["position"])
 
 
 STAGES = [

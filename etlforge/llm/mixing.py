@@ -130,10 +130,29 @@ def schedule(docs: DataFrame, weights: Mapping[str | None, float] | None = None,
             .withColumn(out, F.struct(*parts, place.alias("position"))).drop("number of row", "block of row", *plan.columns))
 
 
+def with_position(docs: DataFrame, weights: Mapping[str | None, float] | None = None, source_col: str = "source",
+                  id_col: str = "doc_id", out: str = "position") -> DataFrame:
+    """All rows and columns of ``docs`` and each row's position in the mixture.
+
+    Only ids and sources are scheduled, so whole rows are shuffled just once.
+    Rows with the same id and source share out their positions.
+    """
+    key = F.struct(F.col(source_col), F.col(id_col)).alias("key in mix")
+    places = (schedule(docs.select(source_col, id_col), weights, source_col, id_col, out="place in mix")
+              .groupBy(key).agg(F.sort_array(F.collect_list("place in mix.position")).alias("places in mix")))
+    nth = F.row_number().over(Window.partitionBy("key in mix").orderBy("key in mix"))
+    return (docs.withColumn("key in mix", key).join(places, "key in mix", "left")
+            .withColumn(out, F.get("places in mix", nth - 1)).drop("key in mix", "places in mix"))
+
+
 def in_mixed_order(docs: DataFrame, weights: Mapping[str | None, float] | None = None, source_col: str = "source",
                    id_col: str = "doc_id") -> DataFrame:
-    """The same rows and columns, sorted by their positions in the mixture."""
-    return schedule(docs, weights, source_col, id_col, out="place in mix").orderBy("place in mix.position").drop("place in mix")
+    """The same rows and columns, sorted by their positions in the mixture.
+
+    Files written from the result may be read in another order;
+    :func:`with_position` gives positions that last.
+    """
+    return with_position(docs, weights, source_col, id_col, out="place in mix").orderBy("place in mix").select(docs.columns)
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:

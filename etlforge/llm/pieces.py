@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -279,11 +279,12 @@ def model_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], MODEL_FILE)
 
 
-def encode_documents(docs: DataFrame, model_file: str | None = None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Rows (id, ``pieces``, ``n_pieces``, ``lossless``) for all documents."""
+def encode_documents(docs: DataFrame, model_file: str | None = None, id_col: str = "doc_id", text_col: str = "text",
+                     also: Sequence[str] = ()) -> DataFrame:
+    """Rows (id, columns ``also``, ``pieces``, ``n_pieces``, ``lossless``) for all documents."""
     vocabulary = Vocabulary.load(model_file or model_path())
-    coded = docs.select(F.col(id_col), encode(F.col(text_col), F.col(id_col), vocabulary).alias("coded"))
-    return coded.select(id_col, "coded.pieces", F.size("coded.pieces").alias("n_pieces"), "coded.lossless")
+    coded = docs.select(id_col, *also, encode(F.col(text_col), F.col(id_col), vocabulary).alias("coded"))
+    return coded.select(id_col, *also, "coded.pieces", F.size("coded.pieces").alias("n_pieces"), "coded.lossless")
 
 
 def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -197,6 +197,22 @@ def test_mixture_keeps_its_bound_over_many_blocks(weights):
         assert np.abs(served - share * upto).max() < 1
 
 
+def test_tokenized_documents_keep_the_order_of_the_mixture(spark, odd, scratch):
+    import corpus_pipeline
+    docs = spark.createDataFrame([(i, "word " * (i % 50), "abc"[i % 7 % 3]) for i in range(2000)], "doc_id long, text string, source string")
+    want = [r.doc_id for r in mixing.schedule(docs).orderBy("mix.position").collect()]
+    mixed = corpus_pipeline.mix_sources(spark, docs, "")
+    assert [r.doc_id for r in mixed.collect()] == want
+    # Files of unequal size, which are read in another order.
+    for part, keep in enumerate(["doc_id < 50", "doc_id between 50 and 1500", "doc_id > 1500"]):
+        mixed.where(keep).coalesce(1).write.parquet(f"{scratch}/mixed/part={part}")
+    done = corpus_pipeline.tokenize(spark, spark.read.parquet(f"{scratch}/mixed"), "")
+    done.write.parquet(f"{scratch}/done")
+    assert [r.doc_id for r in spark.read.parquet(f"{scratch}/done").orderBy("position").collect()] == want
+    places = [r.position for r in mixing.with_position(odd).collect()]
+    assert None not in places and len(set(places)) == odd.count()
+
+
 def test_models_on_held_out_documents(spark, odd):
     rng = random.Random(1)
     insults, rows = ["fleebnit", "grotzel"], []
