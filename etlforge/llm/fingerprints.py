@@ -33,7 +33,7 @@ GROWTH = 4
 # Peeling steps, each of one table.
 STEPS = 12
 PARTITIONS_FACTOR = 4
-# Row that counts the digests found.
+# Cell number of the rows that keep the digests found, each in place of the number of cells.
 FOUND = -1
 KEY = ("part", "place", "pair")
 
@@ -56,9 +56,16 @@ def _cell(digest: Column, table: int, cells: Column, attempt: int = 0) -> Column
 
 
 def print_cells(digest: Column) -> list[Column]:
-    """Aggregates over a text's digests: the content of each fingerprint cell."""
-    return [F.coalesce(F.bit_xor(F.when(_cell(digest, t, F.lit(PRINT_CELLS)) == (t << 40) + c, digest)), F.lit(0).cast("long"))
-            for t in range(TABLES) for c in range(PRINT_CELLS)]
+    """Aggregates over a text's digests: the content of each fingerprint cell
+    as hexadecimal count (8 digits), digests (16) and checks (16)."""
+    check = F.when(digest.isNotNull(), F.xxhash64(digest))
+
+    def content(table: int, cell: int) -> Column:
+        inside = _cell(digest, table, F.lit(PRINT_CELLS)) == (table << 40) + cell
+        xors = (F.coalesce(F.bit_xor(F.when(inside, v)), F.lit(0).cast("long")) for v in (digest, check))
+        return F.concat(_hex(F.count(F.when(inside, digest)), 8), *map(_hex, xors))
+
+    return [content(t, c) for t in range(TABLES) for c in range(PRINT_CELLS)]
 
 
 def _subtracted(pairs: DataFrame, attempt: int) -> DataFrame:
@@ -81,36 +88,69 @@ def _peeled(rows: DataFrame, table: int, attempt: int) -> DataFrame:
     """Takes every digest that stands alone in a cell of this table out of the sketch."""
     alone = (F.shiftright("cell", 40) == table) & (F.abs("n") == 1) & (F.xxhash64("keys") == F.col("checks"))
 
-    def row(cell: Column, n: Column, keys: Column, checks: Column) -> Column:
-        return F.struct(cell.cast("long").alias("cell"), n.cast("long").alias("n"), keys.cast("long").alias("keys"), checks.cast("long").alias("checks"))
+    def row(cells: Column, cell: Column, n: Column, keys: Column, checks: Column) -> Column:
+        values = {"cells": cells, "cell": cell, "n": n, "keys": keys, "checks": checks}
+        return F.struct(*(v.cast("long").alias(name) for name, v in values.items()))
 
-    content = F.col("keys"), F.col("checks")
-    taken = [row(_cell(F.col("keys"), t, F.col("cells"), attempt), -F.col("n"), *content) for t in range(TABLES) if t != table]
-    found = row(F.lit(FOUND), F.lit(1), F.lit(0), F.lit(0))
-    return _summed(rows.select(*KEY, "cells", F.inline(F.when(alone, F.array(found, *taken)).otherwise(
-        F.array(row(F.col("cell"), F.col("n"), *content))))))
+    cells, n, content = F.col("cells"), F.col("n"), (F.col("keys"), F.col("checks"))
+    taken = [row(cells, _cell(F.col("keys"), t, cells, attempt), -n, *content) for t in range(TABLES) if t != table]
+    found = row(F.col("keys"), F.lit(FOUND), n, F.lit(0), F.lit(0))
+    return _summed(rows.select(*KEY, F.inline(F.when(alone, F.array(found, *taken)).otherwise(
+        F.array(row(cells, F.col("cell"), n, *content))))))
 
 
-def count_differing(pairs: DataFrame) -> DataFrame:
-    """Rows (part, place, pair, ``differing``): how many digests are in only
-    one of the arrays ``a`` and ``b``. Pairs without a difference have no row.
+def _recovered(rows: DataFrame, attempt: int = 0) -> DataFrame:
+    """Peels subtracted sketches: for every pair the digests ``only_a`` and
+    ``only_b`` and how many cells are ``stuck``."""
+    for step in range(STEPS):
+        rows = _peeled(rows, step % TABLES, attempt)
+    found = F.col("cell") == FOUND
+    return rows.groupBy(*KEY).agg(F.collect_list(F.when(found & (F.col("n") > 0), F.col("cells"))).alias("only_a"),
+                                  F.collect_list(F.when(found & (F.col("n") < 0), F.col("cells"))).alias("only_b"),
+                                  F.count_if(~found).alias("stuck"))
+
+
+def differing_digests(pairs: DataFrame) -> DataFrame:
+    """Rows (part, place, pair, ``digest``, ``sign``): every digest that is in
+    only one of the arrays ``a`` (sign 1) and ``b`` (sign -1).
 
     ``part``, ``place`` and ``pair`` name a pair. Repeats what got stuck until
     nothing does; each time the sketches are larger and hash differently.
     """
     solved, attempt, left = None, 0, pairs
     while True:
-        rows = _subtracted(left, attempt)
-        for step in range(STEPS):
-            rows = _peeled(rows, step % TABLES, attempt)
-        stuck = F.count_if(F.col("cell") != FOUND)
-        result = rows.groupBy(*KEY).agg(F.max(F.when(F.col("cell") == FOUND, F.col("n"))).alias("differing"), stuck.alias("stuck")).checkpoint()
+        result = _recovered(_subtracted(left, attempt), attempt).checkpoint()
         done = result.where("stuck = 0").drop("stuck")
         solved = done if solved is None else solved.union(done)
         again = result.where("stuck > 0").select(*KEY)
         if again.isEmpty():
-            return solved
+            break
         left, attempt = left.join(again, list(KEY), "left_semi"), attempt + 1
+    sides = solved.select(*KEY, _rows(sign=[F.lit(1), F.lit(-1)], digests=[F.col("only_a"), F.col("only_b")]))
+    return sides.select(*KEY, F.explode("digests").alias("digest"), "sign")
+
+
+def count_differing(pairs: DataFrame) -> DataFrame:
+    """Rows (part, place, pair, ``differing``): how many rows
+    :func:`differing_digests` has for a pair. Pairs without a difference have no row."""
+    return differing_digests(pairs).groupBy(*KEY).agg(F.count("*").alias("differing"))
+
+
+def compare_fingerprints(pairs: DataFrame) -> DataFrame:
+    """Digests ``only_a`` and ``only_b`` by which the stored fingerprints ``a``
+    and ``b`` of every pair (part, place, pair) differ.
+
+    ``stuck`` is above 0 if the versions differ in more than the fingerprints
+    can tell; then some digests are missing. Equal sketches have no row.
+    """
+    def number(side: str, start: int, digits: int) -> Column:
+        return F.conv(F.substring(side, start, digits), 16, -10).cast("long")
+
+    places = [(side, sign, (t << 40) + c, 17 + 40 * (t * PRINT_CELLS + c))
+              for side, sign in (("a", 1), ("b", -1)) for t in range(TABLES) for c in range(PRINT_CELLS)]
+    cells = _rows(cell=[F.lit(cell).cast("long") for _, _, cell, _ in places], n=[number(side, at, 8) * sign for side, sign, _, at in places],
+                  keys=[number(side, at + 8, 16) for side, _, _, at in places], checks=[number(side, at + 24, 16) for side, _, _, at in places])
+    return _recovered(_summed(pairs.select(*KEY, F.lit(PRINT_CELLS).cast("long").alias("cells"), cells)))
 
 
 def with_next_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -174,7 +214,7 @@ def edited_fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     cells = versions.select("part", "place", _rows(version=[F.lit(0), F.lit(1)], digests=[own, new]))
     sketches = (cells.select("part", "place", "version", F.explode_outer("digests").alias("digest"))
                 .groupBy("part", "place", "version").agg(*(c.alias(f"c{i}") for i, c in enumerate(print_cells(F.col("digest"))))))
-    text = F.concat(*(_hex(f"c{i}") for i in range(TABLES * PRINT_CELLS)))
+    text = F.concat(*(F.col(f"c{i}") for i in range(TABLES * PRINT_CELLS)))
     prints = sketches.select("part", "place", "version", text.alias("sketch")).groupBy("part", "place").agg(
         *(F.max(F.when(F.col("version") == v, F.col("sketch"))).alias(f"sketch_{v}") for v in (0, 1)))
 
@@ -187,8 +227,8 @@ def edited_fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         F.concat(_hex("edited_hash"), "sketch_1").alias("edited_fingerprint"), near("new", 0).alias("near_edited"), near("next", 1).alias("near_next")))
 
 
-def _hex(number: str) -> Column:
-    return F.lpad(F.lower(F.hex(number)), 16, "0")
+def _hex(number: Column | str, digits: int = 16) -> Column:
+    return F.lpad(F.lower(F.hex(number)), digits, "0")
 
 
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
