@@ -3,7 +3,7 @@
 Each paragraph earns points for its length and commas and passes them to its
 ancestors, half as many at every level. A container's points are reduced by
 the share of its text that stands in links. The best container is the article;
-siblings that score well or read like text are kept too. Navigation, notices,
+its siblings are kept too unless they are mostly links. Navigation, notices,
 adverts, forms and the like are left out wherever they stand.
 """
 
@@ -151,6 +151,26 @@ def _score(root: Element) -> list[Element]:
     return order
 
 
+def _beside(best: Element) -> list[Element]:
+    """The best container and all its siblings that are not mostly links, in
+    page order. Text and inline elements between blocks are judged together."""
+    groups: list[Element] = []
+    for part in best.parent.parts:
+        if isinstance(part, Element) and (part.tag in BLOCKS or part is best):
+            groups.append(part)
+            continue
+        if not groups or groups[-1].tag != "":
+            groups.append(Element("", best.parent, False))
+        line = groups[-1]
+        line.parts.append(part)
+        if isinstance(part, str):
+            line.length += len(part) - part.count(" ")
+        elif not part.skipped:
+            line.length += part.length
+            line.linked += part.linked
+    return [e for e in groups if e is best or not e.skipped and e.length > 0 and e.linked <= e.length / 4]
+
+
 def main_text(html: str | None) -> str:
     """The article of a page: its blocks joined by newlines, white space
     within a block turned into single spaces. Empty if there is none."""
@@ -165,12 +185,7 @@ def main_text(html: str | None) -> str:
     best = max(marked or containers, key=lambda e: value[id(e)], default=None)
     if best is None:
         return ""
-    kept = [best]
-    if best.parent is not None:
-        limit = max(10.0, value[id(best)] / 5)
-        kept = [e for e in best.parent.parts if isinstance(e, Element) and not e.skipped
-                and (e is best or e.tag == best.tag and value.get(id(e), 0) >= limit
-                     or e.tag in ("p", "h1", "h2") and e.length > 0 and e.linked <= e.length / 4)]
+    kept = [best] if best.parent is None else _beside(best)
     lines = (_SPACE.sub(" ", block).strip() for element in kept for block in _blocks(element))
     return "\n".join(line for line in lines if line)
 

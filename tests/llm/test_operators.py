@@ -120,6 +120,14 @@ def test_main_text():
     assert html_text.main_text(plain) == "A long enough paragraph, with commas, here.\nAnd another, also here."
 
 
+def test_main_text_keeps_all_siblings_that_are_not_links():
+    long = "A long paragraph, with commas, and many words, to score well. " * 9
+    page = f"""<body><div class=text><p>{long}</p><p>{long}</p></div><h3>More</h3><div class=text><p>Short end.</p></div>
+    <ul><li>One</li><li>Two</li></ul>Loose <b>text</b> with <a href=x>link</a> inside<table><tr><td>Cell</td></tr></table>
+    <blockquote>Quote</blockquote><pre>code</pre><ul><li><a href=y>Elsewhere</a></li></ul><div class=sidebar>Aside</div></body>"""
+    assert html_text.main_text(page).split("\n")[2:] == ["More", "Short end.", "One", "Two", "Loose text with link inside", "Cell", "Quote", "code"]
+
+
 def test_quality_rules_equal_plain_counts(spark, odd):
     rng = random.Random(5)
     texts = ODD_TEXTS + [" ".join(rng.choice("ab# cd") for _ in range(rng.randrange(80))) + "\na b\n\na b\n" for _ in range(60)]
