@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 # Bytes of text turned into arrays at a time; bounds a task's temporary memory.
@@ -51,12 +51,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: Column, limit: in
     id or label are left out.
     """
     known = labels.select(F.col(id_col).alias("id"), label.alias("label")).dropna().distinct()
-    values = [r[0] for r in known.select("label").distinct().orderBy("label").limit(100).collect()]
-    chosen = None
-    for value in values:
-        part = known.where(F.col("label") == value).orderBy(F.xxhash64("id"), "id").limit(limit)
-        chosen = part if chosen is None else chosen.union(part)
-    if chosen is None:
-        chosen = known
+    nth = F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64("id"), "id"))
+    chosen = known.withColumn("nth", nth).where(F.col("nth") <= limit).drop("nth")
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     return texts.join(F.broadcast(chosen), "id")

@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from etlforge.llm import (fingerprints, html_text, licenses, mixing, pieces, quality_model, quality_rules, simhash, toxicity,
+from etlforge.llm import (corpus, fingerprints, html_text, licenses, mixing, pieces, quality_model, quality_rules, simhash, toxicity,
                           url_rules)
 
 ODD_TEXTS = [None, "", " ", "\n\n", "a", "word " * 3000, "one two three four", "one two three four", "x" * 50_000, "é漢🎉 ▁ \t\n end"]
@@ -256,6 +256,12 @@ def test_models_on_held_out_documents(spark, odd):
     assert toxicity.train(docs, seen.limit(0)) is None and quality_model.train(docs, seen.limit(0)) is None
 
 
+def test_every_label_value_enters_the_sample(spark):
+    table = spark.range(900).select(F.col("id").alias("doc_id"), F.lit("text").alias("text"), (F.col("id") % 300).alias("rating"))
+    counts = corpus.labelled_sample(table, table, F.col("rating"), 2).groupBy("label").count().collect()
+    assert {r.label: r["count"] for r in counts} == dict.fromkeys(range(300), 2)
+
+
 def test_ordinal_thresholds_are_ordered():
     rng = np.random.default_rng(0)
     grade = rng.integers(0, 4, 800)
