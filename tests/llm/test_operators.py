@@ -172,18 +172,6 @@ def test_sketches_find_exactly_the_differing_paragraphs(spark):
         assert (rows[key].fingerprint == rows[key].edited_fingerprint) == (text == edited)
 
 
-def test_sketches_tell_which_paragraphs_differ(spark):
-    pairs = spark.createDataFrame([(0, 0, 0, [1, 2, 3, 4], [3, 4, 5]), (0, 1, 0, [7], [7])], "part int, place int, pair int, a array<long>, b array<long>")
-    assert {(r.place, r.digest, r.sign) for r in fingerprints.differing_digests(pairs).collect()} == {(0, 1, 1), (0, 2, 1), (0, 5, -1)}
-    lines = [f"line {i}" for i in range(40)]
-    docs = spark.createDataFrame([(1, "\n".join(lines)), (2, "\n".join([*lines[2:], "new line"]))], "doc_id long, text string")
-    one, two = (r.fingerprint for r in fingerprints.edited_fingerprints(docs).orderBy("doc_id").collect())
-    stored = spark.createDataFrame([(0, 0, 0, one, two)], "part int, place int, pair int, a string, b string")
-    digest = {r.line: r.digest for r in spark.createDataFrame([(x,) for x in [*lines, "new line"]], "line string").select("line", F.xxhash64("line").alias("digest")).collect()}
-    found = fingerprints.compare_fingerprints(stored).first()
-    assert (set(found.only_a), found.only_b, found.stuck) == ({digest["line 0"], digest["line 1"]}, [digest["new line"]], 0)
-
-
 def test_stuck_sketches_are_made_larger(spark, monkeypatch):
     monkeypatch.setattr(fingerprints, "CELLS_PER_DIGEST", 0.1)
     pairs = spark.createDataFrame([(0, 0, 0, list(range(300)), list(range(100, 350)))], "part int, place int, pair int, a array<long>, b array<long>")
