@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from etlforge.session import checkpoint_base
+
 # Bytes of text turned into arrays at a time; bounds a task's temporary memory.
 CHUNK_BYTES = 2 << 20
 
@@ -55,3 +58,11 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: Column, limit: in
     chosen = known.withColumn("nth", nth).where(F.col("nth") <= limit).drop("nth")
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     return texts.join(F.broadcast(chosen), "id")
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """The rows written as Parquet to the shared checkpoint folder and read again:
+    cuts the lineage, and Spark plans what follows by their true size."""
+    path = f"{checkpoint_base(df.sparkSession)}/corpus-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
