@@ -1,196 +1,92 @@
-"""A keyed table merged unit by unit, safe to rerun and to resume.
-
-Plain Parquet has no MERGE, so the table is a set of immutable bucket
-folders plus an append-only commit log (``_commits``):
-
-* rows are assigned to buckets by their key (a hash by default, or any
-  key-derived column the caller gives, such as a txnid range, so that a new
-  drop touches few buckets);
-* a merge reads only the buckets its new rows touch, keeps the preferred row
-  per key and writes those buckets into a new version folder ``v=<n>``;
-  untouched buckets stay where they are, so a merge costs the size of the
-  touched buckets, not of the table;
-* only after that write succeeds is the commit log appended, in one job,
-  with the units applied and the buckets rewritten; a version without log
-  rows is ignored and overwritten by the next attempt;
-* a unit already in the log is skipped, so re-applying it changes nothing
-  and a stopped run resumes at the first unapplied unit;
-* the log is partitioned by blocks of versions and consolidated into one
-  log checkpoint at the end of each block, so a reader opens the latest
-  checkpoint and the newest block only, however long the table has lived.
-
-Because "preferred row per key" is a total order over row values, the final
-table does not depend on how units are grouped, repeated or ordered.
+"""The best row of every key, kept in Parquet and improved batch by batch.
+
+A batch adds the rows that are better than what is stored, in a folder of its own;
+nothing stored is rewritten. Readers take the best row of each key, so the table
+doesn't depend on how rows were grouped, repeated or ordered, and a batch that was cut
+off is simply run again. Rows that a batch replaced are stored with it, so that totals
+can follow by adding and taking away.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+from pyspark.sql import types as T
 
-from etlforge.session import ensure_checkpoint_dir
+from etlforge.operators.dedup import keep_first
 
-# Units that one commit merges.
-UNITS_PER_COMMIT = 400
-_LOG = "_commits"
-_LOG_CHECKPOINTS = "_commits_checkpoints"
-BUCKET = "kt_bucket"
-# Versions per log block; a consolidated log checkpoint closes each block.
-LOG_BLOCK = 64
+# Keys of one folder. A batch is compared with the folders that its keys lie in.
+KEYS_PER_FOLDER = 1 << 16
+SIGN = "sign"
 
 
-def hash_buckets(n: int) -> Callable[[list[Column]], Column]:
-    """Bucket rows by a hash of their key into ``n`` buckets."""
-    return lambda keys: F.pmod(F.xxhash64(*keys), F.lit(n))
+def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """What batches have written below ``path``, with their number; empty before the first."""
+    schema = T.StructType([*schema.fields, T.StructField("batch", T.LongType())])
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
-def range_buckets(width: int) -> Callable[[list[Column]], Column]:
-    """Bucket rows by ranges of a numeric key, ``width`` keys per bucket; a
-    growing key (such as a transaction id) keeps new rows in few buckets."""
-    return lambda keys: F.coalesce(F.floor(keys[0] / F.lit(width)), F.lit(-1)).cast("bigint")
+def write_batch(df: DataFrame, path: str, batch: int, partition_by: tuple[str, ...] = ()) -> None:
+    """Write, or write again, what belongs to one batch."""
+    df.write.mode("overwrite").partitionBy(*partition_by).parquet(f"{path}/batch={batch}")
 
 
-class KeyedTable:
-    """A table at ``root`` with one row per non-null key.
+class BestRows:
+    """A table at ``root`` with the first row in ``order`` of every non-null whole-number
+    ``key``. ``schema`` has all columns that ``order`` uses; the order must be total."""
 
-    ``keep_best`` reduces any frame of the table's columns to one row per key.
-    """
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, key: str, order: list[Column]):
+        self.spark, self.root, self.schema, self.key, self.order = spark, root.rstrip("/"), schema, key, order
+
+    def _stored(self) -> DataFrame:
+        extra = [T.StructField(SIGN, T.IntegerType()), T.StructField("folder", T.LongType())]
+        return read_batches(self.spark, self.root + "/rows", T.StructType(self.schema.fields + extra))
+
+    def read(self) -> DataFrame:
+        """The best row of every key."""
+        rows = self._stored().where(F.col(SIGN) == 1).select(*self.schema.fieldNames())
+        return keep_first(rows, [self.key], self.order)
+
+    def add(self, rows: DataFrame, batch: int) -> DataFrame:
+        """Take in a batch; returns the rows that became the best (``sign`` 1) and those
+        they replaced (-1). Adding a batch again gives the same."""
+        folder = F.floor(F.col(self.key) / KEYS_PER_FOLDER).alias("folder")
+        new = keep_first(rows.select(*self.schema.fieldNames(), folder).where(F.col(self.key).isNotNull()), [self.key], self.order)
+        known = self._stored().where((F.col("batch") < batch) & (F.col(SIGN) == 1)).drop("batch", SIGN)
+        known = keep_first(known.join(new.select("folder", self.key), ["folder", self.key], "left_semi"), [self.key], self.order)
+        both = known.withColumn(SIGN, F.lit(-1)).unionByName(new.withColumn(SIGN, F.lit(1)))
+        best = F.first(SIGN).over(Window.partitionBy(self.key).orderBy(*self.order, SIGN))
+        changes = both.withColumn("_best", best).where("_best = 1").drop("_best")
+        write_batch(changes.repartition("folder"), self.root + "/rows", batch, ("folder",))
+        return self._stored().where(F.col("batch") == batch).drop("batch", "folder")
+
+
+FILES_SCHEMA = T.StructType([T.StructField("path", T.StringType())])
+
+
+def unapplied(lines: DataFrame, root: str) -> DataFrame:
+    """The lines of files that no run has applied to the table at ``root``."""
+    applied = read_batches(lines.sparkSession, root + "/files", FILES_SCHEMA).select("path")
+    return lines.join(applied, "path", "left_anti")
+
+
+def merge_files(table: BestRows, lines: DataFrame, parse) -> None:
+    """Merge the rows that ``parse`` finds in files not applied yet, all in one pass.
 
-    def __init__(self, spark: SparkSession, root: str, keys: list[str],
-                 keep_best: Callable[[DataFrame], DataFrame],
-                 bucket_of: Callable[[list[Column]], Column] | None = None):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.keys = keys
-        self.keep_best = keep_best
-        self.bucket_of = bucket_of or hash_buckets(64)
-
-    def _parquet(self, path: str) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(path)
-        except AnalysisException:
-            return None
-
-    def _log(self) -> DataFrame | None:
-        """All commit rows: the latest log checkpoint plus the log blocks
-        written after it."""
-        parts, since = [], -1
-        checkpoints = self._parquet(f"{self.root}/{_LOG_CHECKPOINTS}")
-        if checkpoints is not None:
-            since = checkpoints.agg(F.max("upto")).first()[0]
-            parts.append(checkpoints.where(F.col("upto") == since).drop("upto"))
-        log = self._parquet(f"{self.root}/{_LOG}")
-        if log is not None:
-            parts.append(log.where((F.col("block") >= (since + 1) // LOG_BLOCK)
-                                   & (F.col("version") > since)).drop("block"))
-        if not parts:
-            return None
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
-
-    def state(self) -> tuple[int | None, dict[int, int]]:
-        """Latest version and the version folder of each bucket, from one
-        aggregate over the log. One row per bucket reaches the driver, however
-        many units were merged."""
-        log = self._log()
-        if log is None:
-            return None, {}
-        rows = log.groupBy("bucket").agg(F.max("version").alias("version")).collect()
-        version = max(r.version for r in rows) if rows else None
-        return version, {r.bucket: r.version for r in rows if r.bucket is not None}
-
-    def version(self) -> int | None:
-        """Latest committed version, or None for an empty table."""
-        return self.state()[0]
-
-    def applied_units(self) -> DataFrame:
-        """Units already merged, as a table with one column ``unit``."""
-        log = self._log()
-        if log is None:
-            return self.spark.createDataFrame([], "unit string")
-        return log.select("unit").dropna().distinct()
-
-    def bucket_versions(self) -> dict[int, int]:
-        """For each bucket, the version folder holding its current rows."""
-        return self.state()[1]
-
-    def _path(self, version: int, bucket: int) -> str:
-        return f"{self.root}/v={version:08d}/{BUCKET}={bucket}"
-
-    def read_buckets(self, buckets: dict[int, int]) -> DataFrame | None:
-        if not buckets:
-            return None
-        return self.spark.read.parquet(*[self._path(v, b) for b, v in sorted(buckets.items())])
-
-    def read(self) -> DataFrame | None:
-        """The current table, or None when nothing was merged yet."""
-        return self.read_buckets(self.bucket_versions())
-
-    def merge(self, rows: DataFrame, units: list[str], unit_col: str | None = None) -> int | None:
-        """Merge the rows of ``units`` not yet applied; return the new version.
-
-        ``unit_col`` names the column telling which unit a row belongs to;
-        without it all of ``rows`` belongs to the single unit given.
-        """
-        current, latest = self.state()
-        applied = {r.unit for r in self.applied_units().where(F.col("unit").isin(units)).collect()}
-        pending = [u for u in units if u not in applied]
-        if not pending:
-            return current
-        if unit_col is not None:
-            rows = rows.where(F.col(unit_col).isin(pending)).drop(unit_col)
-        null_key = None
-        for k in self.keys:
-            null_key = F.col(k).isNull() if null_key is None else (null_key | F.col(k).isNull())
-        key_cols = [F.col(k) for k in self.keys]
-        rows = rows.where(~null_key).withColumn(BUCKET, self.bucket_of(key_cols)).persist()
-        try:
-            touched = sorted(r[0] for r in rows.select(BUCKET).distinct().collect())
-            new_version = 0 if current is None else current + 1
-            if touched:
-                old = self.read_buckets({b: latest[b] for b in touched if b in latest})
-                combined = rows
-                if old is not None:
-                    combined = old.withColumn(BUCKET, self.bucket_of(key_cols)).unionByName(rows)
-                # One task writes a whole bucket, so a bucket is one file.
-                (self.keep_best(combined).repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET)
-                     .parquet(f"{self.root}/v={new_version:08d}"))
-        finally:
-            rows.unpersist()
-        log = self.spark.createDataFrame(
-            [(new_version, u, None) for u in pending] + [(new_version, None, b) for b in touched],
-            "version int, unit string, bucket bigint").withColumn(
-            "block", F.lit(new_version // LOG_BLOCK))
-        log.coalesce(1).write.mode("append").partitionBy("block").parquet(f"{self.root}/{_LOG}")
-        if (new_version + 1) % LOG_BLOCK == 0:
-            # Consolidate: all units and each bucket's latest version. A stop
-            # before this write only means readers use an older one.
-            (self._log().groupBy("unit", "bucket").agg(F.max("version").alias("version"))
-                 .write.mode("overwrite").parquet(f"{self.root}/{_LOG_CHECKPOINTS}/upto={new_version}"))
-        return new_version
-
-
-def merge_in_order(table: KeyedTable, rows: DataFrame, unit_col: str,
-                   units_per_commit: int = UNITS_PER_COMMIT,
-                   stop_after: int | None = None) -> None:
-    """Apply every unit found in ``rows`` in ascending unit order.
-
-    Each commit takes the next ``units_per_commit`` units that the table lacks;
-    only their names reach the driver. ``stop_after`` ends the run after that
-    many commits, leaving the rest for a later run.
+    The files are noted after their rows are written. A run that was cut off is repeated
+    by the next one under the same number, so it neither loses nor repeats anything.
     """
-    ensure_checkpoint_dir(table.spark)
-    units = rows.select(F.col(unit_col).alias("unit")).dropna().distinct().checkpoint()
-    commits = 0
-    while stop_after is None or commits < stop_after:
-        missing = units.join(table.applied_units(), "unit", "left_anti")
-        batch = [r.unit for r in missing.orderBy("unit").limit(units_per_commit).collect()]
-        if not batch:
-            break
-        table.merge(rows, batch, unit_col)
-        commits += 1
+    new = unapplied(lines, table.root)
+    files = new.select("path").distinct()
+    if files.isEmpty():
+        return
+    last = read_batches(table.spark, table.root + "/files", FILES_SCHEMA).agg(F.max("batch")).first()[0]
+    batch = 0 if last is None else last + 1
+    table.add(parse(new), batch)
+    write_batch(files, table.root + "/files", batch)

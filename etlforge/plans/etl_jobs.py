@@ -26,11 +26,13 @@ TABLE_CONF = "spark.etlforge.table."
 NAME_COLUMNS = ["custfname", "custlname"]
 
 
-def _table(spark: SparkSession, default: str) -> str:
+def table_name(spark: SparkSession, default: str) -> str:
+    """The catalog table's name, which ``spark.etlforge.table.<default>`` can change."""
     return spark.conf.get(TABLE_CONF + default, None) or default
 
 
-def _out(spark: SparkSession, out_dir: str | None, job: str) -> str:
+def output_folder(spark: SparkSession, out_dir: str | None, job: str) -> str:
+    """The folder given, or the job's own in the shared output folder."""
     return (out_dir or output_root(spark) + "/" + job).rstrip("/")
 
 
@@ -48,14 +50,14 @@ def quarantine_customer_lines(spark: SparkSession, data_dir: str,
     beside the clean rows for inspection; returns the quarantined lines."""
     return _with_quarantine(spark, landing_table(spark, data_dir, "cust_lines"),
                             C.parse_customers, C.malformed_customer_lines,
-                            _out(spark, out_dir, "customers"))
+                            output_folder(spark, out_dir, "customers"))
 
 
 def quarantine_transaction_lines(spark: SparkSession, data_dir: str,
                                  out_dir: str | None = None) -> DataFrame:
     return _with_quarantine(spark, landing_table(spark, data_dir, "txn_lines"),
                             T.parse_transactions, T.malformed_transaction_lines,
-                            _out(spark, out_dir, "transactions"))
+                            output_folder(spark, out_dir, "transactions"))
 
 
 # -- masked and sampled exports --------------------------------------------
@@ -65,7 +67,7 @@ def masked_customer_names(spark: SparkSession, data_dir: str,
     """Parsed customers with both names replaced by their MD5 digests,
     written as headerless CSV."""
     masked = mask_md5(C.customer_rows(spark, data_dir), NAME_COLUMNS)
-    write_csv(masked, _out(spark, out_dir, "customers/masked_names"))
+    write_csv(masked, output_folder(spark, out_dir, "customers/masked_names"))
     return masked
 
 
@@ -77,7 +79,7 @@ def customer_sample_export(spark: SparkSession, data_dir: str,
                            out_dir: str | None = None) -> DataFrame:
     """The 20% analyst sample of enriched customers, written as headerless CSV."""
     sample = C.customer_sample(spark, data_dir)
-    write_csv(sample, _out(spark, out_dir, "customers/sample"))
+    write_csv(sample, output_folder(spark, out_dir, "customers/sample"))
     return sample
 
 
@@ -87,9 +89,9 @@ def customers_by_profession_table(spark: SparkSession, data_dir: str,
                                   out_dir: str | None = None) -> DataFrame:
     """Replace the catalog table of parsed customers partitioned by
     profession, then read the whole table back."""
-    name = _table(spark, "customers_by_profession")
+    name = table_name(spark, "customers_by_profession")
     write_catalog_table(C.customer_rows(spark, data_dir), name,
-                        path=_out(spark, out_dir, "tables/customers_by_profession"),
+                        path=output_folder(spark, out_dir, "tables/customers_by_profession"),
                         partition_by=["custprofession"])
     return read_catalog_table(spark, name)
 
@@ -134,7 +136,7 @@ def customer_etl_modular(spark: SparkSession, data_dir: str, out_dir: str | None
     Returns the age report.
     """
     as_of = run_as_of(spark, as_of)
-    out = _out(spark, out_dir, "customer_etl_modular")
+    out = output_folder(spark, out_dir, "customer_etl_modular")
     customers = keep(C.parse_customers(landing_table(spark, data_dir, "cust_lines")))
     enriched = keep(C.enrich_customers(C.cleanse_customers(C.dedup_by_age(customers)), as_of))
     report = C.age_report(enriched, drop_groups=["Children"])
@@ -144,7 +146,7 @@ def customer_etl_modular(spark: SparkSession, data_dir: str, out_dir: str | None
         txns = T.dedup_by_date_amount(T.parse_transactions(landing_table(spark, data_dir,
                                                                          "txn_lines")))
         write_json(T.join_customers_txns(customers, txns), out + "/customer_txns")
-        write_catalog_table(customers, _table(spark, "customers_by_profession"),
+        write_catalog_table(customers, table_name(spark, "customers_by_profession"),
                             path=out + "/customers_by_profession",
                             partition_by=["custprofession"])
         write_csv(mask_md5(customers, NAME_COLUMNS), out + "/masked_customers")
@@ -168,10 +170,10 @@ def customer_etl_inline(spark: SparkSession, data_dir: str, out_dir: str | None
     stripped from ages, two age bands. Writes the enriched customers to a
     catalog table and the adults' report as JSON lines; returns the report."""
     as_of = run_as_of(spark, as_of)
-    out = _out(spark, out_dir, "customer_etl_inline")
+    out = output_folder(spark, out_dir, "customer_etl_inline")
     enriched = C.enrich_customers_inline(
         C.dedup_by_id_age(C.parse_customers(landing_table(spark, data_dir, "cust_lines"))), as_of)
-    name = _table(spark, "enriched_customers_inline")
+    name = table_name(spark, "enriched_customers_inline")
     write_catalog_table(enriched, name, path=out + "/enriched_customers")
     # The report is aggregated from the table just written, not from the inputs.
     report = inline_report(read_catalog_table(spark, name))

@@ -1,8 +1,7 @@
-"""Keyed tables maintained by merging landing data unit by unit.
+"""Keyed tables maintained by merging landing files.
 
-Transactions and customers are merged file by file, transactions in the order of
-their drops (landing date folders). Both jobs can be rerun at any time: applied units
-are skipped and a stopped run resumes at the first unapplied one.
+Both jobs can be rerun at any time: files merged before are skipped, and a run that
+was cut off is made good by the next one.
 """
 
 from __future__ import annotations
@@ -12,76 +11,57 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from etlforge.operators.upsert import UNITS_PER_COMMIT, KeyedTable, merge_in_order, range_buckets
+from etlforge.operators.upsert import BestRows, merge_files
 from etlforge.plans import customers as C
 from etlforge.plans import transactions as T
 from etlforge.plans.inputs import landing_table
-from etlforge.schemas import CUSTOMER_SCHEMA
+from etlforge.schemas import CUSTOMER_SCHEMA, TRANSACTION_SCHEMA
 from etlforge.session import output_root
-from etlforge.sources.delimited import parse_delimited
-
-DROP_PATTERN = r"(^|/)([0-9]{4}-[0-9]{2}-[0-9]{2})/"
 
 
 def source_tag(data_dir: str) -> str:
     """A folder name for tables built from one landing folder, so tables of
-    different landing folders never share applied units."""
+    different landing folders never share files."""
     return re.sub(r"[^A-Za-z0-9]+", "_", data_dir).strip("_") or "default"
 
 
-def transaction_table(spark: SparkSession, root: str) -> KeyedTable:
-    # Transaction ids grow over time: ranges keep a day's drop (and its late
-    # corrections) in a few buckets, so a merge rewrites only those.
-    return KeyedTable(spark, root, ["txnid"], T.dedup_by_date_amount,
-                      bucket_of=range_buckets(T.TXN_IDS_PER_BUCKET))
+def _highest(schema, key: str, first: list[str]) -> list:
+    """Highest values of ``first``, ties by the other columns, null first."""
+    rest = [c for c in schema.fieldNames() if c not in (key, *first)]
+    return [F.desc_nulls_last(c) for c in first] + [F.asc_nulls_first(c) for c in rest]
+
+
+def transaction_table(spark: SparkSession, root: str) -> BestRows:
+    return BestRows(spark, root, TRANSACTION_SCHEMA, "txnid", _highest(TRANSACTION_SCHEMA, "txnid", ["dt", "amt"]))
 
 
-def customer_table(spark: SparkSession, root: str) -> KeyedTable:
-    return KeyedTable(spark, root, ["id"], C.dedup_by_age)
+def customer_table(spark: SparkSession, root: str) -> BestRows:
+    return BestRows(spark, root, CUSTOMER_SCHEMA, "id", _highest(CUSTOMER_SCHEMA, "id", ["custage"]))
 
 
-def merge_transaction_drops(spark: SparkSession, lines: DataFrame, root: str,
-                            files_per_commit: int = UNITS_PER_COMMIT,
-                            stop_after: int | None = None) -> KeyedTable:
-    """Merge every file found in ``lines`` into the keyed table at ``root``, in
-    the order of drop dates. Files are tracked one by one, so a file that comes
-    late to an old drop is merged too. A stopped run resumes after its last
-    commit. Lines with a null txnid are rejected."""
-    rows = T.parse_transactions(lines, keep=("path",)).withColumn(
-        "_file", F.concat_ws(" ", F.regexp_extract("path", DROP_PATTERN, 2), "path")).drop("path")
+def merge_transaction_drops(spark: SparkSession, lines: DataFrame, root: str) -> BestRows:
+    """Merge all new files into the table at ``root``, late files of old drops too.
+    Lines with a null txnid are rejected."""
     table = transaction_table(spark, root)
-    merge_in_order(table, rows, "_file", files_per_commit, stop_after)
+    merge_files(table, lines, T.parse_transactions)
     return table
 
 
-def merge_customer_files(spark: SparkSession, lines: DataFrame, root: str,
-                         files_per_commit: int = UNITS_PER_COMMIT,
-                         stop_after: int | None = None) -> KeyedTable:
-    """Merge every customer extract file into the keyed table at ``root``, in
-    path order, keeping the highest age per id. Null ids are rejected."""
-    rows = parse_delimited(lines, CUSTOMER_SCHEMA, ",", keep=("path",)).withColumnRenamed(
-        "path", "_file")
+def merge_customer_files(spark: SparkSession, lines: DataFrame, root: str) -> BestRows:
+    """Merge all new customer extracts into the table at ``root``, keeping the highest
+    age per id. Null ids are rejected."""
     table = customer_table(spark, root)
-    merge_in_order(table, rows, "_file", files_per_commit, stop_after)
+    merge_files(table, lines, C.parse_customers)
     return table
 
 
 def txn_upsert_by_id(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Merge all transaction drops into the txnid-keyed table; returns it."""
     root = root or output_root(spark) + "/tables/transactions_by_id/" + source_tag(data_dir)
-    table = merge_transaction_drops(spark, landing_table(spark, data_dir, "txn_lines"), root)
-    return _rows_or_empty(spark, table.read(), T.TRANSACTION_SCHEMA)
+    return merge_transaction_drops(spark, landing_table(spark, data_dir, "txn_lines"), root).read()
 
 
 def customer_upsert_by_id(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Merge all customer extract files into the id-keyed table; returns it."""
     root = root or output_root(spark) + "/tables/customers_by_id/" + source_tag(data_dir)
-    table = merge_customer_files(spark, landing_table(spark, data_dir, "cust_lines"), root)
-    return _rows_or_empty(spark, table.read(), CUSTOMER_SCHEMA)
-
-
-def _rows_or_empty(spark: SparkSession, rows: DataFrame | None, schema) -> DataFrame:
-    """The table's rows in schema order; an empty frame when nothing had a key."""
-    if rows is None:
-        return spark.createDataFrame([], schema)
-    return rows.select(*schema.fieldNames())
+    return merge_customer_files(spark, landing_table(spark, data_dir, "cust_lines"), root).read()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from etlforge.functions.dates import date_from_path
@@ -53,6 +53,27 @@ def quote_daily_prices(spark: SparkSession, data_dir: str) -> DataFrame:
         F.avg("price").alias("price_mean"))
 
 
+def daily_bars(quotes: DataFrame, mean_over: int = 20) -> DataFrame:
+    """Per exchange (in upper case), stock and day with a price: first, highest, lowest
+    and last price, the last day's close, the change on it and the mean close of the
+    latest ``mean_over`` bars. Days without a price are skipped."""
+    line = F.struct("path", "line_no")
+    bars = (quotes.where("price IS NOT NULL").groupBy(F.upper("exn").alias("exn"), "stock", date_from_path(F.col("path")).alias("day"))
+                  .agg(F.min_by("price", line).alias("open"), F.max("price").alias("high"), F.min("price").alias("low"),
+                       F.max_by("price", line).alias("close"), F.count(F.lit(1)).alias("quotes")))
+    # One bar for each day, so a stock's window is short however many quotes it has.
+    by_day = Window.partitionBy("exn", "stock").orderBy("day")
+    before = F.lag("close").over(by_day)
+    close, before_wide = F.col("close").cast("double"), before.cast("double")
+    return bars.select("*", before.alias("prev_close"), (close / F.nullif(before_wide, F.lit(0.0)) - 1).alias("change"),
+                       F.avg("close").over(by_day.rowsBetween(1 - mean_over, 0)).alias("avg_close"))
+
+
+def stock_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily price bars per stock with change and moving average."""
+    return daily_bars(parse_delimited(landing_table(spark, data_dir, "quote_lines"), QUOTE_SCHEMA, SEP, keep=("path", "line_no")))
+
+
 # -- reference SQL (DuckDB) ------------------------------------------------
 
 QUOTE_ROWS_SQL = """
@@ -88,3 +109,15 @@ FROM (SELECT path, NULLIF(f[1], '') AS exn, TRY_CAST(NULLIF(f[3], '') AS FLOAT)
      ) AS q
 GROUP BY 1, 2
 """
+
+STOCK_DAILY_BARS_SQL = """
+WITH q AS (SELECT path, line_no, upper(NULLIF(f[1], '')) AS exn, NULLIF(f[2], '') AS stock, TRY_CAST(NULLIF(f[3], '') AS FLOAT) AS price,
+                  CAST(try_strptime(regexp_extract(path, '(^|/)([0-9]{4}-[0-9]{2}-[0-9]{2})/', 2), '%Y-%m-%d') AS DATE) AS day
+           FROM (SELECT path, line_no, string_split(line, '~') AS f FROM quote_lines) AS s
+           WHERE len(f) = 3 AND regexp_full_match(f[3], '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?')),
+     bars AS (SELECT exn, stock, day, arg_min(price, (path, line_no)) AS open, max(price) AS high, min(price) AS low,
+                     arg_max(price, (path, line_no)) AS close, count(*) AS quotes FROM q GROUP BY ALL)
+SELECT *, lag(close) OVER w AS prev_close, CAST(close AS DOUBLE) / NULLIF(CAST(lag(close) OVER w AS DOUBLE), 0) - 1 AS change,
+       avg(close) OVER (w ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) AS avg_close
+FROM bars WINDOW w AS (PARTITION BY exn, stock ORDER BY day)
+"""

@@ -25,8 +25,6 @@ from etlforge.sources.delimited import (CORRUPT_COLUMN, line_pattern, malformed_
 from etlforge.sources.lines import lines_matching, lines_under
 
 TXN_COLUMNS = [f.name for f in TRANSACTION_SCHEMA.fields]
-# Transaction ids per bucket of the keyed transaction tables.
-TXN_IDS_PER_BUCKET = 1 << 16
 DEFAULT_DROP_GLOB = "landing/txns/*/*.csv"
 DEFAULT_DROP_FOLDERS = ["landing/txns/2024-01-*", "landing/txns/2024-02-*"]
 
@@ -181,6 +179,23 @@ def monthly_spend_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
                  .agg(F.count(F.lit(1)).alias("txn_count"), F.sum("amt").alias("total_amt")))
 
 
+def regional_sales_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions, customers and sales overall (level 0), per state (1), city (2) and
+    category in a city (3), each with its share of the row above it.
+
+    Repeats of a customer in one place and category are added up first, so the subtotals
+    are made from fewer rows and a busy customer is one row of each."""
+    places = ["state", "city", "category"]
+    by_customer = dedup_txns(spark, data_dir).groupBy(*places, "custid").agg(F.count(F.lit(1)).alias("n"), F.sum("amt").alias("amt"))
+    unused = F.grouping_id()  # one bit for each unused name
+    sums = by_customer.rollup(*places).agg(
+        unused.alias("_unused"), F.sum("n").alias("txn_count"), F.count_distinct("custid").alias("customers"), F.round(F.sum("amt"), 2).alias("total_amt"))
+    level = F.when(F.col("_unused") == 7, 0).when(F.col("_unused") == 3, 1).when(F.col("_unused") == 1, 2).otherwise(3)
+    sums = sums.withColumn("level", level)
+    above = Window.partitionBy("level", F.when(F.col("level") > 1, F.col("state")), F.when(F.col("level") > 2, F.col("city")))
+    return sums.select("level", *places, "txn_count", "customers", "total_amt", (F.col("txn_count") / F.sum("txn_count").over(above)).alias("share"))
+
+
 def txn_lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many days after its business date each line landed: lines per
     lateness in days, to size late-data allowances."""
@@ -349,12 +364,12 @@ WHERE t.custid IS NULL
 
 AMOUNT_RANGE_FILTER_SQL = f"SELECT * FROM ({DEDUP_TXNS_SQL}) AS t WHERE amt BETWEEN 0 AND 10000"
 
-_MDY = ("CASE WHEN regexp_full_match(dt, '[0-9]{2}-[0-9]{2}-[0-9]{4}') "
+MDY_SQL = ("CASE WHEN regexp_full_match(dt, '[0-9]{2}-[0-9]{2}-[0-9]{4}') "
         "THEN CAST(try_strptime(dt, '%m-%d-%Y') AS DATE) END")
 
 CUSTOMER_SPEND_TOTALS_SQL = f"""
 SELECT custid, count(*) AS txn_count, sum(amt) AS total_amt,
-       min({_MDY}) AS first_date, max({_MDY}) AS last_date
+       min({MDY_SQL}) AS first_date, max({MDY_SQL}) AS last_date
 FROM ({DEDUP_TXNS_SQL}) AS t WHERE custid IS NOT NULL GROUP BY custid
 """
 
@@ -375,13 +390,13 @@ GROUP BY e.custprofession, e.agegroup
 MONTHLY_SPEND_BY_CATEGORY_SQL = f"""
 SELECT CAST(date_trunc('month', d) AS DATE) AS month, category, count(*) AS txn_count,
        sum(amt) AS total_amt
-FROM (SELECT *, {_MDY} AS d FROM ({DEDUP_TXNS_SQL}) AS t) AS x
+FROM (SELECT *, {MDY_SQL} AS d FROM ({DEDUP_TXNS_SQL}) AS t) AS x
 WHERE d IS NOT NULL GROUP BY 1, 2
 """
 
 TXN_LATENESS_PROFILE_SQL = f"""
 SELECT CAST(date_diff('day', d, drop_date) AS INTEGER) AS lateness_days, count(*) AS line_count
-FROM (SELECT {_MDY} AS d,
+FROM (SELECT {MDY_SQL} AS d,
              CAST(try_strptime(regexp_extract(path, '(^|/)([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})/', 2),
                                '%Y-%m-%d') AS DATE) AS drop_date
       FROM ({PARSED_TRANSACTIONS_WITH_PATH_SQL}) AS p) AS x
@@ -396,6 +411,14 @@ SELECT txnid, dt, custid, amt, category, product, city, state, spendby FROM (
 WHERE rn = 1
 """
 
+TXN_STREAM_DAILY_SALES_SQL = f"""
+SELECT sale_date, category, count(*) AS txn_count, sum(amt) AS total_amt
+FROM (SELECT *, {MDY_SQL} AS sale_date, CAST(try_strptime(regexp_extract(path, '(^|/)([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})/', 2), '%Y-%m-%d') AS DATE) AS arrived
+      FROM (SELECT * FROM ({PARSED_TRANSACTIONS_WITH_PATH_SQL}) AS p WHERE txnid IS NOT NULL
+            QUALIFY row_number() OVER (PARTITION BY txnid ORDER BY regexp_extract(path, '(^|/)([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})/', 2), path, line_no) = 1) AS f) AS d
+WHERE date_diff('day', sale_date, arrived) <= 7 GROUP BY sale_date, category
+"""
+
 TXN_STREAM_SPEND_BY_STATE_SQL = f"""
 SELECT state, count(*) AS txn_count, sum(amt) AS total_amt
 FROM ({TXN_STREAM_DEDUP_SQL}) AS d GROUP BY state
@@ -429,3 +452,13 @@ FROM (SELECT path, f, {_TXN_VALID} AS ok,
       FROM (SELECT path, string_split(line, ',') AS f FROM txn_lines) AS s) AS x
 GROUP BY d
 """
+
+REGIONAL_SALES_REPORT_SQL = f"""
+WITH s AS (SELECT CAST(3 - grouping(state) - grouping(city) - grouping(category) AS INTEGER) AS level, state, city, category, count(*) AS txn_count,
+                  count(DISTINCT custid) AS customers, round(sum(amt), 2) AS total_amt
+           FROM ({DEDUP_TXNS_SQL}) AS t GROUP BY ROLLUP (state, city, category))
+SELECT a.*, a.txn_count / coalesce(b.txn_count, a.txn_count) AS share
+FROM s AS a LEFT JOIN s AS b ON b.level = a.level - 1 AND (a.level < 2 OR b.state IS NOT DISTINCT FROM a.state)
+                            AND (a.level < 3 OR b.city IS NOT DISTINCT FROM a.city)
+WHERE a.txn_count > 0
+"""

@@ -6,14 +6,14 @@ truncated uploads and are set aside with their paths.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from etlforge.plans.inputs import landing_table
 from etlforge.schemas import VISIT_SCHEMA_V1, VISIT_SCHEMA_V2
 from etlforge.sinks import write_parquet
 from etlforge.session import output_root
-from etlforge.sources.json_docs import invalid_documents, json_records
+from etlforge.sources.json_docs import invalid_documents, json_records, parsed_array
 
 
 def visit_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,6 +61,55 @@ def visit_records_merged_schema(spark: SparkSession, data_dir: str) -> DataFrame
         "id", "name", "ts", "pagevisit", "device")
 
 
+def page_transitions(records: DataFrame) -> DataFrame:
+    """How often visits move from page to page. Null stands for the outside: visits come
+    from there and leave to it. ``share`` is of all moves from the same page."""
+    pages = F.array_compact("pagevisit")
+    out = F.array(F.lit(None).cast("string"))
+    moves = records.where(F.size(pages) > 0).select(
+        F.inline(F.arrays_zip(F.concat(out, pages).alias("from_page"), F.concat(pages, out).alias("to_page"))))
+    counts = moves.groupBy("from_page", "to_page").agg(F.count(F.lit(1)).alias("moves"))
+    return counts.withColumn("share", F.col("moves") / F.sum("moves").over(Window.partitionBy("from_page")))
+
+
+def visit_page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How visitors move from page to page, where they enter and where they leave."""
+    return page_transitions(visitor_records(visit_documents(spark, data_dir)))
+
+
+FUNNEL = ("product", "cart", "checkout")
+
+
+def purchase_funnel(records: DataFrame, pages: tuple[str, ...] = FUNNEL) -> DataFrame:
+    """By month of a visitor's first record, how many reach each of ``pages`` in this order.
+
+    ``records`` has ``id``, ``path``, ``place`` (position in the document), ``ts`` and
+    ``pagevisit``. A step is reached at the first view of its page after the step before:
+    one aggregate per step finds it for all visitors, so no visitor's whole path is held.
+    """
+    timed = records.withColumn("ts", F.try_to_timestamp("ts")).dropna(subset=["id", "ts"])
+    first = F.trunc(F.to_utc_timestamp(F.min("ts"), F.current_timezone()), "month")
+    reached = timed.groupBy("id").agg(first.alias("first_month"))
+    views = timed.select("id", F.posexplode("pagevisit").alias("nth", "page"), F.struct("ts", "path", "place").alias("visit"))
+    views = views.where(F.col("page").isin(*pages)).select("id", "page", F.struct("visit.*", "nth").alias("at"))
+    for step, page in enumerate(pages, 1):
+        on_page = views.where(F.col("page") == page)
+        if step > 1:
+            on_page = on_page.join(before, "id").where(F.col("at") > F.col("after"))
+        before = on_page.groupBy("id").agg(F.min("at").alias("after"))
+        reached = reached.join(before.select("id", F.lit(1).alias(f"step_{step}")), "id", "left")
+    counts = reached.groupBy("first_month").agg(F.count(F.lit(1)).alias("all"), *[F.count(f"step_{n}").alias(f"n_{n}") for n in range(1, len(pages) + 1)])
+    steps = F.array(*[F.struct(F.lit(n).alias("step"), F.lit(p).alias("page"), F.col(f"n_{n}").alias("visitors")) for n, p in enumerate(pages, 1)])
+    return counts.select("first_month", "all", F.inline(steps)).select("first_month", "step", "page", "visitors", (F.col("visitors") / F.col("all")).alias("share"))
+
+
+def visitor_purchase_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many visitors get from product page to cart to checkout."""
+    docs = visit_documents(spark, data_dir)
+    records = F.posexplode(parsed_array(F.col("doc"), VISIT_SCHEMA_V2)).alias("place", "r")
+    return purchase_funnel(docs.select("path", records).select("path", "place", "r.*"))
+
+
 # -- reference SQL (DuckDB) ------------------------------------------------
 
 _RECORD_TYPE = ("'[{\"id\":\"BIGINT\",\"name\":\"VARCHAR\",\"ts\":\"VARCHAR\","
@@ -88,3 +137,9 @@ FROM (SELECT unnest(pagevisit) AS page FROM ({VISITOR_RECORDS_SQL}) AS v) AS p
 WHERE page IS NOT NULL
 GROUP BY page
 """
+
+VISIT_PAGE_TRANSITIONS_SQL = f"""
+WITH p AS (SELECT list_filter(pagevisit, lambda x: x IS NOT NULL) AS pages FROM ({VISITOR_RECORDS_SQL}) AS v),
+     moves AS (SELECT unnest(list_prepend(NULL, pages)) AS from_page, unnest(list_append(pages, NULL)) AS to_page FROM p WHERE len(pages) > 0)
+SELECT from_page, to_page, count(*) AS moves, count(*) / sum(count(*)) OVER (PARTITION BY from_page) AS share FROM moves GROUP BY from_page, to_page
+"""

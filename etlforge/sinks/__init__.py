@@ -29,10 +29,12 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite",
 
 def write_catalog_table(df: DataFrame, name: str, path: str | None = None,
                         partition_by: list[str] | None = None, mode: str = "overwrite",
-                        fmt: str = "parquet") -> None:
+                        fmt: str = "parquet", max_rows: int | None = None) -> None:
     """Replace a catalog table, optionally partitioned. With ``path`` the table
-    is external, stored in that shared folder."""
+    is external, stored in that shared folder. ``max_rows`` bounds the rows of a file."""
     writer = df.write.mode(mode).format(fmt)
+    if max_rows:
+        writer = writer.option("maxRecordsPerFile", max_rows)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if path:

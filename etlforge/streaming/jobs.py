@@ -15,7 +15,7 @@ from etlforge.functions.dates import date_from_path
 from etlforge.plans.inputs import landing_table
 from etlforge.plans.merges import source_tag
 from etlforge.session import output_root
-from etlforge.streaming import transactions, visits
+from etlforge.streaming import refunds, transactions, visits
 
 FILES_PER_TRIGGER = 200
 
@@ -35,11 +35,15 @@ def land_new_files(files: DataFrame, landing: str, partition_by: str | None = No
         files.repartition("path").write.mode("append").parquet(landing)
 
 
-def _transactions(spark: SparkSession, data_dir: str) -> str:
-    root = output_root(spark) + "/streams/transactions/" + source_tag(data_dir)
+def _land_transactions(spark: SparkSession, data_dir: str, landing: str) -> None:
     lines = landing_table(spark, data_dir, "txn_lines")
     dated = lines.withColumn("drop_date", F.coalesce(date_from_path(F.col("path")).cast("string"), F.lit("none")))
-    land_new_files(dated, root + "/landing", "drop_date")
+    land_new_files(dated, landing, "drop_date")
+
+
+def _transactions(spark: SparkSession, data_dir: str) -> str:
+    root = output_root(spark) + "/streams/transactions/" + source_tag(data_dir)
+    _land_transactions(spark, data_dir, root + "/landing")
     transactions.run_transaction_stream(spark, root + "/landing", root + "/state", max_files_per_trigger=FILES_PER_TRIGGER)
     return root + "/state"
 
@@ -54,6 +58,20 @@ def txn_stream_spend_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return transactions.spend_by_state(spark, _transactions(spark, data_dir))
 
 
+def txn_stream_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running sales per day and category; lines that come too late are set aside."""
+    return transactions.daily_sales(spark, _transactions(spark, data_dir))
+
+
+def refund_control_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Returns matched to their sales, and where more was refunded than paid."""
+    root = output_root(spark) + "/streams/refunds/" + source_tag(data_dir)
+    _land_transactions(spark, data_dir, root + "/landing_sales")
+    land_new_files(landing_table(spark, data_dir, "return_lines"), root + "/landing_returns")
+    refunds.run_refund_streams(spark, root + "/landing_sales", root + "/landing_returns", root + "/state")
+    return refunds.refund_control(spark, root + "/state")
+
+
 def visit_stream_page_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running number of visits of each page."""
     root = output_root(spark) + "/streams/visits/" + source_tag(data_dir)

@@ -1,113 +1,70 @@
-"""Transaction drops as a stream: first-arrival deduplication and running
-spend per state.
-
-The stream reads line tables (``path``, ``line_no``, ``line``) as they land.
-Each micro-batch is merged into a txnid-keyed table (see
-``etlforge.operators.upsert``) keeping, per txnid, the line that arrived
-first: the smallest (drop date, path, line number). Later corrections and
-repeats are ignored. Merging is keyed by the batch id, so a replayed batch
-is a no-op, and "first" is decided by the data, not by processing order,
-so files landing out of order still give the same table.
-
-Per-state totals are maintained incrementally: a batch aggregates only the
-buckets its merge rewrote (their new rows minus their old rows) and adds
-that delta to the previous totals, which hold one row per state. Totals are
-versioned with the table, so a restart never double counts.
+"""Transaction drops as a stream: first arrivals with running sales.
+
+The stream reads line tables (``path``, ``line_no``, ``line``) as they land. Of each
+txnid the line that arrived first counts: the smallest (drop date, path, line number).
+The data decide, not the order of processing, so files that land late or in another
+order give the same tables.
+
+Every micro-batch tells which rows became the first and which ones they replaced. Its
+share of each report is written in a folder of its own, under the batch's number, so a
+batch that runs again after a stop counts once. Readers add up the shares.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
-
-from etlforge.functions.dates import date_from_path
-from etlforge.operators.dedup import keep_first
-from etlforge.operators.upsert import KeyedTable, range_buckets
-from etlforge.plans.transactions import TXN_COLUMNS, TXN_IDS_PER_BUCKET, parse_transactions
-from etlforge.schemas import LINES_SCHEMA
-
-ARRIVAL = ["_drop", "path", "line_no"]
-_PARTS = ["txn_count", "amt_sum", "amt_count"]
-_PARTS_SCHEMA = "state string, txn_count bigint, amt_sum double, amt_count bigint"
-
-
-def _first_arrival(df: DataFrame) -> DataFrame:
-    order = [F.col(c).asc_nulls_last() for c in ARRIVAL] + \
-            [F.col(c).asc_nulls_first() for c in TXN_COLUMNS if c != "txnid"]
-    return keep_first(df, ["txnid"], order)
-
+from pyspark.sql import types as T
 
-def dedup_table(spark: SparkSession, root: str) -> KeyedTable:
-    return KeyedTable(spark, root + "/first_arrival", ["txnid"], _first_arrival,
-                      bucket_of=range_buckets(TXN_IDS_PER_BUCKET))
+from etlforge.functions.dates import date_from_path, mdy_date
+from etlforge.operators.upsert import SIGN, BestRows, read_batches, write_batch
+from etlforge.plans.transactions import TXN_COLUMNS, parse_transactions
+from etlforge.schemas import LINES_SCHEMA, TRANSACTION_SCHEMA
 
+MAX_LATE_DAYS = 7
 
-def _partials(rows: DataFrame, sign: int) -> DataFrame:
-    return rows.groupBy("state").agg(
-        (F.count(F.lit(1)) * sign).alias("txn_count"),
-        (F.coalesce(F.sum("amt"), F.lit(0.0)) * sign).alias("amt_sum"),
-        (F.count("amt") * sign).alias("amt_count"))
+_ARRIVAL = T.StructType().add("drop_date", "date").add("path", "string").add("line_no", "long")
+_SUMS = T.StructType().add("txn_count", "long").add("amt_sum", "double").add("amt_count", "long")
+_STATE = T.StructType().add("state", "string")
+_SALES = T.StructType().add("sale_date", "date").add("category", "string")
 
 
-def _combine(parts: DataFrame) -> DataFrame:
-    return (parts.groupBy("state").agg(*[F.sum(c).alias(c) for c in _PARTS])
-                 .where(F.col("txn_count") != 0))
+def first_arrivals(spark: SparkSession, root: str) -> BestRows:
+    """The deduplicated transactions, with their file and its drop date."""
+    order = [F.asc_nulls_last(c) for c in _ARRIVAL.fieldNames()] + [F.asc_nulls_first(c) for c in TXN_COLUMNS if c != "txnid"]
+    return BestRows(spark, root + "/first_arrivals", T.StructType(TRANSACTION_SCHEMA.fields + _ARRIVAL.fields), "txnid", order)
 
 
-def state_totals(rows: DataFrame) -> DataFrame:
-    """Transactions and spend per state (spend null when no amount is known)."""
-    return _present(_combine(_partials(rows, 1)))
+def in_time(max_late_days: int) -> Column:
+    """True for dated rows whose file came at most so many days after the date."""
+    late = F.datediff("drop_date", mdy_date(F.col("dt")))
+    return F.coalesce(late <= max_late_days, F.lit(False))
 
 
-def _present(parts: DataFrame) -> DataFrame:
-    return parts.select("state", F.col("txn_count").cast("bigint").alias("txn_count"),
-                        F.when(F.col("amt_count") > 0, F.col("amt_sum")).alias("total_amt"))
+def _shares(changes: DataFrame, keys: list[str]) -> DataFrame:
+    """A batch's share of the sums: what it added less what it took away."""
+    return changes.groupBy(*keys).agg(
+        F.sum(SIGN).alias("txn_count"), F.coalesce(F.sum(F.col("amt") * F.col(SIGN)), F.lit(0.0)).alias("amt_sum"),
+        F.coalesce(F.sum(F.when(F.col("amt").isNotNull(), F.col(SIGN))), F.lit(0)).cast("bigint").alias("amt_count"))
 
 
-def _totals_path(root: str, version: int) -> str:
-    return f"{root}/state_totals/v={version:08d}"
+def _totals(spark: SparkSession, path: str, keys: T.StructType) -> DataFrame:
+    shares = read_batches(spark, path, T.StructType(keys.fields + _SUMS.fields))
+    sums = shares.groupBy(*keys.fieldNames()).agg(*[F.sum(c).alias(c) for c in _SUMS.fieldNames()]).where("txn_count > 0")
+    return sums.select(*keys.fieldNames(), "txn_count", F.when(F.col("amt_count") > 0, F.col("amt_sum")).alias("total_amt"))
 
 
-def _read_parts(spark: SparkSession, root: str, version: int) -> DataFrame | None:
-    try:
-        return spark.read.parquet(_totals_path(root, version))
-    except AnalysisException:
-        return None
-
-
-def run_transaction_stream(spark: SparkSession, landing_dir: str, root: str,
-                           max_files_per_trigger: int | None = None,
-                           available_now: bool = True):
-    """Start (or resume) the stream from ``landing_dir``; state under ``root``."""
-    table = dedup_table(spark, root)
+def run_transaction_stream(spark: SparkSession, landing_dir: str, root: str, max_files_per_trigger: int | None = None,
+                           available_now: bool = True, max_late_days: int = MAX_LATE_DAYS):
+    """Start (or resume) the stream from ``landing_dir``; tables under ``root``. Give
+    the same ``max_late_days`` on every run."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        rows = (parse_transactions(batch, keep=("path", "line_no"))
-                .withColumn("_drop", date_from_path(F.col("path"))))
-        before_version, before = table.state()
-        version = table.merge(rows, [f"batch-{batch_id:012d}"])
-        if version is None or _read_parts(spark, root, version) is not None:
-            return
-        previous = _read_parts(spark, root, before_version) if before_version is not None else None
-        after = table.bucket_versions()
-        changed = {b: v for b, v in after.items() if before.get(b) != v}
-        if version == before_version or (previous is None and before_version is not None):
-            # A replayed batch whose totals were not written yet, or lost
-            # totals: rebuild them from the whole table once.
-            current = table.read()
-            pieces = [_partials(current, 1)] if current is not None else []
-        else:
-            pieces = [_partials(table.read_buckets(changed), 1)] if changed else []
-            old = table.read_buckets({b: before[b] for b in changed if b in before})
-            if old is not None:
-                pieces.append(_partials(old, -1))
-            if previous is not None:
-                pieces.append(previous)
-        parts = spark.createDataFrame([], _PARTS_SCHEMA)
-        for p in pieces:
-            parts = parts.unionByName(p)
-        _combine(parts).write.mode("overwrite").parquet(_totals_path(root, version))
+        rows = parse_transactions(batch, keep=("path", "line_no")).withColumn("drop_date", date_from_path(F.col("path")))
+        changes = first_arrivals(spark, root).add(rows, batch_id)
+        write_batch(_shares(changes, _STATE.fieldNames()), root + "/spend_by_state", batch_id)
+        counted = changes.where(in_time(max_late_days)).withColumn("sale_date", mdy_date(F.col("dt")))
+        write_batch(_shares(counted, _SALES.fieldNames()), root + "/daily_sales", batch_id)
 
     reader = spark.readStream.schema(LINES_SCHEMA).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
@@ -122,19 +79,20 @@ def run_transaction_stream(spark: SparkSession, landing_dir: str, root: str,
 
 
 def deduplicated(spark: SparkSession, root: str) -> DataFrame:
-    """The current first-arrival table."""
-    table = dedup_table(spark, root).read()
-    if table is None:
-        return spark.createDataFrame([], parse_transactions(
-            spark.createDataFrame([], LINES_SCHEMA)).schema)
-    return table.select(*TXN_COLUMNS)
+    """The first arriving line of every transaction so far."""
+    return first_arrivals(spark, root).read().select(*TXN_COLUMNS)
 
 
 def spend_by_state(spark: SparkSession, root: str) -> DataFrame:
-    """The totals of the latest merged version."""
-    table = dedup_table(spark, root)
-    version = table.version()
-    parts = _read_parts(spark, root, version) if version is not None else None
-    if parts is None:
-        return state_totals(deduplicated(spark, root))
-    return _present(parts)
+    """Transactions and spend per state so far (spend null when no amount is known)."""
+    return _totals(spark, root + "/spend_by_state", _STATE)
+
+
+def daily_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Transactions and sales per day and category so far, without those set aside."""
+    return _totals(spark, root + "/daily_sales", _SALES)
+
+
+def set_aside(spark: SparkSession, root: str, max_late_days: int = MAX_LATE_DAYS) -> DataFrame:
+    """Transactions that :func:`daily_sales` doesn't count: undated or too late."""
+    return first_arrivals(spark, root).read().where(~in_time(max_late_days)).select(*TXN_COLUMNS)

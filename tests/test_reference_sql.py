@@ -7,19 +7,30 @@ import duckdb
 import pytest
 
 from helpers import same_rows
+from etlforge.plans import customer_value as CV
 from etlforge.plans import customers as C
 from etlforge.plans import etl_jobs as E
+from etlforge.plans import history as H
 from etlforge.plans import merges as M
 from etlforge.plans import payroll as P
+from etlforge.plans import products as PR
 from etlforge.plans import quotes as Q
+from etlforge.plans import returns as R
 from etlforge.plans import transactions as T
 from etlforge.plans import videos as V
 from etlforge.plans import visits as W
+from etlforge.streaming import jobs as S
 
 TABLES = ["cust_lines", "txn_lines", "video_lines", "quote_lines", "visit_docs", "employees",
-          "dept_bonus", "phone_models", "installs"]
+          "dept_bonus", "phone_models", "installs", "return_lines"]
+
+
+def archived_rows(spark, data_dir):
+    return H.txn_monthly_archive(spark, data_dir).drop("file_count")
+
 
 CASES = [
+    (archived_rows, H.TXN_ARCHIVE_ROWS_SQL),
     (C.age_group_report, C.AGE_GROUP_REPORT_SQL),
     (C.parsed_customers, C.PARSED_CUSTOMERS_SQL),
     (C.customers_untyped, C.UNTYPED_CUSTOMERS_SQL),
@@ -45,6 +56,10 @@ CASES = [
     (E.masked_customer_names_sha2, C.MASKED_CUSTOMER_NAMES_SHA2_SQL),
     (E.customers_by_profession_table, C.PARSED_CUSTOMERS_SQL),
     (E.report_jdbc_roundtrip, C.AGE_GROUP_REPORT_SQL),
+    (S.txn_stream_dedup, T.TXN_STREAM_DEDUP_SQL),
+    (S.txn_stream_daily_sales, T.TXN_STREAM_DAILY_SALES_SQL),
+    (S.txn_stream_spend_by_state, T.TXN_STREAM_SPEND_BY_STATE_SQL),
+    (S.refund_control_stream, R.REFUND_CONTROL_SQL),
     (M.txn_upsert_by_id, T.TXN_UPSERT_BY_ID_SQL),
     (M.customer_upsert_by_id, C.CUSTOMER_UPSERT_BY_ID_SQL),
     (T.parsed_transactions, T.PARSED_TRANSACTIONS_SQL),
@@ -90,6 +105,18 @@ CASES = [
     (W.visit_json_load, W.VISIT_JSON_LOAD_SQL),
     (W.first_page_visit, W.FIRST_PAGE_VISIT_SQL),
     (W.visit_records_merged_schema, W.VISIT_RECORDS_MERGED_SCHEMA_SQL),
+    (W.visit_page_transitions, W.VISIT_PAGE_TRANSITIONS_SQL),
+    (Q.stock_daily_bars, Q.STOCK_DAILY_BARS_SQL),
+    (R.returns_evolving_schema, R.RETURNS_EVOLVING_SCHEMA_SQL),
+    (R.product_returns_report, R.PRODUCT_RETURNS_REPORT_SQL),
+    (T.regional_sales_report, T.REGIONAL_SALES_REPORT_SQL),
+    (CV.customer_statement, CV.CUSTOMER_STATEMENT_SQL),
+    (CV.customer_rfm_scores, CV.CUSTOMER_RFM_SCORES_SQL),
+    (CV.customer_cohort_retention, CV.CUSTOMER_COHORT_RETENTION_SQL),
+    (CV.customer_overview, CV.CUSTOMER_OVERVIEW_SQL),
+    (PR.product_affinity, PR.PRODUCT_AFFINITY_SQL),
+    (H.txn_history_table, H.TXN_HISTORY_TABLE_SQL),
+    (H.monthly_sales_restatement, H.MONTHLY_SALES_RESTATEMENT_SQL),
 ]
 
 DATASETS = ["sf0.001", "odd"]

@@ -4,17 +4,21 @@ import glob
 import os
 
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from helpers import same_rows
+from etlforge.operators import upsert
 from etlforge.plans import etl_jobs, merges
 from etlforge.plans.transactions import customer_txn_join, dedup_by_date_amount, parse_transactions
 from etlforge.schemas import VISIT_SCHEMA_V2
 from etlforge.sinks import write_csv, write_single_file
 from etlforge.sources.json_docs import invalid_documents, json_records
-from etlforge.streaming import jobs
+from etlforge.streaming import jobs, refunds
 from etlforge.streaming import transactions as txs
 from etlforge.streaming import visits as vs
 
+upsert_write = upsert.write_batch
+
 # Made-up transaction drops: a correction of txn 1 in a later drop, an exact
 # repeat, a leftover .tmp copy, a null txnid and a malformed line.
 DROPS = {
@@ -40,29 +44,33 @@ def expected_upsert(spark):
     return dedup_by_date_amount(parse_transactions(drop_lines(spark))).where("txnid IS NOT NULL")
 
 
-def test_upsert_resume_and_reapply(spark, scratch):
-    root = scratch + "/by_id"
-    lines = drop_lines(spark)
-    table = merges.merge_transaction_drops(spark, lines, root, files_per_commit=1, stop_after=1)
-    assert table.version() == 0
-    assert [r.unit for r in table.applied_units().collect()] == ["2024-01-01 landing/txns/2024-01-01/t-00.csv"]
-    merges.merge_transaction_drops(spark, lines, root, files_per_commit=1)
-    assert table.version() == 3  # one commit for each of four files
+def applied_files(spark, root):
+    return [tuple(r) for r in spark.read.parquet(root + "/files").orderBy("batch", "path").select("batch", "path").collect()]
+
+
+def test_upsert_resume_and_reapply(spark, scratch, monkeypatch):
+    root, lines, files = scratch + "/by_id", drop_lines(spark), sorted(DROPS)
+    merges.merge_transaction_drops(spark, drop_lines(spark, files[:1]), root)
+    # The next run is cut off after its rows are written, before its files are noted.
+    with monkeypatch.context() as cut:
+        cut.setattr(upsert, "write_batch", lambda df, path, *rest: None if path.endswith("/files") else upsert_write(df, path, *rest))
+        merges.merge_transaction_drops(spark, lines, root)
+    assert applied_files(spark, root) == [(0, files[0])]
+    table = merges.merge_transaction_drops(spark, lines, root)
+    assert applied_files(spark, root) == [(0, files[0])] + [(1, f) for f in files[1:]]
     first = table.read().collect()
     assert same_rows(first, expected_upsert(spark).collect())
     assert {r.txnid: r.amt for r in first}[1] == 7.5
     merges.merge_transaction_drops(spark, lines, root)
-    assert table.version() == 3  # one commit for each of four files
-    assert same_rows(table.read().collect(), first)
+    assert len(applied_files(spark, root)) == len(files) and same_rows(table.read().collect(), first)
 
 
 def test_upsert_does_not_depend_on_grouping(spark, scratch):
     one = merges.merge_transaction_drops(spark, drop_lines(spark), scratch + "/a")
-    assert one.version() == 0
-    later_first = merges.merge_transaction_drops(
-        spark, drop_lines(spark, ["landing/txns/2024-01-02/t-00.csv"]), scratch + "/b")
-    merges.merge_transaction_drops(spark, drop_lines(spark), later_first.root)
-    assert same_rows(one.read().collect(), later_first.read().collect())
+    for path in sorted(DROPS, reverse=True):
+        table = merges.merge_transaction_drops(spark, drop_lines(spark, [path]), scratch + "/b")
+    assert len({b for b, _ in applied_files(spark, table.root)}) == len(DROPS)
+    assert same_rows(one.read().collect(), table.read().collect())
 
 
 def _land(spark, landing, paths):
@@ -128,20 +136,17 @@ def test_modular_etl_writes_and_replaces_outputs(spark, data_root, scratch):
     assert all(r[1] is None or len(r[1]) == 32 for r in masked)
 
 
-def test_merge_rewrites_only_touched_buckets(spark, scratch):
-    from etlforge.operators.dedup import keep_highest
-    from etlforge.operators.upsert import KeyedTable, range_buckets
-    table = KeyedTable(spark, scratch + "/kt", ["k"], lambda df: keep_highest(df, ["k"], ["v"]),
-                       bucket_of=range_buckets(10))
-    rows = spark.createDataFrame(
-        [("a", 1, 1), ("a", 2, 1), ("b", 100, 1), ("b", 101, 1), ("c", 2, 5), ("c", None, 9)],
-        "u string, k int, v int")
-    table.merge(rows, ["a"], "u")
-    table.merge(rows, ["b"], "u")
-    assert table.bucket_versions() == {0: 0, 10: 1}
-    table.merge(rows, ["c"], "u")
-    assert table.bucket_versions() == {0: 2, 10: 1}
-    assert sorted(tuple(r) for r in table.read().collect()) == [(1, 1), (2, 5), (100, 1), (101, 1)]
+def test_batches_tell_what_they_changed(spark, scratch):
+    schema = StructType.fromDDL("k int, v int")
+    table = upsert.BestRows(spark, scratch + "/kt", schema, "k", [F.desc("v")])
+
+    def add(batch, *rows):
+        return sorted(map(tuple, table.add(spark.createDataFrame(rows, schema), batch).collect()))
+
+    assert add(0, (1, 1), (2, 1), (100_000, 1), (None, 9)) == [(1, 1, 1), (2, 1, 1), (100_000, 1, 1)]
+    changes = [(2, 1, -1), (2, 5, 1), (-7, 0, 1)]
+    assert add(1, (2, 5), (2, 4), (1, 1), (-7, 0)) == sorted(changes) == add(1, (2, 5), (2, 4), (1, 1), (-7, 0))
+    assert add(2) == [] and sorted(map(tuple, table.read().collect())) == [(-7, 0), (1, 1), (2, 5), (100_000, 1)]
 
 
 def test_stream_first_arrival_is_decided_by_the_data(spark, scratch):
@@ -169,21 +174,39 @@ def test_inline_etl_writes_table_and_report(spark, data_root, scratch):
     assert len(written) == len(report) and all(r.agegroup == "Adult" for r in report)
 
 
-def test_log_checkpoints_keep_the_table_exact(spark, scratch, monkeypatch):
-    from etlforge.operators import upsert
-    from etlforge.operators.dedup import keep_highest
-    monkeypatch.setattr(upsert, "LOG_BLOCK", 3)
-    table = upsert.KeyedTable(spark, scratch + "/kt", ["k"], lambda df: keep_highest(df, ["k"], ["v"]),
-                              bucket_of=upsert.range_buckets(4))
-    rows = spark.createDataFrame([(f"u{i:02d}", i % 9, i) for i in range(10)], "u string, k int, v int")
-    for i in range(10):
-        table.merge(rows, [f"u{i:02d}"], "u")
-    table.merge(rows, ["u03"], "u")
-    assert table.version() == 9
-    assert table.applied_units().count() == 10
-    assert os.path.isdir(scratch + "/kt/_commits_checkpoints/upto=8")
-    assert sorted(tuple(r) for r in table.read().collect()) == sorted(
-        (k, max(i for i in range(10) if i % 9 == k)) for k in range(9))
+def test_daily_sales_and_rows_set_aside_make_up_all_rows(spark, scratch):
+    landing, root = scratch + "/landing", scratch + "/state"
+    # Made-up drops: txn 1 first seems in time, then an earlier file shows it undated; txn 2 comes 8 days late.
+    drops = [("landing/txns/2024-01-09/a.csv", 1, "1,01-05-2024,1,5,C,P,X,S,cash"), ("landing/txns/2024-01-09/a.csv", 2, "2,01-01-2024,1,6,C,P,X,S,cash"),
+             ("landing/txns/2024-01-09/a.csv", 3, "3,01-02-2024,1,,C,P,X,S,cash"), ("landing/txns/2024-01-02/b.csv", 1, "1,,1,5,C,P,X,S,cash"),
+             ("landing/txns/2024-01-02/b.csv", 2, "4,01-20-2024,1,7,C,P,X,S,cash")]
+    for part in (drops[:3], drops[3:]):
+        spark.createDataFrame(part, "path string, line_no bigint, line string").coalesce(1).write.mode("append").parquet(landing)
+        txs.run_transaction_stream(spark, landing, root)
+    sales = sorted((str(r.sale_date), r.category, r.txn_count, r.total_amt) for r in txs.daily_sales(spark, root).collect())
+    assert sales == [("2024-01-02", "C", 1, None), ("2024-01-20", "C", 1, 7.0)]
+    assert sorted(r.txnid for r in txs.set_aside(spark, root).collect()) == [1, 2]
+    assert txs.deduplicated(spark, root).count() == 4
+
+
+def test_refunds_meet_sales_in_any_order(spark, scratch):
+    # Made-up feeds: a return before its sale, a corrected return and a return of an unknown sale.
+    head = "return_id,txnid,returned_on,reason,refund"
+    feeds = [("returns", "landing/returns/2024-01-01/r.csv", [head, "1,10,2024-01-01,x,9", "2,10,2024-01-01,x,3", "3,11,2024-01-01,x,"]),
+             ("sales", "landing/txns/2024-01-01/t.csv", ["10,01-01-2024,1,5,C,P,X,S,cash"]),
+             ("returns", "landing/returns/2024-01-08/r.csv", [head, "1,10,2024-01-01,x,4.5", "4,,2024-01-01,x,1"]),
+             ("sales", "landing/txns/2024-01-08/t.csv", ["10,01-02-2024,1,6,C,P,X,S,cash"])]
+    seen = []
+    for feed in ("sales", "returns"):
+        spark.createDataFrame([], "path string, line_no bigint, line string").write.parquet(f"{scratch}/{feed}")
+    for feed, path, lines in feeds:
+        spark.createDataFrame([(path, n + 1, x) for n, x in enumerate(lines)], "path string, line_no bigint, line string").coalesce(1).write.mode(
+            "append").parquet(f"{scratch}/{feed}")
+        refunds.run_refund_streams(spark, scratch + "/sales", scratch + "/returns", scratch + "/state")
+        seen.append([tuple(r) for r in refunds.refund_control(spark, scratch + "/state").orderBy("txnid").collect()])
+    unknown = (11, False, None, 1, None, None)
+    assert seen == [[(10, False, None, 2, 12.0, None), unknown], [(10, True, 5.0, 2, 12.0, 7.0), unknown],
+                    [(10, True, 5.0, 2, 7.5, 2.5), unknown], [(10, True, 6.0, 2, 7.5, 1.5), unknown]]
 
 
 def test_stream_survives_a_batch_of_only_malformed_lines(spark, scratch):
