@@ -3,194 +3,156 @@
 A fingerprint is an invertible Bloom lookup sketch: each distinct paragraph's
 64-bit digest is put into one cell of each of three tables; a cell keeps a
 count and the exclusive-or of its digests and of their checks. Subtracting two
-versions' sketches removes all paragraphs they share. What is left is peeled: a
+versions' fingerprints removes all paragraphs they share. What is left is peeled: a
 cell with one digest gives it away, and taking it out of the other tables frees
-further cells. Pairs of versions for which that gets stuck are compared again
-with larger sketches.
+further cells. Fingerprints are small and tell a few differences; versions that
+differ in more get stuck and are compared again with larger sketches.
 
-Sketches are kept as rows, one for each cell in use, so that Spark's compiled
-aggregates build, subtract and peel those of all documents together. Texts are
-shuffled once; all later steps work on digests.
+The larger sketches are kept as rows, one for each cell in use, so that Spark's compiled
+aggregates build, subtract and peel those of all documents together.
 
 A paragraph here is a line or, in lines of several sentences, a sentence.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from etlforge.llm.corpus import read_table
-from etlforge.session import ensure_checkpoint_dir
+from etlforge.llm.corpus import stored
 
 TABLES = 3
-# Cells of each table in the fingerprint itself.
-PRINT_CELLS = 8
-# Cells of each table for every digest that two versions may differ in; a
-# comparison that gets stuck is repeated with ``GROWTH`` times as many.
+# Cells of each table in a fingerprint.
+PRINT_CELLS = 6
+# Cells of each table for every paragraph of two versions that got stuck; each time
+# they get stuck again there are ``GROWTH`` times as many.
 CELLS_PER_DIGEST = 0.6
 GROWTH = 4
 # Peeling steps, each of one table.
 STEPS = 12
+# Sketches take several times the memory of their digests, so they get smaller partitions.
 PARTITIONS_FACTOR = 4
-# Row that counts the digests found.
-FOUND = -1
-KEY = ("part", "place", "pair")
-
-
-def _rows(**columns: list[Column]) -> Column:
-    """Explodes into rows with these columns, each given by its values."""
-    names = list(columns)
-    return F.inline(F.array(*(F.struct(*(v.alias(n) for n, v in zip(names, row))) for row in zip(*columns.values()))))
+# Hexadecimal digits of a cell's count, digests and checks in a fingerprint's text.
+_DIGITS = (8, 16, 16)
 
 
 def paragraphs(text: Column) -> Column:
-    """Digests of the text's distinct paragraphs."""
+    """Digests of the text's distinct paragraphs; none for null."""
     parts = F.filter(F.split(text, r"(?<=[.!?])[ \t]+|\n"), lambda p: p != "")
-    return F.array_distinct(F.transform(parts, lambda p: F.xxhash64(p)))
+    return F.coalesce(F.array_distinct(F.transform(parts, lambda p: F.xxhash64(p))), F.array().cast("array<bigint>"))
+
+
+def _cell(n: Column, keys: Column, checks: Column) -> Column:
+    return F.struct(n.cast("bigint").alias("n"), keys.cast("bigint").alias("keys"), checks.cast("bigint").alias("checks"))
+
+
+def _place(digest: Column, table: int, cells: Column) -> Column:
+    """The digest's cell in a table of this size; tables follow each other 2^40 apart."""
+    return F.pmod(F.xxhash64(digest, cells + table), cells) + (table << 40)
+
+
+def fingerprint(digests: Column) -> Column:
+    """The sketch of a text's paragraphs: an array of all its cells (n, keys, checks)."""
+    size, zero = F.lit(PRINT_CELLS).cast("bigint"), F.lit(0).cast("bigint")
+
+    def cell(table: int, number: int) -> Column:
+        here = F.filter(digests, lambda d: _place(d, table, size) == (table << 40) + number)
+        return _cell(F.size(here), F.aggregate(here, zero, lambda a, d: a.bitwiseXOR(d)),
+                     F.aggregate(here, zero, lambda a, d: a.bitwiseXOR(F.xxhash64(d))))
 
+    return F.array(*(cell(t, c) for t in range(TABLES) for c in range(PRINT_CELLS)))
 
-def _cell(digest: Column, table: int, cells: Column, attempt: int = 0) -> Column:
-    """The digest's cell in a table; tables follow each other 2^40 apart."""
-    return F.pmod(F.xxhash64(digest, F.lit(TABLES * attempt + table)), cells) + (table << 40)
 
+def as_text(sketch: Column) -> Column:
+    """A fingerprint as hexadecimal text, to be stored and compared later."""
+    def digits(value: Column, width: int) -> Column:
+        return F.substring(F.lpad(F.hex(value), 16, "0"), 17 - width, width)
 
-def print_cells(digest: Column) -> list[Column]:
-    """Aggregates over a text's digests: the content of each fingerprint cell."""
-    return [F.coalesce(F.bit_xor(F.when(_cell(digest, t, F.lit(PRINT_CELLS)) == (t << 40) + c, digest)), F.lit(0).cast("long"))
-            for t in range(TABLES) for c in range(PRINT_CELLS)]
+    return F.lower(F.array_join(F.transform(sketch, lambda c: F.concat(*(digits(c[f], w) for f, w in zip(("n", "keys", "checks"), _DIGITS)))), ""))
 
 
-def _subtracted(pairs: DataFrame, attempt: int) -> DataFrame:
-    """Cells of the first version's sketch minus the second's, for every pair."""
-    wanted = (F.size("a") + F.size("b")) * (CELLS_PER_DIGEST * GROWTH**attempt)
-    digests = (pairs.select(*KEY, F.greatest(F.ceil(wanted), F.lit(4)).cast("long").alias("cells"),
-                            _rows(n=[F.lit(1), F.lit(-1)], digests=[F.col("a"), F.col("b")]))
-               .select(*KEY, "cells", "n", F.explode("digests").alias("keys")).withColumn("checks", F.xxhash64("keys")))
-    places = F.array(*(_cell(F.col("keys"), t, F.col("cells"), attempt) for t in range(TABLES)))
-    return _summed(digests.select(*KEY, "cells", "n", "keys", "checks", F.explode(places).alias("cell")))
+def from_text(text: Column) -> Column:
+    """The fingerprint that :func:`as_text` wrote."""
+    def number(cell: Column, start: int, width: int) -> Column:
+        return F.conv(F.substring(text, cell * sum(_DIGITS) + start, F.lit(width)), 16, -10).cast("bigint")
 
+    return F.transform(F.sequence(F.lit(0), F.lit(TABLES * PRINT_CELLS - 1)), lambda c: _cell(number(c, 1, 8), number(c, 9, 16), number(c, 25, 16)))
 
-def _summed(rows: DataFrame) -> DataFrame:
+
+def _alone(n: Column, keys: Column, checks: Column) -> Column:
+    return (F.abs(n) == 1) & (F.xxhash64(keys) == checks)
+
+
+def _summed(rows: DataFrame, keys: list[str]) -> DataFrame:
     """Rows of the same cell added up; cells without content are left out."""
-    return rows.groupBy(*KEY, "cells", "cell").agg(
-        F.sum("n").alias("n"), F.bit_xor("keys").alias("keys"), F.bit_xor("checks").alias("checks")).where("n <> 0 or keys <> 0")
+    return rows.groupBy(*keys, "cells", "cell").agg(
+        F.sum("n").alias("n"), F.bit_xor("keys").alias("keys"), F.bit_xor("checks").alias("checks")).where("n <> 0 OR keys <> 0")
+
 
+def _peeled(rows: DataFrame, keys: list[str], table: int) -> DataFrame:
+    """Takes every digest that stands alone in a cell of this table out of the sketch.
+    A digest found is a row of its own, told by a negative cell number."""
+    alone = (F.shiftright("cell", 40) == table) & _alone(F.col("n"), F.col("keys"), F.col("checks"))
 
-def _peeled(rows: DataFrame, table: int, attempt: int) -> DataFrame:
-    """Takes every digest that stands alone in a cell of this table out of the sketch."""
-    alone = (F.shiftright("cell", 40) == table) & (F.abs("n") == 1) & (F.xxhash64("keys") == F.col("checks"))
+    def row(cell: Column, n: Column) -> Column:
+        return F.struct(cell.cast("bigint").alias("cell"), n.cast("bigint").alias("n"), "keys", "checks")
 
-    def row(cell: Column, n: Column, keys: Column, checks: Column) -> Column:
-        return F.struct(cell.cast("long").alias("cell"), n.cast("long").alias("n"), keys.cast("long").alias("keys"), checks.cast("long").alias("checks"))
+    taken = [row(_place(F.col("keys"), t, F.col("cells")), -F.col("n")) for t in range(TABLES) if t != table]
+    found = row(F.col("keys").bitwiseOR(F.lit(-(2**63))), F.col("n"))
+    return _summed(rows.select(*keys, "cells", F.inline(F.when(alone, F.array(found, *taken)).otherwise(F.array(row(F.col("cell"), F.col("n")))))), keys)
 
-    content = F.col("keys"), F.col("checks")
-    taken = [row(_cell(F.col("keys"), t, F.col("cells"), attempt), -F.col("n"), *content) for t in range(TABLES) if t != table]
-    found = row(F.lit(FOUND), F.lit(1), F.lit(0), F.lit(0))
-    return _summed(rows.select(*KEY, "cells", F.inline(F.when(alone, F.array(found, *taken)).otherwise(
-        F.array(row(F.col("cell"), F.col("n"), *content))))))
 
+def _told(sketches: DataFrame, keys: list[str], digests: bool) -> DataFrame:
+    """What subtracted sketches tell, and whether they got ``stuck``."""
+    for step in range(STEPS):
+        sketches = _peeled(sketches, keys, step % TABLES)
+    found = F.col("cell") < 0
+    first, second = F.when(found & (F.col("n") > 0), F.col("keys")), F.when(found & (F.col("n") < 0), F.col("keys"))
+    gather = F.collect_list if digests else F.count
+    return sketches.groupBy(*keys).agg(gather(first).alias("removed"), gather(second).alias("added"), F.max(~found).alias("stuck"))
 
-def count_differing(pairs: DataFrame) -> DataFrame:
-    """Rows (part, place, pair, ``differing``): how many digests are in only
-    one of the arrays ``a`` and ``b``. Pairs without a difference have no row.
 
-    ``part``, ``place`` and ``pair`` name a pair. Repeats what got stuck until
-    nothing does; each time the sketches are larger and hash differently.
+def differences(pairs: DataFrame, keys: list[str], digests: bool = True) -> DataFrame:
+    """``keys``, ``removed`` and ``added`` for each two versions that differ: the digests
+    that only the first or only the second has, or, without ``digests``, their numbers.
+
+    ``pairs`` has the versions' fingerprints ``first`` and ``second`` and their paragraphs'
+    digests ``a`` and ``b``. Fingerprints are subtracted and peeled. Only where that gets
+    stuck the digests are used: they are sketched anew, larger each time, until nothing
+    is left. ``keys`` have to name each pair once.
     """
-    solved, attempt, left = None, 0, pairs
+    named, keys = keys, [f"_key{i}" for i in range(len(keys))]
+    pairs = pairs.select(*(F.col(k).alias(k2) for k, k2 in zip(named, keys)), "first", "second", "a", "b")
+    less = F.zip_with("first", "second", lambda x, y: _cell(x["n"] - y["n"], x["keys"].bitwiseXOR(y["keys"]), x["checks"].bitwiseXOR(y["checks"])))
+    compared = pairs.withColumn("less", less).where(F.exists("less", lambda c: (c["n"] != 0) | (c["keys"] != 0)))
+    # Without any digest alone in its cell there is nothing to begin with.
+    begins = F.exists("less", lambda c: _alone(c["n"], c["keys"], c["checks"]))
+    cell = F.shiftleft(F.floor(F.col("at") / PRINT_CELLS), 40) + F.col("at") % PRINT_CELLS
+    cells = compared.where(begins).select(*keys, F.posexplode("less").alias("at", "c")).select(
+        *keys, F.lit(PRINT_CELLS).cast("bigint").alias("cells"), cell.alias("cell"), "c.*")
+    told = stored(_told(_summed(cells, keys), keys, digests))
+    solved = told.where("NOT stuck").drop("stuck")
+    left = compared.join(solved.select(*keys), keys, "left_anti").select(*keys, "a", "b")
+
+    parts = PARTITIONS_FACTOR * int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    attempt = 0
     while True:
-        rows = _subtracted(left, attempt)
-        for step in range(STEPS):
-            rows = _peeled(rows, step % TABLES, attempt)
-        stuck = F.count_if(F.col("cell") != FOUND)
-        result = rows.groupBy(*KEY).agg(F.max(F.when(F.col("cell") == FOUND, F.col("n"))).alias("differing"), stuck.alias("stuck")).checkpoint()
-        done = result.where("stuck = 0").drop("stuck")
-        solved = done if solved is None else solved.union(done)
-        again = result.where("stuck > 0").select(*KEY)
+        wanted = F.ceil((F.size("a") + F.size("b")) * (CELLS_PER_DIGEST * GROWTH**attempt))
+        versions = F.array(F.struct(F.lit(1).alias("n"), F.col("a").alias("digests")), F.struct(F.lit(-1).alias("n"), F.col("b").alias("digests")))
+        # Digests of a pair stay together, so all steps do without another shuffle.
+        digest = left.repartition(parts, *keys).select(*keys, F.greatest(wanted, F.lit(4)).cast("bigint").alias("cells"), F.inline(versions)).select(
+            *keys, "cells", "n", F.explode("digests").alias("keys"))
+        places = F.array(*(_place(F.col("keys"), t, F.col("cells")) for t in range(TABLES)))
+        rows = digest.select("*", F.xxhash64("keys").alias("checks"), F.explode(places).alias("cell"))
+        told = stored(_told(_summed(rows, keys), keys, digests))
+        solved = solved.unionByName(told.where("NOT stuck").drop("stuck"))
+        again = told.where("stuck").select(*keys)
         if again.isEmpty():
-            return solved
-        left, attempt = left.join(again, list(KEY), "left_semi"), attempt + 1
-
+            return solved.select(*(F.col(k2).alias(k) for k, k2 in zip(named, keys)), "removed", "added")
+        left, attempt = left.join(again, keys, "left_semi"), attempt + 1
 
-def with_next_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Rows (``id``, ``text``, ``next_text``, ``part``, ``place``): every text with
-    that of the next id, after the last id that of the first one. ``part`` and
-    ``place`` number the rows in the order of ids.
 
-    Ids are cut into ranges of about equal size. Each range also gets the first
-    row of the one after it, so the texts are shuffled once and every range is
-    ordered on its own. Rows with equal ids follow each other by their texts'
-    hashes; null ids come first. Null texts count as empty.
-    """
-    spark = docs.sparkSession
-    rows = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
-    ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    cuts = rows.agg(F.percentile_approx("id", [i / ranges for i in range(1, ranges)] or [0.5])).first()[0] or []
-    bounds = F.array(*(F.lit(c) for c in sorted(set(cuts)))).cast("array<bigint>")
-    part = F.when(F.col("id").isNull(), 0).otherwise(F.size(F.filter(bounds, lambda b: b < F.col("id"))))
-    # At most one row for each range.
-    firsts = rows.select("id", part.alias("part")).groupBy("part").agg(
-        F.min("id").alias("first"), F.count_if(F.col("id").isNull()).alias("nulls")).orderBy("part").collect()
-    before = {r["part"]: firsts[i - 1]["part"] for i, r in enumerate(firsts)}
-    if not firsts:
-        return rows.select("id", "text", F.col("text").alias("next_text"), F.lit(0).alias("part"), F.lit(0).alias("place"))
-    lead_in = F.lit(None).cast("int")
-    for r in firsts:
-        is_first = F.col("id").isNull() if r["nulls"] else F.col("id") == F.lit(r["first"])
-        lead_in = F.when((part == r["part"]) & is_first, before[r["part"]]).otherwise(lead_in)
-    places = F.array_compact(F.array(F.struct(part.alias("part"), F.lit(False).alias("copy")),
-                                     F.when(lead_in.isNotNull(), F.struct(lead_in.alias("part"), F.lit(True).alias("copy")))))
-    order = Window.partitionBy("part").orderBy("copy", "id", F.xxhash64("text"))
-    return (rows.select("*", F.inline(places)).withColumn("next_text", F.lead("text").over(order))
-            .withColumn("place", F.row_number().over(order)).where(~F.col("copy")).select("id", "text", "next_text", "part", "place"))
-
-
-def edited_fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Fingerprints of every document before and after an edit that replaces
-    its second half by the beginning of the next document.
-
-    ``near_edited`` and ``near_next`` tell how alike the document is to the
-    edited text and to the next document: the share of both versions'
-    paragraphs that they have in common, 1 for equal texts.
-    """
-    ensure_checkpoint_dir(docs.sparkSession)
-    n = F.length("text")
-    half = F.floor(n / 2).cast("int")
-    edited = F.concat(F.substring(F.col("text"), F.lit(1), n - half), F.substring(F.col("next_text"), F.lit(1), half))
-    rows = with_next_text(docs, id_col, text_col).withColumn("edited", edited)
-    versions = rows.select(
-        "id", "part", "place", n.cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
-        F.xxhash64("text").alias("hash"), F.xxhash64("edited").alias("edited_hash"),
-        paragraphs(F.col("text")).alias("own"), paragraphs(F.col("edited")).alias("new"), paragraphs(F.col("next_text")).alias("next")).checkpoint()
-    own, new, following = F.col("own"), F.col("new"), F.col("next")
-    # Digests of a document stay together, so sketches are made and peeled without
-    # another shuffle. Cells take several times the digests' memory: small partitions.
-    partitions = PARTITIONS_FACTOR * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    together = versions.select("part", "place", "own", "new", "next").repartition(partitions, "part", "place")
-    pairs = together.select("part", "place", _rows(pair=[F.lit(0), F.lit(1)], a=[own, own], b=[new, following]))
-    differing = count_differing(pairs).groupBy("part", "place").agg(
-        *(F.max(F.when(F.col("pair") == p, F.col("differing"))).alias(f"differing_{p}") for p in (0, 1)))
-    cells = versions.select("part", "place", _rows(version=[F.lit(0), F.lit(1)], digests=[own, new]))
-    sketches = (cells.select("part", "place", "version", F.explode_outer("digests").alias("digest"))
-                .groupBy("part", "place", "version").agg(*(c.alias(f"c{i}") for i, c in enumerate(print_cells(F.col("digest"))))))
-    text = F.concat(*(_hex(f"c{i}") for i in range(TABLES * PRINT_CELLS)))
-    prints = sketches.select("part", "place", "version", text.alias("sketch")).groupBy("part", "place").agg(
-        *(F.max(F.when(F.col("version") == v, F.col("sketch"))).alias(f"sketch_{v}") for v in (0, 1)))
-
-    def near(other: str, pair: int) -> Column:
-        total = F.size("own") + F.size(other)
-        return F.when(total == 0, 1.0).otherwise(1 - F.coalesce(f"differing_{pair}", F.lit(0)) / total)
-
-    return (versions.join(prints, ["part", "place"]).join(differing, ["part", "place"], "left").select(
-        F.col("id").alias(id_col), "n_chars", "edited_sha256", F.concat(_hex("hash"), "sketch_0").alias("fingerprint"),
-        F.concat(_hex("edited_hash"), "sketch_1").alias("edited_fingerprint"), near("new", 0).alias("near_edited"), near("next", 1).alias("near_next")))
-
-
-def _hex(number: str) -> Column:
-    return F.lpad(F.lower(F.hex(number)), 16, "0")
-
-
-def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`edited_fingerprints` of all documents."""
-    return edited_fingerprints(read_table(spark, data_dir, "documents"))
+def likeness(common_to: Column, differing: Column) -> Column:
+    """The share of both versions' paragraphs (their number is ``common_to``) that they
+    have in common; 1 for two texts without any."""
+    return F.when(common_to == 0, 1.0).otherwise(1 - F.coalesce(differing, F.lit(0)) / common_to)

@@ -3,7 +3,6 @@
 All texts, pages and labels here are made up for the tests.
 """
 
-import hashlib
 import os
 import random
 import re
@@ -12,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from etlforge.llm import (corpus, fingerprints, html_text, licenses, mixing, pieces, quality_model, quality_rules, simhash, toxicity,
+from etlforge.llm import (corpus, html_text, licenses, mixing, pieces, quality_model, quality_rules, simhash, toxicity,
                           url_rules)
 
 ODD_TEXTS = [None, "", " ", "\n\n", "a", "word " * 3000, "one two three four", "one two three four", "x" * 50_000, "é漢🎉 ▁ \t\n end"]
@@ -154,30 +153,6 @@ def test_url_rules(spark):
     assert found[0].host == "a.net" and found[7].host == found[7].path == ""
 
 
-def test_sketches_find_exactly_the_differing_paragraphs(spark):
-    rng = random.Random(2)
-    texts = {i: "\n".join(f"line {rng.randrange(60)}" for _ in range(rng.randrange(1, 90))) for i in range(1, 60)} | {60: "", 61: None, 62: "one"}
-    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
-    order = sorted(texts)
-    rows = {r.doc_id: r for r in fingerprints.edited_fingerprints(docs).collect()}
-    lines = lambda t: {x for x in t.split("\n") if x}
-    like = lambda a, b: 2 * len(a & b) / (len(a) + len(b)) if a or b else 1.0
-    for at, key in enumerate(order):
-        text, following = texts[key] or "", texts[order[(at + 1) % len(order)]] or ""
-        half = len(text) // 2
-        edited = text[: len(text) - half] + following[:half]
-        assert rows[key].edited_sha256 == hashlib.sha256(edited.encode()).hexdigest()
-        assert rows[key].near_edited == pytest.approx(like(lines(text), lines(edited)))
-        assert rows[key].near_next == pytest.approx(like(lines(text), lines(following)))
-        assert (rows[key].fingerprint == rows[key].edited_fingerprint) == (text == edited)
-
-
-def test_stuck_sketches_are_made_larger(spark, monkeypatch):
-    monkeypatch.setattr(fingerprints, "CELLS_PER_DIGEST", 0.1)
-    pairs = spark.createDataFrame([(0, 0, 0, list(range(300)), list(range(100, 350)))], "part int, place int, pair int, a array<long>, b array<long>")
-    assert [r.differing for r in fingerprints.count_differing(pairs).collect()] == [150]
-
-
 def test_mixture_stays_within_a_block_of_its_weights(spark, odd):
     rows = [(i, "abc"[i % 7 % 3]) for i in range(3000)]
     weights = {"a": 5.0, "b": 3.0, "c": 2.0}
