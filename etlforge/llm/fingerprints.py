@@ -23,7 +23,7 @@ from etlforge.llm.corpus import stored
 
 TABLES = 3
 # Cells of each table in a fingerprint.
-PRINT_CELLS = 6
+PRINT_CELLS = 4
 # Cells of each table for every paragraph of two versions that got stuck; each time
 # they get stuck again there are ``GROWTH`` times as many.
 CELLS_PER_DIGEST = 0.6
@@ -47,8 +47,9 @@ def _cell(n: Column, keys: Column, checks: Column) -> Column:
 
 
 def _place(digest: Column, table: int, cells: Column) -> Column:
-    """The digest's cell in a table of this size; tables follow each other 2^40 apart."""
-    return F.pmod(F.xxhash64(digest, cells + table), cells) + (table << 40)
+    """The digest's cell in a table of this size, from bits of its own for each table.
+    Tables follow each other 2^40 apart."""
+    return F.pmod(F.shiftrightunsigned(digest, 20 * table), cells) + (table << 40)
 
 
 def fingerprint(digests: Column) -> Column:
@@ -56,7 +57,7 @@ def fingerprint(digests: Column) -> Column:
     size, zero = F.lit(PRINT_CELLS).cast("bigint"), F.lit(0).cast("bigint")
 
     def cell(table: int, number: int) -> Column:
-        here = F.filter(digests, lambda d: _place(d, table, size) == (table << 40) + number)
+        here = F.filter(digests, lambda d: F.pmod(F.shiftrightunsigned(d, 20 * table), size) == number)
         return _cell(F.size(here), F.aggregate(here, zero, lambda a, d: a.bitwiseXOR(d)),
                      F.aggregate(here, zero, lambda a, d: a.bitwiseXOR(F.xxhash64(d))))
 
@@ -89,27 +90,30 @@ def _summed(rows: DataFrame, keys: list[str]) -> DataFrame:
         F.sum("n").alias("n"), F.bit_xor("keys").alias("keys"), F.bit_xor("checks").alias("checks")).where("n <> 0 OR keys <> 0")
 
 
-def _peeled(rows: DataFrame, keys: list[str], table: int) -> DataFrame:
+def _peeled(rows: DataFrame, keys: list[str], table: int, digests: bool) -> DataFrame:
     """Takes every digest that stands alone in a cell of this table out of the sketch.
-    A digest found is a row of its own, told by a negative cell number."""
+    Digests found are rows told by negative cell numbers: one for each or, without
+    ``digests``, one that counts those of each version."""
     alone = (F.shiftright("cell", 40) == table) & _alone(F.col("n"), F.col("keys"), F.col("checks"))
 
-    def row(cell: Column, n: Column) -> Column:
-        return F.struct(cell.cast("bigint").alias("cell"), n.cast("bigint").alias("n"), "keys", "checks")
+    def row(cell: Column, n: Column, keys=F.col("keys"), checks=F.col("checks")) -> Column:
+        return F.struct(cell.cast("bigint").alias("cell"), n.cast("bigint").alias("n"), keys.cast("bigint").alias("keys"), checks.cast("bigint").alias("checks"))
 
     taken = [row(_place(F.col("keys"), t, F.col("cells")), -F.col("n")) for t in range(TABLES) if t != table]
-    found = row(F.col("keys").bitwiseOR(F.lit(-(2**63))), F.col("n"))
+    zero = F.lit(0)
+    found = row(F.col("keys").bitwiseOR(F.lit(-(2**63))), F.col("n")) if digests else row(F.col("n") - 2, F.col("n"), zero, zero)
     return _summed(rows.select(*keys, "cells", F.inline(F.when(alone, F.array(found, *taken)).otherwise(F.array(row(F.col("cell"), F.col("n")))))), keys)
 
 
 def _told(sketches: DataFrame, keys: list[str], digests: bool) -> DataFrame:
     """What subtracted sketches tell, and whether they got ``stuck``."""
     for step in range(STEPS):
-        sketches = _peeled(sketches, keys, step % TABLES)
+        sketches = _peeled(sketches, keys, step % TABLES, digests)
     found = F.col("cell") < 0
-    first, second = F.when(found & (F.col("n") > 0), F.col("keys")), F.when(found & (F.col("n") < 0), F.col("keys"))
-    gather = F.collect_list if digests else F.count
-    return sketches.groupBy(*keys).agg(gather(first).alias("removed"), gather(second).alias("added"), F.max(~found).alias("stuck"))
+    first, second = found & (F.col("n") > 0), found & (F.col("n") < 0)
+    told = ([F.collect_list(F.when(c, F.col("keys"))) for c in (first, second)] if digests else
+            [F.coalesce(F.sum(F.when(c, F.abs("n"))), F.lit(0)) for c in (first, second)])
+    return sketches.groupBy(*keys).agg(told[0].alias("removed"), told[1].alias("added"), F.max(~found).alias("stuck"))
 
 
 def differences(pairs: DataFrame, keys: list[str], digests: bool = True) -> DataFrame:
