@@ -137,6 +137,15 @@ class Lattice:
         self.edge = np.zeros(places, np.int64)
         self.edge[end[group]] = group
 
+    def joined(self, other: Lattice) -> Lattice:
+        """The words of both; those of ``other`` are numbered after the own ones."""
+        both = object.__new__(Lattice)
+        places, edges = len(self.edge), len(self.piece)
+        for name, shift in (("first", places), ("last", places), ("previous", places), ("edge", edges), ("piece", 0), ("upto", 0)):
+            new = getattr(other, name)
+            setattr(both, name, np.concatenate([getattr(self, name), new + new.dtype.type(shift) if shift else new]))
+        return both
+
     @staticmethod
     def _edges(codes: np.ndarray, end: np.ndarray, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """First character, piece and length of every piece that fits. Where
@@ -148,7 +157,12 @@ class Lattice:
             fits = at + n <= end[at]
             at, code = at[fits], code[fits]
             code = code * _BASE + codes[at + n - 1]
-            slot = np.minimum(np.searchsorted(keys, code), len(keys) - 1)
+            if n == 1:  # characters are looked up by their codes
+                slots = np.zeros(int(keys[-1]) + 2, np.int32)
+                slots[keys.astype(np.int64)] = range(len(keys))
+                slot = slots[np.minimum(code, keys[-1] + np.uint64(1)).astype(np.int64)]
+            else:
+                slot = np.minimum(np.searchsorted(keys, code), len(keys) - 1)
             known = keys[slot] == code
             piece = np.where(known, ids[slot], np.int32(-1))
             if n == 1:
@@ -210,8 +224,9 @@ def _with_bytes(pieces: np.ndarray, byte_ids: np.ndarray) -> tuple[np.ndarray, n
 
 
 def segment(texts: list[str], seeds: np.ndarray, vocabulary: Vocabulary) -> Iterator[np.ndarray]:
-    """The sampled piece ids of every text; none for an empty one."""
-    at = 0
+    """The sampled piece ids of every text; none for an empty one. The lattices of the
+    first chunk's words are kept for those that follow, as many words come again."""
+    at, known, common = 0, {}, None
     while at < len(texts):
         until, size = at, 0
         while until < len(texts) and (until == at or size + len(texts[until]) <= CHUNK_CHARS):
@@ -223,7 +238,13 @@ def segment(texts: list[str], seeds: np.ndarray, vocabulary: Vocabulary) -> Iter
             words += own
             counts.append(len(own))
         if words:
-            index = {w: i for i, w in enumerate(dict.fromkeys(words))}
+            new = [w for w in dict.fromkeys(words) if w not in known]
+            index = known | {w: i for i, w in enumerate(new, len(known))}
+            lattice = Lattice(new, vocabulary)
+            if common is None:
+                known, common = index, lattice
+            else:
+                lattice = common.joined(lattice)
             word = np.fromiter(map(index.__getitem__, words), np.int64, len(words))
             del words
             length = np.fromiter(map(len, index), np.int64, len(index))[word]
@@ -232,7 +253,7 @@ def segment(texts: list[str], seeds: np.ndarray, vocabulary: Vocabulary) -> Iter
             texts_first = np.cumsum(counts) - counts
             row = np.repeat(np.arange(len(counts)), counts)
             offset -= offset[np.minimum(texts_first, len(offset) - 1)][row]
-            pieces, number = Lattice(list(index), vocabulary).sample(word, seeds[at:until][row] + offset.astype(np.uint64))
+            pieces, number = lattice.sample(word, seeds[at:until][row] + offset.astype(np.uint64))
             pieces, size = _with_bytes(pieces, vocabulary.byte_ids)
             upto = np.concatenate([[0], np.cumsum(size)])[np.concatenate([[0], np.cumsum(number)])]
             bounds = upto[np.concatenate([[0], np.cumsum(counts)])]
