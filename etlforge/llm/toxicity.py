@@ -14,8 +14,10 @@ A document's score comes from its most suspicious word.
 
 from __future__ import annotations
 
+import math
+import re
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import combinations
 
 import numpy as np
@@ -24,12 +26,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from etlforge.llm.corpus import byte_chunks, labelled_sample, read_table, utf8
+from etlforge.session import ensure_checkpoint_dir
 
 LETTERS = 4
 LONGEST_SPAN = 6
 DECAY = 0.6
 # Labelled documents that training uses for each label, at most.
 LABELLED_DOCS = 1500
+# Value of the likelihood ratio test from which a word counts as an insult. Where labels
+# are too few for it, less is enough.
+STANDS_OUT = 12
 INSULTS, OTHER_WORDS, LIKE_INSULTS, LANDMARKS = 1500, 15_000, 5000, 240
 
 # Offsets of a subsequence's letters after the first.
@@ -130,18 +136,33 @@ def word_values(stream: WordStream, table: np.ndarray) -> np.ndarray:
     return np.add.reduceat(sums, stream.words, dtype=np.float64) / _norms(stream.lengths)
 
 
+# Value of a text with a short insult: that of a word well inside the insults' side.
+SHORT_VALUE = 1.0
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
-    """``table``: value of each subsequence; ``slope`` and ``offset`` turn the
-    highest word value of a text into a probability."""
+    """``table``: value of each subsequence; ``short``: insults too short for the kernel,
+    found as they are; ``slope`` and ``offset`` turn the highest word value of a text into
+    a probability."""
 
     table: np.ndarray
+    short: tuple[bytes, ...] = ()
     slope: float = 1.0
     offset: float = 0.0
 
     def probability(self, peak: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(self.slope * peak + self.offset, -500, 500)))
 
+    def peaks(self, texts: pd.Series) -> np.ndarray:
+        """The highest word value of each text."""
+        letters = [letters_of(t) for t in texts]
+        peak = highest_values(letters, self.table)
+        if self.short:
+            found = re.compile(rb"(?<!\S)(?:" + b"|".join(map(re.escape, self.short)) + rb")(?!\S)").search
+            peak[[found(t) is not None for t in letters]] += SHORT_VALUE
+        return peak
+
 
 def highest_values(letters: Iterable[bytes], table: np.ndarray) -> np.ndarray:
     """The highest word value of each text, given by its letters; at least 0."""
@@ -230,23 +251,40 @@ def _newton(x: np.ndarray, y: np.ndarray, weight: np.ndarray, w: np.ndarray, ste
 
 
 def _distinct_words(texts: pd.Series) -> pd.Series:
-    """The text's words of four letters or more, each once."""
+    """The text's words of two letters or more, each once."""
     found = []
     for text in texts:
         (stream,) = list(word_stream([letters_of(text)]))
         raw = (stream.codes + 96).astype(np.uint8).tobytes()
-        found.append(sorted({raw[a : a + n].decode("latin-1") for a, n in zip(stream.words, stream.lengths) if n >= LETTERS}))
+        found.append(sorted({raw[a : a + n].decode("latin-1") for a, n in zip(stream.words, stream.lengths) if n > 1}))
     return pd.Series(found, dtype=object)
 
 
+def _fit_on_likely(bad: list[bytes], harmless: DataFrame) -> np.ndarray:
+    """The subsequence table learned from insults and harmless words (``word``, ``c``
+    documents)."""
+    others = _collected(harmless.orderBy(F.xxhash64("word"), "word").limit(OTHER_WORDS))
+    first = fit_words(bad, others)
+
+    @F.pandas_udf("double")
+    def value(batch: pd.Series) -> pd.Series:
+        return pd.Series(highest_values((w.encode("latin-1") for w in batch), first))
+
+    # Of all harmless words, those most like insults teach the final machine most.
+    like = _collected(harmless.orderBy(F.desc(value("word") * F.log1p("c")), "word").limit(LIKE_INSULTS))
+    return fit_words(bad, list(dict.fromkeys(like + others)))
+
+
 def train(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", per_label: int = LABELLED_DOCS) -> ToxicityModel | None:
     """Learn from at most ``per_label`` toxic and as many other documents.
 
     A word of the toxic ones counts as an insult if it occurs in them far more
     often than chance allows (a likelihood ratio test over documents); words of
     the others are its counterparts. Returns None where a label has no
-    documents or no word stands out.
+    documents or no word stands out: with one label missing there is nothing to learn,
+    and every score is 0.
     """
+    ensure_checkpoint_dir(docs.sparkSession)
     texts = labelled_sample(docs, labels, (F.col(label_col) > 0).cast("int"), per_label).checkpoint()
     seen = dict(texts.groupBy("label").count().collect())
     toxic, clean = seen.get(1, 0), seen.get(0, 0)
@@ -257,29 +295,28 @@ def train(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", per_labe
               .agg(F.sum("label").alias("t"), F.sum(1 - F.col("label")).alias("c")).checkpoint())
     share = (F.col("t") + F.col("c")) / (toxic + clean)
     ratio = 2 * (_information(F.col("t"), share * toxic) + _information(F.col("c"), share * clean))
-    insults = (counts.withColumn("ratio", ratio).where((F.col("ratio") > 24) & (F.col("t") * clean > 8 * F.col("c") * toxic))
+    # What a word reaches that a tenth of the toxic documents have and no other.
+    reachable = 2 * max(2, toxic / 10) * math.log((toxic + clean) / toxic)
+    # Short words are everywhere, so chance makes more of them stand out.
+    short = F.length("word") < LETTERS
+    least = F.when(short, 2).otherwise(1) * F.lit(min(STANDS_OUT, reachable) - 1e-9)
+    insults = (counts.withColumn("ratio", ratio).where((F.col("ratio") >= least) & (F.col("t") * clean > 8 * F.col("c") * toxic))
                .orderBy(F.desc("ratio"), "word").limit(INSULTS).select("word"))
-    harmless = counts.where("c > 0 and t <= 3 * c + 3")
-    bad = _collected(insults)
-    if not bad:
+    harmless = counts.where(~short & F.expr("c > 0 and t <= 3 * c + 3"))
+    found = _collected(insults)
+    bad, brief = [w for w in found if len(w) >= LETTERS], tuple(w for w in found if len(w) < LETTERS)
+    if not found:
         return None
-    others = _collected(harmless.orderBy(F.xxhash64("word"), "word").limit(OTHER_WORDS))
-    first = fit_words(bad, others)
-
-    @F.pandas_udf("double")
-    def value(batch: pd.Series) -> pd.Series:
-        return pd.Series(highest_values((w.encode("latin-1") for w in batch), first))
-
-    # Of all harmless words, those most like insults teach the final machine most.
-    like = _collected(harmless.orderBy(F.desc(value("word") * F.log1p("c")), "word").limit(LIKE_INSULTS))
-    table = fit_words(bad, list(dict.fromkeys(like + others)))
+    table = _fit_on_likely(bad, harmless) if bad else np.zeros(1 << (5 * LETTERS), np.float32)
+    model = ToxicityModel(table, brief)
 
     @F.pandas_udf("double")
     def peak(batch: pd.Series) -> pd.Series:
-        return pd.Series(highest_values(map(letters_of, batch), table))
+        return pd.Series(model.peaks(batch))
 
     rows = texts.select("label", peak("text").alias("peak")).toPandas()
-    return ToxicityModel(table, *_calibrate(rows["peak"].to_numpy(), rows["label"].to_numpy()))
+    slope, offset = _calibrate(rows["peak"].to_numpy(), rows["label"].to_numpy())
+    return replace(model, slope=slope, offset=offset)
 
 
 def _collected(words: DataFrame) -> list[bytes]:
@@ -315,7 +352,7 @@ def score(docs: DataFrame, model: ToxicityModel | None, text_col: str = "text",
     @F.pandas_udf("double")
     def toxicity(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
-            yield pd.Series(model.probability(highest_values(map(letters_of, texts), model.table)))
+            yield pd.Series(model.probability(model.peaks(texts)))
 
     # Marked so that a filter on the result does not evaluate it a second time.
     return docs.withColumn(out, toxicity.asNondeterministic()(F.col(text_col)))
