@@ -45,9 +45,9 @@ def _joined(parts: list[bytes], gap: bytes) -> tuple[bytes, np.ndarray]:
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: Column, limit: int,
-                    id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                    id_col: str = "doc_id", text_col: str = "text", most: int | None = None) -> DataFrame:
     """Texts with their labels (id, text, label), at most ``limit`` for each
-    label value.
+    label value and ``most`` in all, shared out evenly among the values.
 
     The labelled ids are chosen by a hash, so every run takes the same ones,
     and only they are sent to the tasks that read the texts. Rows with a null
@@ -55,7 +55,10 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: Column, limit: in
     """
     known = labels.select(F.col(id_col).alias("id"), label.alias("label")).dropna().distinct()
     nth = F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64("id"), "id"))
-    chosen = known.withColumn("nth", nth).where(F.col("nth") <= limit).drop("nth")
+    chosen = known.withColumn("nth", nth).where(F.col("nth") <= limit)
+    if most is not None:
+        chosen = chosen.orderBy("nth", F.xxhash64("id"), "id", "label").limit(most)
+    chosen = chosen.drop("nth")
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     return texts.join(F.broadcast(chosen), "id")
 

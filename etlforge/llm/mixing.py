@@ -8,7 +8,8 @@ is less than one block away from its share.
 
 Windows follow from the exact weights over all blocks, so no rounding adds up.
 The driver schedules blocks, not documents: it needs only the sources' sizes,
-and takes about four seconds for a million blocks. When a source is used up its
+and takes about four seconds for a million blocks. Blocks of very large corpora hold more
+documents, so that there are never more than :data:`MOST_BLOCKS`. When a source is used up its
 slots stay empty and the others keep their proportions; no document is dropped.
 """
 
@@ -27,7 +28,9 @@ from pyspark.sql import functions as F
 
 from etlforge.llm.corpus import read_table
 
+# Documents of a block, unless that makes more blocks than the driver should schedule.
 BLOCK_DOCS = 8
+MOST_BLOCKS = 2_000_000
 # Default weights are document counts to this power: small sources get more than their share.
 FLATTENING = 0.7
 
@@ -105,11 +108,12 @@ def _numbered(docs: DataFrame, source_col: str, id_col: str) -> DataFrame:
 
 
 def schedule(docs: DataFrame, weights: Mapping[str | None, float] | None = None, source_col: str = "source",
-             id_col: str = "doc_id", block_docs: int = BLOCK_DOCS, out: str = "mix") -> DataFrame:
+             id_col: str = "doc_id", block_docs: int = BLOCK_DOCS, out: str = "mix", most_blocks: int = MOST_BLOCKS) -> DataFrame:
     """All rows and columns of ``docs`` and a struct ``out``: ``block`` (number
     in its source), ``release``, ``deadline`` and ``slot`` of the block, and the
     row's ``position`` in the mixture; positions are unique but leave gaps.
 
+    Blocks hold ``block_docs`` documents, or more where that would make over ``most_blocks``.
     Without ``weights``, :func:`natural_weights`. Null is a source like any
     other. Every source needs a weight above zero; rows of others would have no
     place, so they are an error. A column already named ``out`` is replaced.
@@ -118,6 +122,8 @@ def schedule(docs: DataFrame, weights: Mapping[str | None, float] | None = None,
     if not sizes:
         return docs.withColumn(out, F.lit(None).cast("struct<block:bigint,release:bigint,deadline:bigint,slot:bigint,position:bigint>"))
     weights = {s: float(n) ** FLATTENING for s, n in sizes.items()} if weights is None else weights
+    # Each source may end with a block that isn't full.
+    block_docs = max(block_docs, -(-sum(sizes.values()) // max(1, most_blocks - len(sizes))))
     missing = [s for s in sizes if not weights.get(s, 0) > 0]
     if missing:
         raise ValueError(f"no weight for sources {missing}")

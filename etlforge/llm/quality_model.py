@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 from etlforge.llm.corpus import byte_chunks, labelled_sample, read_table, utf8
 
 HASH_BITS = 12
-# Rated documents that a fit uses for each grade, at most.
+# Rated documents that a fit uses at most: for each grade, and in all. Each takes the driver 16 KB.
 RATED_PER_GRADE = 1500
+RATED_DOCS = 3000
 STEPS = 150
 # Trigrams added to a text's count, so that few trigrams weigh little.
 PRIOR_TRIGRAMS = 60
@@ -36,7 +37,7 @@ MIN_PROBABILITY = 0.5
 class OrdinalModel:
     """``grades`` in ascending order, one threshold between neighbours."""
 
-    grades: tuple[int, ...]
+    grades: tuple[float, ...]
     weights: np.ndarray
     repeat_weight: float
     thresholds: np.ndarray
@@ -126,26 +127,28 @@ def fit(features: np.ndarray, grades: np.ndarray, steps: int = STEPS, decay: flo
     w = params[:width] * scale / np.sqrt(width)
     cuts = params[width:]
     thresholds = np.cumsum(np.append(cuts[:1], np.exp(cuts[1:])))
-    return OrdinalModel(tuple(int(g) for g in levels), w[:-1].astype(np.float32), float(w[-1]), thresholds)
+    return OrdinalModel(tuple(float(g) for g in levels), w[:-1].astype(np.float32), float(w[-1]), thresholds)
 
 
-def train(docs: DataFrame, ratings: DataFrame, grade_col: str = "quality", per_grade: int = RATED_PER_GRADE) -> OrdinalModel | None:
-    """Fit on at most ``per_grade`` rated documents of each grade; None where
-    fewer than two grades have documents."""
+def train(docs: DataFrame, ratings: DataFrame, grade_col: str = "quality", per_grade: int = RATED_PER_GRADE,
+          most: int = RATED_DOCS) -> OrdinalModel | None:
+    """Fit on at most ``per_grade`` rated documents of each grade and ``most`` in all.
+    Grades are any numbers. None where fewer than two of them have documents."""
 
     # As bytes, which the driver takes without a Python object for every number.
     @F.pandas_udf("binary")
     def features(texts: pd.Series) -> pd.Series:
         return pd.Series([x.tobytes() for x in text_features(texts)], dtype=object)
 
-    rated = labelled_sample(docs, ratings, F.col(grade_col), per_grade)
+    number = F.col(grade_col).cast("double")
+    rated = labelled_sample(docs, ratings, number, per_grade, most=most)
     rows = rated.select("label", features("text")).collect()
     grades = np.array([r[0] for r in rows])
     if len(np.unique(grades)) < 2:
         return None
     model = fit(np.frombuffer(b"".join(r[1] for r in rows), np.float32).reshape(len(rows), -1), grades)
     # The sample has about as many documents of every grade; the ratings don't.
-    counts = dict(ratings.groupBy(grade_col).count().where(F.col(grade_col).isin(*model.grades)).collect())
+    counts = dict(ratings.groupBy(number.alias("grade")).count().where(F.col("grade").isin(*model.grades)).collect())
     rated_share = _odds_above([counts[g] for g in model.grades])
     sample_share = _odds_above([int((grades == g).sum()) for g in model.grades])
     return replace(model, thresholds=np.maximum.accumulate(model.thresholds + sample_share - rated_share))
@@ -157,7 +160,7 @@ def _odds_above(counts: list[int]) -> np.ndarray:
     return np.log((sum(counts) - up_to) / up_to)
 
 
-def grade(docs: DataFrame, model: OrdinalModel | None, wanted: int | None = None, text_col: str = "text",
+def grade(docs: DataFrame, model: OrdinalModel | None, wanted: float | None = None, text_col: str = "text",
           out: str = "rating") -> DataFrame:
     """All columns of ``docs`` and a struct ``out`` of ``expected_grade`` and
     ``tail_probability``, that of reaching the grade ``wanted`` (by default

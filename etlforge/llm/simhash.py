@@ -260,8 +260,8 @@ def keep_one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     smallest id stays, with all its columns. Of repeated rows one stays. Rows
     with a null id stay: nothing tells them apart from their group."""
     groups = near_duplicates(docs, id_col, text_col, shingle_words, max_bits)
-    gone = groups.where(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias("gone_id")).distinct()
-    left = docs.join(gone, docs[id_col] == F.col("gone_id"), "left_anti")
+    gone = groups.where(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias("id that goes")).distinct()
+    left = docs.join(gone, docs[id_col] == F.col("id that goes"), "left_anti")
     # Null ids are spread over windows of their own.
     spread = F.when(F.col(id_col).isNull(), F.monotonically_increasing_id())
     order = Window.partitionBy(id_col, "copy of").orderBy(id_col)

@@ -164,6 +164,8 @@ def test_mixture_stays_within_a_block_of_its_weights(spark, odd):
         for source, weight in weights.items():
             served = len({r.slot for r in mix if r.source == source and r.slot <= slot})
             assert abs(served - weight / 10 * (slot + 1)) < 1
+    few = mixing.schedule(docs, weights, most_blocks=50).select("source", "doc_id", "mix.*").collect()
+    assert len({r.position for r in few}) == len(rows) and len({r.slot for r in few}) <= 50 and all(r.release <= r.slot < r.deadline for r in few)
     ordered = mixing.in_mixed_order(odd)
     assert ordered.columns == odd.columns and ordered.count() == odd.count() and mixing.in_mixed_order(odd.limit(0)).count() == 0
 
@@ -196,6 +198,28 @@ def test_tokenized_documents_keep_the_order_of_the_mixture(spark, odd, scratch):
     assert None not in places and len(set(places)) == odd.count()
 
 
+def test_grades_of_any_number_and_bounded_samples(spark):
+    rng = random.Random(4)
+    rows = [(i, prose(rng, extra=["dreadful"] * (10 - i % 9)), i % 9 / 2) for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, stars double")
+    sample = corpus.labelled_sample(docs, docs, F.col("stars"), 50, most=45).groupBy("label").count().collect()
+    assert len(sample) == 9 and {r["count"] for r in sample} == {5}
+    model = quality_model.train(docs, docs, "stars", most=450)
+    assert model.grades == tuple(n / 2 for n in range(9))
+    rated = quality_model.grade(docs, model).select("stars", "rating.expected_grade").collect()
+    assert np.corrcoef([r.stars for r in rated], [r.expected_grade for r in rated])[0, 1] > 0.8
+    assert quality_model.train(docs.limit(0), docs, "stars") is None
+
+
+def test_clashing_names_and_empty_tables(spark, odd):
+    clash = odd.withColumns({n: F.lit("mine") for n in ("gone_id", "component_id", "fingerprint", "label", "id", "mix", "position", "licenses")})
+    assert simhash.keep_one_per_group(clash).columns == clash.columns
+    assert "label" in quality_model.select_good(clash, None).columns and mixing.in_mixed_order(clash).columns == clash.columns
+    assert licenses.scan(clash).count() == clash.count()
+    none = odd.limit(0)
+    assert quality_rules.apply_rules(none).count() == pieces.encode_documents(none).count() == quality_model.grade(none, None).count() == 0
+
+
 def test_models_on_held_out_documents(spark, odd):
     rng = random.Random(1)
     insults, rows = ["fleebnit", "grotzel"], []
