@@ -1,11 +1,12 @@
 """License scan by a positional index of rare words.
 
-Every license template is a list of words with phrases that must occur. The
-index holds, for the rarest words of all templates, their places in each
-template; rarity is measured over the scanned documents. A document's rare
-words are looked up, and each hit proposes where the template would start. A
-start proposed by enough rare words is compared word by word, and the label is
-given only if the template's key phrases stand there.
+Every license template is a list of words with phrases that must occur. An index
+holds the places of its words, and how many of the scanned documents have each. For a
+template that shares most of its words with a document, the rarest shared ones are
+looked up. Their places in both propose where the template would start; the proposals
+may drift a little, as words may be added or missing. Where enough of them agree, the
+words are aligned, and the label is given only if the template's key phrases stand
+there. Of finds in the same place the closest wording counts.
 
 Short phrases (``PHRASES``) are templates too: all their words must match, and
 every place is reported.
@@ -14,9 +15,11 @@ every place is reported.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from difflib import SequenceMatcher
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -40,6 +43,19 @@ TEMPLATES = [
     ("gpl-3", "This work is licensed under the GNU General Public License, version 3", ["gnu general public license version 3"]),
     ("gpl-3", "under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 "
               "of the License", ["gnu general public license", "version 3"]),
+    ("gpl-2", "under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 "
+              "of the License", ["gnu general public license", "version 2"]),
+    ("lgpl-2.1", "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either "
+                 "version 2.1 of the License", ["gnu lesser general public license", "version 2 1"]),
+    ("lgpl-3", "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either "
+               "version 3 of the License", ["gnu lesser general public license", "version 3"]),
+    ("agpl-3", "under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either "
+               "version 3 of the License", ["gnu affero general public license", "version 3"]),
+    ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License",
+     ["creative commons attribution", "international"]),
+    ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+     ["permission to use copy modify", "is hereby granted"]),
+    ("unlicense", "This is free and unencumbered software released into the public domain", ["free and unencumbered software", "public domain"]),
     ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
             "following conditions are met", ["source and binary forms", "conditions are met"]),
     ("cc-by-sa", "This work is licensed under a Creative Commons Attribution ShareAlike", ["creative commons attribution sharealike"]),
@@ -48,8 +64,10 @@ TEMPLATES = [
 ]
 
 # Rare words that a template is found by, and the share of its words that must match.
-ANCHORS = 4
+ANCHORS = 6
 MIN_MATCH = 0.8
+# Words added or missing between rare words that still count as one place.
+DRIFT = 3
 
 _SPLIT = bytes(c if 48 <= c <= 57 or 97 <= c <= 122 or c >= 128 else 32 for c in range(256))
 
@@ -78,46 +96,73 @@ def all_templates() -> list[Template]:
             + [Template.of(*t) for t in TEMPLATES])
 
 
+def _phrase(words: tuple[bytes, ...]) -> re.Pattern[bytes]:
+    """The words one after the other, with at most one more between two of them."""
+    return re.compile(b" " + rb" (?:\S+ )?".join(map(re.escape, words)) + b" ")
+
+
 class RareWordIndex:
-    """Places of every template's rarest words."""
+    """Places of every template's words, rarest first."""
 
     def __init__(self, templates: list[Template], documents_with: dict[bytes, int]):
-        self._templates = templates
-        self._needed = []
-        self._postings: dict[bytes, list[tuple[int, int]]] = {}
-        for number, template in enumerate(templates):
-            rare = sorted(set(template.words), key=lambda w: (documents_with.get(w, 0), w))
-            rare = rare[: 1 if template.exact else ANCHORS]
-            places = [(w, at) for at, w in enumerate(template.words) if w in rare]
-            for word, at in places:
-                self._postings.setdefault(word, []).append((number, at))
-            self._needed.append((len(places) + 1) // 2)
-        # Any word of the index in a text, as a quick test before its words are numbered.
-        self._any = set(self._postings)
+        self._phrases: dict[bytes, list[tuple[Template, int]]] = {}
+        self._texts: list[tuple[Template, dict[bytes, list[int]], list[re.Pattern[bytes]]]] = []
+        for template in templates:
+            places: dict[bytes, list[int]] = {}
+            for word in sorted(set(template.words), key=lambda w: (documents_with.get(w, 0), w)):
+                places[word] = [at for at, w in enumerate(template.words) if w == word]
+            if template.exact:
+                rarest = next(iter(places))
+                self._phrases.setdefault(rarest, []).extend((template, at) for at in places[rarest])
+            else:
+                self._texts.append((template, places, [_phrase(p) for p in template.required]))
+        self._words = frozenset(self._phrases).union(*(places for _, places, _ in self._texts))
 
     def matches(self, words: list[bytes]) -> Iterator[tuple[Template, int, float]]:
         """Template, first word and share of matching words of every find."""
-        if self._any.isdisjoint(words):
+        present = self._words.intersection(words)
+        near = [(template, [w for w in places if w in present][:ANCHORS], places, required) for template, places, required in self._texts
+                if len(present.intersection(places)) >= MIN_MATCH * len(places)]
+        wanted = present.intersection(self._phrases).union(*(rare for _, rare, _, _ in near))
+        if not wanted:
             return
-        votes: Counter[tuple[int, int]] = Counter()
-        for at in [i for i, w in enumerate(words) if w in self._any]:
-            for number, place in self._postings[words[at]]:
-                votes[number, at - place] += 1
-        for (number, start), count in sorted(votes.items()):
-            template = self._templates[number]
-            if start < 0 or count < self._needed[number]:
-                continue
-            there = tuple(words[start : start + len(template.words)])
-            if template.exact:
-                if there == template.words:
-                    yield template, start, 1.0
-                continue
-            share = sum(a == b for a, b in zip(there, template.words)) / len(template.words)
-            joined = b" " + b" ".join(there) + b" "
-            if share >= MIN_MATCH and all(b" " + b" ".join(p) + b" " in joined for p in template.required):
+        where: dict[bytes, list[int]] = {}
+        for at, word in enumerate(words):
+            if word in wanted:
+                where.setdefault(word, []).append(at)
+        starts = {(at - place, template) for w in wanted for template, place in self._phrases.get(w, ()) for at in where[w] if at >= place}
+        yield from ((t, start, 1.0) for start, t in starts if tuple(words[start : start + len(t.words)]) == t.words)
+        # Of finds that overlap the closest wording counts.
+        taken: list[tuple[int, int]] = []
+        for share, start, end, template in sorted(_aligned(words, near, where), key=lambda f: (-f[0], f[1], f[3].label)):
+            if all(end <= a or b <= start for a, b in taken):
+                taken.append((start, end))
                 yield template, start, share
 
 
+def _aligned(words: list[bytes], near: list, where: dict[bytes, list[int]]) -> Iterator[tuple[float, int, int, Template]]:
+    """Share of matching words, start and end of the places where a template's rare
+    words stand about as far apart as in the template."""
+    for template, rare, places, required in near:
+        starts = sorted(at - place for w in rare for at in where[w] for place in places[w])
+        size, needed, first = len(template.words), (len(rare) + 1) // 2, 0
+        while first + needed <= len(starts):
+            low, high = starts[first], starts[first + needed - 1]
+            if high - low > DRIFT:
+                first += 1
+                continue
+            begin = max(0, low - DRIFT)
+            there = words[begin : high + size + DRIFT]
+            blocks = SequenceMatcher(None, template.words, there, autojunk=False).get_matching_blocks()[:-1]
+            if blocks:
+                start, end = blocks[0].b, blocks[-1].b + blocks[-1].size
+                share = sum(x.size for x in blocks) / max(size, end - start)
+                joined = b" " + b" ".join(there[start:end]) + b" "
+                if share >= MIN_MATCH and all(p.search(joined) for p in required):
+                    yield share, begin + start, begin + end, template
+            first = bisect_right(starts, high + DRIFT)
+
+
 def count_documents_with(docs: DataFrame, vocabulary: set[bytes], text_col: str = "text") -> dict[bytes, int]:
     """In how many documents each word of the vocabulary occurs, over all
     documents. Tasks return one row per word of the vocabulary at most."""
