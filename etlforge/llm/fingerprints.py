@@ -26,10 +26,10 @@ TABLES = 3
 PRINT_CELLS = 4
 # Cells of each table for every paragraph of two versions that got stuck; each time
 # they get stuck again there are ``GROWTH`` times as many.
-CELLS_PER_DIGEST = 0.6
+CELLS_PER_DIGEST = 4
 GROWTH = 4
 # Peeling steps, each of one table.
-STEPS = 12
+STEPS = 6
 # Sketches take several times the memory of their digests, so they get smaller partitions.
 PARTITIONS_FACTOR = 4
 # Hexadecimal digits of a cell's count, digests and checks in a fingerprint's text.
@@ -136,15 +136,14 @@ def differences(pairs: DataFrame, keys: list[str], digests: bool = True) -> Data
         *keys, F.lit(PRINT_CELLS).cast("bigint").alias("cells"), cell.alias("cell"), "c.*")
     told = stored(_told(_summed(cells, keys), keys, digests))
     solved = told.where("NOT stuck").drop("stuck")
-    left = compared.join(solved.select(*keys), keys, "left_anti").select(*keys, "a", "b")
-
+    # Digests are dealt out once: the join and all steps after it leave them there.
     parts = PARTITIONS_FACTOR * int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    attempt = 0
+    compared = compared.select(*keys, "a", "b")
+    left, attempt = compared.repartition(parts, *keys).join(solved.select(*keys), keys, "left_anti"), 0
     while True:
         wanted = F.ceil((F.size("a") + F.size("b")) * (CELLS_PER_DIGEST * GROWTH**attempt))
         versions = F.array(F.struct(F.lit(1).alias("n"), F.col("a").alias("digests")), F.struct(F.lit(-1).alias("n"), F.col("b").alias("digests")))
-        # Digests of a pair stay together, so all steps do without another shuffle.
-        digest = left.repartition(parts, *keys).select(*keys, F.greatest(wanted, F.lit(4)).cast("bigint").alias("cells"), F.inline(versions)).select(
+        digest = left.select(*keys, F.greatest(wanted, F.lit(16)).cast("bigint").alias("cells"), F.inline(versions)).select(
             *keys, "cells", "n", F.explode("digests").alias("keys"))
         places = F.array(*(_place(F.col("keys"), t, F.col("cells")) for t in range(TABLES)))
         rows = digest.select("*", F.xxhash64("keys").alias("checks"), F.explode(places).alias("cell"))
@@ -153,7 +152,7 @@ def differences(pairs: DataFrame, keys: list[str], digests: bool = True) -> Data
         again = told.where("stuck").select(*keys)
         if again.isEmpty():
             return solved.select(*(F.col(k2).alias(k) for k, k2 in zip(named, keys)), "removed", "added")
-        left, attempt = left.join(again, keys, "left_semi"), attempt + 1
+        left, attempt = compared.join(again, keys, "left_semi").repartition(parts, *keys), attempt + 1
 
 
 def likeness(common_to: Column, differing: Column) -> Column:

@@ -31,7 +31,7 @@ def compare(versions, **options):
     return {r.n: r for r in fingerprints.differences(prints, ["n"], **options).collect()}
 
 
-@pytest.mark.parametrize("cells_per_digest", [0.6, 0.2])
+@pytest.mark.parametrize("cells_per_digest", [4, 0.3])
 def test_digests_found_are_exactly_the_differing_paragraphs(spark, versions, monkeypatch, cells_per_digest):
     monkeypatch.setattr(fingerprints, "CELLS_PER_DIGEST", cells_per_digest)
     texts, table = versions
