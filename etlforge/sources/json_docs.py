@@ -36,9 +36,8 @@ def json_records(docs: DataFrame, schema: T.StructType, doc_col: str = "doc",
     document are null. Invalid documents give no rows (see
     :func:`invalid_documents`).
     """
-    parsed = _parsed(docs, schema, doc_col)
-    return (parsed.where(F.col(_PARSED).isNotNull())
-                  .select(*[F.col(c) for c in keep], F.inline(F.col(_PARSED))))
+    # A filter on the parsed document would parse it twice; null gives no rows anyway.
+    return _parsed(docs, schema, doc_col).select(*[F.col(c) for c in keep], F.inline(F.col(_PARSED)))
 
 
 def invalid_documents(docs: DataFrame, schema: T.StructType, doc_col: str = "doc") -> DataFrame:
