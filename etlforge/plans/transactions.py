@@ -183,15 +183,20 @@ def regional_sales_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions, customers and sales overall (level 0), per state (1), city (2) and
     category in a city (3), each with its share of the row above it.
 
-    Repeats of a customer in one place and category are added up first, so the subtotals
-    are made from fewer rows and a busy customer is one row of each."""
+    Repeats of a customer in one place and category are added up first. Of the rows left
+    the first of a customer in each place is marked, so that customers are counted at every
+    level by adding up marks, and no task has to hold the customers of a place."""
     places = ["state", "city", "category"]
     by_customer = dedup_txns(spark, data_dir).groupBy(*places, "custid").agg(F.count(F.lit(1)).alias("n"), F.sum("amt").alias("amt"))
+    # All three numberings use the same sort.
+    nth = [F.row_number().over(Window.partitionBy("custid", *places[:n]).orderBy(*places[n:])) for n in range(3)] + [F.lit(1)]
+    marked = by_customer.select(*places, "n", "amt", *[(F.col("custid").isNotNull() & (x == 1)).cast("int").alias(f"_first{n}") for n, x in enumerate(nth)])
     unused = F.grouping_id()  # one bit for each unused name
-    sums = by_customer.rollup(*places).agg(
-        unused.alias("_unused"), F.sum("n").alias("txn_count"), F.count_distinct("custid").alias("customers"), F.round(F.sum("amt"), 2).alias("total_amt"))
+    sums = marked.rollup(*places).agg(
+        unused.alias("_unused"), F.sum("n").alias("txn_count"), F.array(*[F.sum(f"_first{n}") for n in range(4)]).alias("_customers"),
+        F.round(F.sum("amt"), 2).alias("total_amt"))
     level = F.when(F.col("_unused") == 7, 0).when(F.col("_unused") == 3, 1).when(F.col("_unused") == 1, 2).otherwise(3)
-    sums = sums.withColumn("level", level)
+    sums = sums.withColumn("level", level).withColumn("customers", F.get("_customers", F.col("level")))
     above = Window.partitionBy("level", F.when(F.col("level") > 1, F.col("state")), F.when(F.col("level") > 2, F.col("city")))
     return sums.select("level", *places, "txn_count", "customers", "total_amt", (F.col("txn_count") / F.sum("txn_count").over(above)).alias("share"))
 

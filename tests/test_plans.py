@@ -1,5 +1,7 @@
 """Physical plans: native expressions only, pruned scans, map-side reduction."""
 
+import re
+
 import pytest
 
 from etlforge.plans import customers as C
@@ -34,6 +36,11 @@ def test_aggregations_combine_map_side(spark, data_root):
     assert "partial_count" in text and "partial_sum" in text
 
 
+def test_regional_report_does_not_repeat_customers_for_each_level(spark, data_root):
+    regrouped = re.findall(r"hashpartitioning\(([^)]*spark_grouping_id[^)]*)", plan_of(T.regional_sales_report(spark, f"{data_root}/sf0.001")))
+    assert regrouped and not any("custid" in keys for keys in regrouped)
+
+
 def test_fixed_dimensions_are_broadcast(spark, data_root):
     assert "BroadcastHashJoin" in plan_of(P.installation_costing(spark, f"{data_root}/sf0.001"))
     assert "BroadcastHashJoin" in plan_of(P.payroll_run(spark, f"{data_root}/sf0.001"))
