@@ -35,3 +35,8 @@ def lines_df(spark, lines, path="landing/x/file.csv"):
     """A table of lines as landing files arrive."""
     return spark.createDataFrame([(path, i + 1, line) for i, line in enumerate(lines)],
                                  "path string, line_no bigint, line string")
+
+
+def initial_plan(df):
+    """The physical plan as text, as it is before the query runs."""
+    return df._jdf.queryExecution().executedPlan().toString()

@@ -7,6 +7,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+from helpers import initial_plan
 from etlforge.operators.baskets import item_pairs, recommend
 from etlforge.operators.running import count_before, running_by_key
 from etlforge.operators.versions import version_history
@@ -65,6 +66,11 @@ def test_recommendations_follow_what_others_bought(spark):
         assert len(rows) == min(2, 5 - len(baskets[o]))
 
 
+def test_recommendations_deal_out_owners_once(spark):
+    owned = spark.createDataFrame([(o, i) for o in range(9) for i in "abcdef"[o % 3:o % 4 + 2]], "o int, i string")
+    assert initial_plan(recommend(owned, "o", "i", 2)).count("Exchange hashpartitioning(o#") == 1
+
+
 def test_versions_note_returns_to_earlier_states(spark):
     rows = [(1, "a", None, 1, 1), (1, "b", None, 1, 2), (1, "b", None, 2, 1), (1, "a", None, 3, 1), (1, "a", 5.0, 4, 1), (2, None, None, 4, 1)]
     df = spark.createDataFrame(rows, "id int, s string, amt double, day int, line int")
