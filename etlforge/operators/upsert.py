@@ -48,22 +48,27 @@ class BestRows:
         extra = [T.StructField(SIGN, T.IntegerType()), T.StructField("folder", T.LongType())]
         return read_batches(self.spark, self.root + "/rows", T.StructType(self.schema.fields + extra))
 
+    def _best(self, rows: DataFrame) -> DataFrame:
+        """The best row of every key. Rows are dealt out once, by the folder that they are
+        written to, and sorted only there."""
+        return keep_first(rows.repartition("folder"), ["folder", self.key], self.order)
+
     def read(self) -> DataFrame:
         """The best row of every key."""
-        rows = self._stored().where(F.col(SIGN) == 1).select(*self.schema.fieldNames())
-        return keep_first(rows, [self.key], self.order)
+        rows = self._stored().where(F.col(SIGN) == 1).select(*self.schema.fieldNames(), "folder")
+        return self._best(rows).drop("folder")
 
     def add(self, rows: DataFrame, batch: int) -> DataFrame:
         """Take in a batch; returns the rows that became the best (``sign`` 1) and those
         they replaced (-1). Adding a batch again gives the same."""
         folder = F.floor(F.col(self.key) / KEYS_PER_FOLDER).alias("folder")
-        new = keep_first(rows.select(*self.schema.fieldNames(), folder).where(F.col(self.key).isNotNull()), [self.key], self.order)
+        new = self._best(rows.select(*self.schema.fieldNames(), folder).where(F.col(self.key).isNotNull())).withColumn(SIGN, F.lit(1))
         known = self._stored().where((F.col("batch") < batch) & (F.col(SIGN) == 1)).drop("batch", SIGN)
-        known = keep_first(known.join(new.select("folder", self.key), ["folder", self.key], "left_semi"), [self.key], self.order)
-        both = known.withColumn(SIGN, F.lit(-1)).unionByName(new.withColumn(SIGN, F.lit(1)))
-        best = F.first(SIGN).over(Window.partitionBy(self.key).orderBy(*self.order, SIGN))
+        known = self._best(known.join(new.select("folder", self.key), ["folder", self.key], "left_semi"))
+        both = known.withColumn(SIGN, F.lit(-1)).unionByName(new).repartition("folder")
+        best = F.first(SIGN).over(Window.partitionBy("folder", self.key).orderBy(*self.order, SIGN))
         changes = both.withColumn("_best", best).where("_best = 1").drop("_best")
-        write_batch(changes.repartition("folder"), self.root + "/rows", batch, ("folder",))
+        write_batch(changes, self.root + "/rows", batch, ("folder",))
         return self._stored().where(F.col("batch") == batch).drop("batch", "folder")
 
 

@@ -6,7 +6,7 @@ import os
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from helpers import same_rows
+from helpers import initial_plan, same_rows
 from etlforge.operators import upsert
 from etlforge.plans import etl_jobs, merges
 from etlforge.plans.transactions import customer_txn_join, dedup_by_date_amount, parse_transactions
@@ -149,6 +149,14 @@ def test_batches_tell_what_they_changed(spark, scratch):
     assert add(2) == [] and sorted(map(tuple, table.read().collect())) == [(-7, 0), (1, 1), (2, 5), (100_000, 1)]
 
 
+def test_best_rows_are_sorted_once(spark, scratch):
+    table = upsert.BestRows(spark, scratch + "/kt", StructType.fromDDL("k int, v int"), "k", [F.desc("v")])
+    table.add(spark.createDataFrame([(1, 1), (1, 2), (70_000, 3)], table.schema), 0)
+    best = table.read()
+    assert sorted(map(tuple, best.collect())) == [(1, 2), (70_000, 3)]
+    assert initial_plan(best).count("Sort [") == 1
+
+
 def test_stream_first_arrival_is_decided_by_the_data(spark, scratch):
     landing, root = scratch + "/landing", scratch + "/state"
     paths = list(DROPS)
