@@ -8,43 +8,36 @@ what is new, so results follow the table from run to run.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from etlforge.functions.dates import date_from_path
+from etlforge.operators.relational import broadcast_if_small
 from etlforge.plans.inputs import landing_table
 from etlforge.plans.merges import source_tag
 from etlforge.session import output_root
 from etlforge.streaming import refunds, transactions, visits
 
-FILES_PER_TRIGGER = 200
 
-
-def land_new_files(files: DataFrame, landing: str, partition_by: str | None = None) -> None:
-    """Append the rows whose ``path`` is not in the landing folder yet."""
+def land_new_files(files: DataFrame, landing: str) -> None:
+    """Append the rows whose ``path`` is not in the landing folder yet. Rows of a path land
+    together, so that after a stop a path is there whole or not at all."""
     try:
-        landed = files.sparkSession.read.parquet(landing).select(F.col("path").alias("landed")).distinct()
-        files = files.join(landed, F.col("path") == F.col("landed"), "left_anti")
+        landed = files.sparkSession.read.option("recursiveFileLookup", "true").parquet(landing).select("path").distinct()
+        new = files.select("path").distinct().join(landed, "path", "left_anti")
+        if new.isEmpty():
+            return
+        files = files.join(broadcast_if_small(new), "path", "left_semi")
     except AnalysisException:
         pass  # the first run: nothing has landed
     if files.isEmpty():
         return
-    if partition_by:
-        files.repartition(partition_by).write.mode("append").partitionBy(partition_by).parquet(landing)
-    else:
-        files.repartition("path").write.mode("append").parquet(landing)
-
-
-def _land_transactions(spark: SparkSession, data_dir: str, landing: str) -> None:
-    lines = landing_table(spark, data_dir, "txn_lines")
-    dated = lines.withColumn("drop_date", F.coalesce(date_from_path(F.col("path")).cast("string"), F.lit("none")))
-    land_new_files(dated, landing, "drop_date")
+    files.repartition("path").write.mode("append").parquet(landing)
 
 
 def _transactions(spark: SparkSession, data_dir: str) -> str:
     root = output_root(spark) + "/streams/transactions/" + source_tag(data_dir)
-    _land_transactions(spark, data_dir, root + "/landing")
-    transactions.run_transaction_stream(spark, root + "/landing", root + "/state", max_files_per_trigger=FILES_PER_TRIGGER)
+    land_new_files(landing_table(spark, data_dir, "txn_lines"), root + "/landing")
+    # All that is new is one batch: each further batch would be compared with those before it.
+    transactions.run_transaction_stream(spark, root + "/landing", root + "/state")
     return root + "/state"
 
 
@@ -66,7 +59,7 @@ def txn_stream_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def refund_control_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Returns matched to their sales, and where more was refunded than paid."""
     root = output_root(spark) + "/streams/refunds/" + source_tag(data_dir)
-    _land_transactions(spark, data_dir, root + "/landing_sales")
+    land_new_files(landing_table(spark, data_dir, "txn_lines"), root + "/landing_sales")
     land_new_files(landing_table(spark, data_dir, "return_lines"), root + "/landing_returns")
     refunds.run_refund_streams(spark, root + "/landing_sales", root + "/landing_returns", root + "/state")
     return refunds.refund_control(spark, root + "/state")

@@ -8,9 +8,11 @@ from pyspark.sql.types import StructType
 
 from helpers import initial_plan, same_rows
 from etlforge.operators import upsert
+from etlforge.operators.upsert import read_batches
 from etlforge.plans import etl_jobs, merges
 from etlforge.plans.transactions import customer_txn_join, dedup_by_date_amount, parse_transactions
 from etlforge.schemas import VISIT_SCHEMA_V2
+from etlforge.session import output_root
 from etlforge.sinks import write_csv, write_single_file
 from etlforge.sources.json_docs import invalid_documents, json_records
 from etlforge.streaming import jobs, refunds
@@ -94,6 +96,20 @@ def test_stream_restart_without_loss_or_repeat(spark, scratch):
     assert totals == {"S1": (2, 14.0), "S2": (1, 6.0), None: (1, 2.0)}
 
 
+def year_of_drops(spark, data):
+    # Made-up transactions, one in each of 230 daily drops.
+    spark.range(230).selectExpr("date_add(date'2024-01-01', int(id)) AS d", "id").selectExpr(
+        "concat('landing/txns/', d, '/t.csv') AS path", "1L AS line_no",
+        "concat(id, ',', date_format(d, 'MM-dd-yyyy'), ',1,2,C,P,X,S,cash') AS line").write.parquet(data + "/txn_lines.parquet")
+
+
+def test_stream_takes_in_a_backlog_as_one_batch(spark, scratch):
+    year_of_drops(spark, scratch)
+    assert [tuple(r) for r in jobs.txn_stream_spend_by_state(spark, scratch).collect()] == [("S", 230, 460.0)]
+    root = f"{output_root(spark)}/streams/transactions/{merges.source_tag(scratch)}/state"
+    assert read_batches(spark, root + "/spend_by_state", StructType()).select("batch").distinct().count() == 1
+
+
 def test_visit_stream_counts_pages_once(spark, scratch):
     landing, root = scratch + "/docs", scratch + "/state"
     # Made-up visitor documents; the second one is truncated.
