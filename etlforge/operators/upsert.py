@@ -62,12 +62,13 @@ class BestRows:
         """Take in a batch; returns the rows that became the best (``sign`` 1) and those
         they replaced (-1). Adding a batch again gives the same."""
         folder = F.floor(F.col(self.key) / KEYS_PER_FOLDER).alias("folder")
-        new = self._best(rows.select(*self.schema.fieldNames(), folder).where(F.col(self.key).isNotNull())).withColumn(SIGN, F.lit(1))
+        changes = new = self._best(rows.select(*self.schema.fieldNames(), folder).where(F.col(self.key).isNotNull())).withColumn(SIGN, F.lit(1))
         known = self._stored().where((F.col("batch") < batch) & (F.col(SIGN) == 1)).drop("batch", SIGN)
-        known = self._best(known.join(new.select("folder", self.key), ["folder", self.key], "left_semi"))
-        both = known.withColumn(SIGN, F.lit(-1)).unionByName(new).repartition("folder")
-        best = F.first(SIGN).over(Window.partitionBy("folder", self.key).orderBy(*self.order, SIGN))
-        changes = both.withColumn("_best", best).where("_best = 1").drop("_best")
+        if not known.isEmpty():  # else there is nothing to compare with
+            known = self._best(known.join(new.select("folder", self.key), ["folder", self.key], "left_semi"))
+            both = known.withColumn(SIGN, F.lit(-1)).unionByName(new).repartition("folder")
+            best = F.first(SIGN).over(Window.partitionBy("folder", self.key).orderBy(*self.order, SIGN))
+            changes = both.withColumn("_best", best).where("_best = 1").drop("_best")
         write_batch(changes, self.root + "/rows", batch, ("folder",))
         return self._stored().where(F.col("batch") == batch).drop("batch", "folder")
 

@@ -108,6 +108,8 @@ def test_stream_takes_in_a_backlog_as_one_batch(spark, scratch):
     assert [tuple(r) for r in jobs.txn_stream_spend_by_state(spark, scratch).collect()] == [("S", 230, 460.0)]
     root = f"{output_root(spark)}/streams/transactions/{merges.source_tag(scratch)}/state"
     assert read_batches(spark, root + "/spend_by_state", StructType()).select("batch").distinct().count() == 1
+    assert jobs.txn_stream_daily_sales(spark, scratch).agg(F.sum("txn_count")).first()[0] == 230
+    assert read_batches(spark, root + "/daily_sales", StructType()).select("batch").distinct().count() == 1
 
 
 def test_visit_stream_counts_pages_once(spark, scratch):
