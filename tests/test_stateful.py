@@ -172,7 +172,7 @@ def test_best_rows_are_sorted_once(spark, scratch):
     table.add(spark.createDataFrame([(1, 1), (1, 2), (70_000, 3)], table.schema), 0)
     best = table.read()
     assert sorted(map(tuple, best.collect())) == [(1, 2), (70_000, 3)]
-    assert initial_plan(best).count("Sort [") == 1
+    assert initial_plan(table.read()).count("Sort [") == 1
 
 
 def test_stream_first_arrival_is_decided_by_the_data(spark, scratch):
