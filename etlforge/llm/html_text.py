@@ -66,16 +66,19 @@ class _TreeBuilder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = self._open = Element("html", None)
         self._depth: Counter[str] = Counter()  # open elements by tag
+        self._self_closing = 0  # open elements that a start tag can end
 
     def _enter(self, element: Element) -> None:
         self._open.parts.append(element)
         self._open = element
         self._depth[element.tag] += 1
+        self._self_closing += element.tag in SELF_CLOSING
 
     def _leave(self, element: Element) -> None:
         """Close everything down from this element."""
         while self._open is not element.parent:
             self._depth[self._open.tag] -= 1
+            self._self_closing -= self._open.tag in SELF_CLOSING
             self._open = self._open.parent
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -87,7 +90,7 @@ class _TreeBuilder(HTMLParser):
             return
         if tag in ("html", "body"):
             return
-        if tag in _CLOSERS and any(self._depth[t] for t in SELF_CLOSING):
+        if self._self_closing and tag in _CLOSERS:
             at = self._open
             while at.parent is not None and at.tag not in ("article", "section", "div", "ul", "ol", "table", "dl"):
                 if tag in SELF_CLOSING.get(at.tag, ()):
@@ -97,7 +100,7 @@ class _TreeBuilder(HTMLParser):
         about = dict(attrs)
         named = " ".join(about.get(k) or "" for k in ("class", "id"))
         article = tag in ("article", "main")
-        certain = (tag in SKIPPED or tag in BESIDE - {"form"} or "hidden" in about or about.get("role") in AROUND_ROLES
+        certain = (tag in SKIPPED or tag in BESIDE and tag != "form" or "hidden" in about or about.get("role") in AROUND_ROLES
                    or tag == "header" and not (self._depth["article"] or self._depth["main"])
                    or not article and ALWAYS_AROUND.search(named) is not None)
         doubtful = not certain and (tag == "form" or not article and AROUND.search(named) is not None)
@@ -237,6 +240,9 @@ def _with_other_parts(best: Element) -> list[Element]:
     """What :func:`_beside` keeps, and parts elsewhere on the page that have paragraphs."""
     before, after, at = [], [], best.parent
     while at.parent is not None:
+        if len(at.parent.parts) == 1:  # nothing beside it
+            at = at.parent
+            continue
         around = [p for p in at.parent.parts if isinstance(p, Element)]
         place = next(n for n, p in enumerate(around) if p is at)
         real = [p is not at and not p.skipped and p.longest >= PARAGRAPH and not _mostly_links(p) for p in around]
