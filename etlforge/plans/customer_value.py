customer_rfm_scores: work out the customers' totals once

Symptom: the scores shuffled 645 MB for 48 MB of transaction lines.
Evidence: the plans read, deduplicated and grouped the lines 11 times, as each score and each total over all customers started from the lines again; four of these passes shuffled 141 MB each.
Fix: the totals, one row for each customer, are checkpointed, and the scores start from there.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1808 -> 535 s, shuffle 6.76 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 1.89 -> 0.47 GB, longest task 24 -> 17 s, peak JVM execution memory of a task 436 -> 302 MB; at 6 GB of input CPU 7700 -> 1580 s, shuffle 43.56 -> 5.10 GB, spill 0.00 -> 0.00 GB, read 11.37 -> 2.84 GB, longest task 43 -> 27 s, peak JVM execution memory of a task 772 -> 537 MB; with hot keys, at 1 GB of input CPU 1356 -> 521 s, shuffle 6.76 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 1.89 -> 0.47 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 436 -> 302 MB.

@@ -13,6 +13,7 @@ from etlforge.operators.running import count_before, running_by_key
 from etlforge.plans.customers import DEDUP_BY_AGE_SQL, dedup_customers_by_age
 from etlforge.plans.returns import LATEST_RETURNS_SQL, latest_returns, returned_sales
 from etlforge.plans.transactions import CUSTOMER_SPEND_TOTALS_SQL, DEDUP_TXNS_SQL, MDY_SQL, customer_spend_totals, dedup_txns
+from etlforge.session import ensure_checkpoint_dir
 
 CUTOFF = datetime.date(2024, 10, 1)
 
@@ -30,7 +31,9 @@ def customer_statement(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores from 1 to 5 for how recently, how often and for how much each customer
     bought, by the share of all customers who do strictly worse."""
-    totals = customer_spend_totals(spark, data_dir)
+    ensure_checkpoint_dir(spark)
+    # Every score compares a customer with all others, so the totals are kept instead of being worked out for each.
+    totals = customer_spend_totals(spark, data_dir).checkpoint()
     latest = totals.agg(F.max("last_date")).scalar()
     scored = totals.select("custid", F.datediff(latest, "last_date").alias("recency_days"), "txn_count", "total_amt",
                            F.round("total_amt", 2).alias("_spent"))

@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from helpers import initial_plan, lines_df
 from etlforge.functions.dates import mdy_date
 from etlforge.plans import customer_value, history, products, transactions, visits
 
@@ -110,3 +111,15 @@ def test_funnel_counts_steps_in_order_over_all_visits(spark):
     assert [tuple(r) for r in got.orderBy("first_month", "step").collect()] == [
         (january, 1, "product", 2, 1.0), (january, 2, "cart", 2, 1.0), (january, 3, "checkout", 1, 0.5),
         (february, 1, "product", 0, 0.0), (february, 2, "cart", 0, 0.0), (february, 3, "checkout", 0, 0.0)]
+
+
+def test_customer_scores_read_the_transactions_once(spark, scratch):
+    lines = ["1,01-05-2024,1,5,a,p,c,s,cash", "1,01-05-2024,1,7,a,p,c,s,cash",  # a repeated id: the higher amount counts
+             "2,01-01-2024,2,,a,p,c,s,cash", "3,2024,3,7,a,p,c,s,cash", "3,2024,3,7,a,p,c,s,cash", "4,01-05-2024,,9,a,p,c,s,cash",
+             ",01-04-2024,4,1,a,p,c,s,cash", "5,01-02-2024,4,1,a,p,c,s,cash"]
+    lines_df(spark, lines).write.parquet(f"{scratch}/txn_lines.parquet")
+    scores = customer_value.customer_rfm_scores(spark, scratch)
+    assert "FileScan" not in initial_plan(scores)
+    assert sorted(map(tuple, scores.collect())) == [(1, 0, 1, 7.0, 4, 1, 3), (2, 4, 1, None, 2, 1, 1), (3, None, 1, 7.0, 1, 1, 3), (4, 1, 2, 2.0, 3, 4, 2)]
+    lines_df(spark, []).write.parquet(f"{scratch}/none/txn_lines.parquet")
+    assert customer_value.customer_rfm_scores(spark, f"{scratch}/none").collect() == []
