customer_rfm_scores: shuffle only the columns that the totals need

Symptom: the scores shuffled 172 MB for 48 MB of transaction lines, 141 MB of it to find the preferred line of each transaction.
Evidence: that shuffle carried all nine columns, as ties are broken by all of them. The totals use customer, date and amount; lines that differ only in later columns give the same totals.
Fix: the deduplication takes the names of the columns that are needed and leaves out those that could only choose between lines alike in them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1808 -> 535 s, shuffle 6.76 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 1.89 -> 0.47 GB, longest task 24 -> 17 s, peak JVM execution memory of a task 436 -> 302 MB; at 6 GB of input CPU 7700 -> 1580 s, shuffle 43.56 -> 5.10 GB, spill 0.00 -> 0.00 GB, read 11.37 -> 2.84 GB, longest task 43 -> 27 s, peak JVM execution memory of a task 772 -> 537 MB; with hot keys, at 1 GB of input CPU 1356 -> 521 s, shuffle 6.76 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 1.89 -> 0.47 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 436 -> 302 MB.

@@ -26,9 +26,16 @@ def ascending_rest(df: DataFrame, used: list[str]) -> list[Column]:
     return [F.col(c).asc_nulls_first() for c in df.columns if c not in used]
 
 
-def keep_highest(df: DataFrame, keys: list[str], priority: list[str]) -> DataFrame:
+def keep_highest(df: DataFrame, keys: list[str], priority: list[str], columns: list[str] | None = None) -> DataFrame:
     """Per key, the row with the highest ``priority`` values (null lowest);
-    remaining ties go to the smallest other columns, null first."""
+    remaining ties go to the smallest other columns, null first.
+
+    With ``columns`` only these are returned. Ties are then broken only as far as
+    they show in these columns, so that the others needn't be shuffled."""
+    if columns is not None:
+        rest = [c for c in df.columns if c not in keys + priority]
+        shown = max((n for n, c in enumerate(rest, 1) if c in columns), default=0)
+        return keep_highest(df.select(*keys, *priority, *rest[:shown]), keys, priority).select(*columns)
     order = [F.col(c).desc_nulls_last() for c in priority]
     return keep_first(df, keys, order + ascending_rest(df, keys + priority))
 

@@ -67,10 +67,11 @@ def txn_multi_path_scan(spark: SparkSession, data_dir: str,
 
 # -- deduplication ---------------------------------------------------------
 
-def dedup_by_date_amount(txns: DataFrame) -> DataFrame:
+def dedup_by_date_amount(txns: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One line per txnid: highest dt as text, then highest amount (null
-    lowest), remaining ties by the smallest other columns, null first."""
-    return keep_highest(txns, ["txnid"], ["dt", "amt"])
+    lowest), remaining ties by the smallest other columns, null first. Name the
+    ``columns`` if you don't need all."""
+    return keep_highest(txns, ["txnid"], ["dt", "amt"], columns)
 
 
 def dedup_by_date_amount_id(txns: DataFrame) -> DataFrame:
@@ -78,8 +79,8 @@ def dedup_by_date_amount_id(txns: DataFrame) -> DataFrame:
     return keep_smallest_rest(txns, ["dt", "amt", "txnid"])
 
 
-def dedup_txns(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dedup_by_date_amount(transaction_rows(spark, data_dir))
+def dedup_txns(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
+    return dedup_by_date_amount(transaction_rows(spark, data_dir), columns)
 
 
 def dedup_txns_by_date_amount(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,7 +143,7 @@ def spend_totals(txns: DataFrame) -> DataFrame:
 
 def customer_spend_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per customer: transactions, total amount, first and last date."""
-    return spend_totals(dedup_txns(spark, data_dir))
+    return spend_totals(dedup_txns(spark, data_dir, ["custid", "dt", "amt"]))
 
 
 def top_customers_by_spend(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:

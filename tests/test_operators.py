@@ -1,8 +1,10 @@
 import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
+from helpers import same_rows
 from etlforge.operators.cleanse import cleanse, filter_range
 from etlforge.operators.dedup import keep_highest, keep_smallest_rest
 from etlforge.operators.masking import mask_md5, mask_sha2, text_token
@@ -39,6 +41,14 @@ def test_dedup_hot_key_reduced_before_shuffle(spark):
     assert keep_highest(df, ["k"], ["v"]).collect()[0].v == 19999
 
 
+def test_keep_highest_of_some_columns_is_the_same_row(spark):
+    rng = random.Random(3)
+    rows = [(rng.choice([None, 1, 2, 3]), *(rng.choice([None, 1, 2]) for _ in range(4))) for _ in range(200)]
+    df = spark.createDataFrame(rows + rows[:50], "k int, v int, a int, b int, c int")
+    for columns in (["b", "k"], ["v"], ["k"], ["c", "a"]):
+        assert same_rows(keep_highest(df, ["k"], ["v"], columns).collect(), keep_highest(df, ["k"], ["v"]).select(*columns).collect())
+
+
 def test_cleanse_fills_before_recoding(spark):
     df = spark.createDataFrame([(1, None, None), (None, "x", "y"), (2, "L", "Musician")],
                                "id int, last string, prof string")

@@ -36,6 +36,11 @@ def test_aggregations_combine_map_side(spark, data_root):
     assert "partial_count" in text and "partial_sum" in text
 
 
+def test_spend_totals_sort_and_shuffle_only_their_columns(spark, data_root):
+    orders = re.findall(r"windowspecdefinition\(.*", plan_of(T.customer_spend_totals(spark, f"{data_root}/sf0.001")))
+    assert orders and not any("category" in order or "spendby" in order for order in orders)
+
+
 def test_regional_report_does_not_repeat_customers_for_each_level(spark, data_root):
     regrouped = re.findall(r"hashpartitioning\(([^)]*spark_grouping_id[^)]*)", plan_of(T.regional_sales_report(spark, f"{data_root}/sf0.001")))
     assert regrouped and not any("custid" in keys for keys in regrouped)
